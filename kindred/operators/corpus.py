@@ -24,6 +24,18 @@ def ordered_concat(order: list[str], text: str, sep: str, keep: Column | None =
     return F.array_join(F.transform(parts, lambda x: x["_text"]), sep)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer partitions than cores.
+
+    Large inputs already arrive in many splits and are left alone; a few big unsplittable
+    files (one row group each) would otherwise leave most cores idle during tokenising.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_site(df: DataFrame, source_col: str = "source_file") -> DataFrame:
     """Add ``site`` (host up to its first dot) and drop rows of meta sites."""
     host = host_of(F.col(source_col))

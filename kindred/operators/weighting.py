@@ -30,7 +30,7 @@ def explode_terms(df: DataFrame, text_col: str, rules: TokenRules, keys: list[st
 
 def count_terms(df: DataFrame, text_col: str, rules: TokenRules, keys: list[str]) -> DataFrame:
     """Term counts per document: (*keys, term, tf)."""
-    return (explode_terms(df, text_col, rules, keys)
+    return (explode_terms(corpus.spread(df), text_col, rules, keys)
             .groupBy(*keys, "term").agg(F.count("*").alias("tf")))
 
 
