@@ -215,3 +215,11 @@ def heavy_terms_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
     live = corpus.live_comments(current(spark, tables_dir))
     counts = author_term_counts(live).groupBy("term").agg(F.sum("tf").alias("estimate"))
     return top_k(counts, [F.desc("estimate"), F.asc("term")], k).select("term", F.col("estimate").cast("long"))
+
+
+def forum_documents(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keys of every forum document, the target included: (is_target, author)."""
+    live = corpus.live_comments(current(spark, tables_dir))
+    authors = corpus.forum_document_authors(live).select(F.lit(False).alias("is_target"), "author")
+    target = spark.range(1).select(F.lit(True).alias("is_target"), F.lit("").alias("author"))
+    return authors.unionByName(target)
