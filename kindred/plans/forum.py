@@ -94,7 +94,8 @@ def forum_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return store(w.weights, f"{out_dir}/weights").select("is_target", "author", "term", "weight")
 
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
+def best_authors(scores: DataFrame, k: int) -> DataFrame:
+    """The k best scored authors, ranked by score then name."""
     return top_k(scores.where(F.col("score").isNotNull()).select("author", "score"),
                  [F.desc("score"), F.asc("author")], k)
 
@@ -102,7 +103,7 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
 def forum_tfidf_match(spark: SparkSession, tables_dir: str, k: int = 15, target_id: int = 1) -> DataFrame:
     """The k forum authors closest to the target in term space: (author, score, rank)."""
     w = forum_weights(spark, tables_dir, target_id=target_id)
-    return _best(score_against_target(w.weights, "author"), k).select("author", "score", "rank")
+    return best_authors(score_against_target(w.weights, "author"), k).select("author", "score", "rank")
 
 
 def forum_community_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,3 +150,7 @@ HEAVY_TERMS_SQL = _with("""
 SELECT term, sum(tf) AS estimate FROM tf WHERE NOT is_target GROUP BY term
 ORDER BY estimate DESC, term LIMIT 100
 """)
+# Distinct current comments per community and UTC day of writing.
+COMMUNITY_DAILY_SQL = _with("""
+SELECT community, CAST(created_utc AS DATE) AS day, count(*) AS comments FROM current GROUP BY ALL
+""")
