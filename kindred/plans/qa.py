@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.text import QA_RULES, strip_markup
 from kindred.operators import corpus
+from kindred.operators.neighbors import approximate_neighbors, exact_neighbors
 from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similarity import score_against_target, term_contributions
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
@@ -398,3 +399,20 @@ def qa_corpus_profile_approx(spark: SparkSession, tables_dir: str, rsd: float =
     return (lengths.join(terms, "site", "left")
             .select("site", "documents", F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms"),
                     "p50_tokens", "p90_tokens"))
+
+
+def author_neighbors(spark: SparkSession, tables_dir: str, k: int = 5, block_size: int = 256) -> DataFrame:
+    """For every Q&A author, the k other authors with the highest TF-IDF cosine above 0
+    (weights include the target in the corpus; the target is neither subject nor
+    neighbour): (username, rank, neighbor, score)."""
+    w = qa_weights(spark, tables_dir)
+    return exact_neighbors(w.weights.where(~F.col("is_target")), k=k, block_size=block_size)
+
+
+def author_neighbors_approx(spark: SparkSession, tables_dir: str, k: int = 5, top_terms: int = 16,
+                            block_size: int = 256) -> DataFrame:
+    """Like :func:`author_neighbors`, but authors are compared only when they share one of
+    their ``top_terms`` heaviest terms, for corpora too large to score every pair."""
+    w = qa_weights(spark, tables_dir)
+    return approximate_neighbors(w.weights.where(~F.col("is_target")), k=k, top_terms=top_terms,
+                                 block_size=block_size)

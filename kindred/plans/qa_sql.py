@@ -194,3 +194,21 @@ SELECT r.username, r.score,
        r.rank
 FROM ranking r
 """)
+# Every author's five most similar other authors by cosine above 0.
+AUTHOR_NEIGHBORS_SQL = _with("""
+SELECT username, rank, neighbor, score FROM (
+  SELECT username, neighbor, score,
+         row_number() OVER (PARTITION BY username ORDER BY score DESC, neighbor) AS rank
+  FROM (
+    SELECT a.username, b.username AS neighbor,
+           sum(a.weight * b.weight) / (max(na.norm) * max(nb.norm)) AS score
+    FROM weights a JOIN weights b ON a.term = b.term AND a.username <> b.username
+    JOIN (SELECT username, sqrt(sum(weight * weight)) AS norm FROM weights WHERE NOT is_target
+          GROUP BY username) na ON na.username = a.username
+    JOIN (SELECT username, sqrt(sum(weight * weight)) AS norm FROM weights WHERE NOT is_target
+          GROUP BY username) nb ON nb.username = b.username
+    WHERE NOT a.is_target AND NOT b.is_target AND na.norm > 0 AND nb.norm > 0
+    GROUP BY a.username, b.username)
+  WHERE score > 0)
+WHERE rank <= 5
+""")

@@ -81,3 +81,27 @@ def test_site_stats_counts(spark):
         assert r.documents == docs.get(site, 0)
     tokens = qa.qa_tokens(spark, tables_dir("sf0.001"))
     assert sum(r.words for r in got.values()) >= tokens.selectExpr("sum(size(tokens))").first()[0]
+
+
+def test_neighbors_equal_sql(spark):
+    assert_same_rows(qa.author_neighbors(spark, tables_dir("sf0.001")), duck("sf0.001"), qa_sql.AUTHOR_NEIGHBORS_SQL)
+
+
+def test_neighbors_are_symmetric(spark):
+    rows = qa.author_neighbors(spark, tables_dir("sf0.001"), k=1000).collect()
+    score = {(r.username, r.neighbor): r.score for r in rows}
+    assert score and all(abs(s - score[(b, a)]) < 1e-12 for (a, b), s in score.items())
+
+
+def test_approximate_neighbors_keep_exact_scores_and_recall(spark):
+    exact = qa.author_neighbors(spark, tables_dir("sf0.001")).collect()
+    approx = qa.author_neighbors_approx(spark, tables_dir("sf0.001")).collect()
+    full = {(r.username, r.neighbor): r.score for r in qa.author_neighbors(spark, tables_dir("sf0.001"), k=1000).collect()}
+    assert all(r.score > 0 and abs(full[(r.username, r.neighbor)] - r.score) < 1e-6 for r in approx)
+    want = {(r.username, r.neighbor) for r in exact if r.score >= 0.3}
+    got = {(r.username, r.neighbor) for r in approx}
+    assert len(want & got) >= 0.9 * len(want)
+    for name in {r.username for r in approx}:
+        mine = sorted((r for r in approx if r.username == name), key=lambda r: r.rank)
+        assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
+        assert all((a.score, b.neighbor) >= (b.score, a.neighbor) for a, b in zip(mine, mine[1:]))
