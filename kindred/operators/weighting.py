@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kindred.functions.text import TokenRules, may_open_markup
 from kindred.operators import corpus
 from kindred.operators.ranking import rank_by
+from kindred.sources.sinks import store
 
 MAX_TERMS = 262144
 
@@ -35,30 +36,46 @@ def count_terms(df: DataFrame, text_col: str, rules: TokenRules, keys: list[str]
 
 
 def _fragment_term_counts(fragments: DataFrame, members: DataFrame, doc_keys: list[str],
-                          rules: TokenRules, assemble) -> DataFrame:
+                          rules: TokenRules, assemble, work_dir: str | None = None) -> DataFrame:
     """Term counts per document, where a document is the fragments of its member users.
 
     ``members`` maps (site, user_id) to the document keys. Fragments are tokenised one by
     one and counts summed per document; that equals tokenising the assembled document
     unless markup opened in one fragment closes in a later one. Documents with such a
     fragment are assembled by ``assemble(fragments, members)`` and tokenised whole.
+
+    The text is read once: each fragment yields its kept terms plus a flag saying whether
+    its markup is left open; a fragment without kept terms still yields one row (null
+    term) so its flag is not lost. The per-user counts are written under ``work_dir``
+    when given, since both routes read them.
     """
-    frag = fragments.where(F.col("user_id").isNotNull() & (F.col("text") != ""))
-    per_user = count_terms(frag, "text", rules, ["site", "user_id"])
-    per_doc = (per_user.join(members, ["site", "user_id"])
+    frag = corpus.spread(fragments.where(F.col("user_id").isNotNull() & (F.col("text") != "")))
+    flag = may_open_markup(F.col("text")) if rules.strip_markup else F.lit(False)
+    # Flag and token array are computed below the explode: expressions written next to a
+    # generator would be evaluated once per generated row.
+    per_fragment = frag.select("site", "user_id", flag.alias("_open"), rules.terms(F.col("text")).alias("_terms"))
+    rows = (per_fragment.select("site", "user_id", "_open", F.explode_outer("_terms").alias("_t"))
+            .select("site", "user_id", "_open", F.when(rules.keep(F.col("_t")), F.col("_t")).alias("term")))
+    per_user = rows.groupBy("site", "user_id", "term").agg(F.count("term").alias("tf"), F.max("_open").alias("_open"))
+    if work_dir:
+        per_user = store(per_user, f"{work_dir}/user_term_counts")
+    counted = per_user.where(F.col("term").isNotNull())
+    per_doc = (counted.join(members, ["site", "user_id"])
                .groupBy(*doc_keys, "term").agg(F.sum("tf").alias("tf")))
     if not rules.strip_markup:
         return per_doc
-    open_users = frag.where(may_open_markup(F.col("text"))).select("site", "user_id").distinct()
+    open_users = per_user.where(F.col("_open")).select("site", "user_id").distinct()
     open_docs = members.join(open_users, ["site", "user_id"]).select(*doc_keys).distinct()
     open_members = members.join(open_docs, doc_keys, "left_semi")
     users = open_members.select("site", "user_id").distinct()
-    whole_docs = assemble(frag.join(users, ["site", "user_id"], "left_semi"), open_members)
+    whole_docs = assemble(fragments.where(F.col("user_id").isNotNull() & (F.col("text") != ""))
+                          .join(users, ["site", "user_id"], "left_semi"), open_members)
     whole = count_terms(whole_docs, "text", rules, doc_keys)
     return per_doc.join(open_docs, doc_keys, "left_anti").unionByName(whole)
 
 
-def qa_author_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules) -> DataFrame:
+def qa_author_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules,
+                          work_dir: str | None = None) -> DataFrame:
     """Term counts of every Q&A author document (users merged by display name):
     (username, term, tf). Equal to tokenising :func:`corpus.author_documents`."""
     members = directory.select("site", "user_id", F.col("display_name").alias("username"))
@@ -67,10 +84,11 @@ def qa_author_term_counts(fragments: DataFrame, directory: DataFrame, rules: Tok
         chosen_dir = chosen.select("site", "user_id", F.col("username").alias("display_name"))
         return corpus.author_documents(corpus.user_documents(frag, chosen_dir))
 
-    return _fragment_term_counts(fragments, members, ["username"], rules, assemble)
+    return _fragment_term_counts(fragments, members, ["username"], rules, assemble, work_dir)
 
 
-def qa_user_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules) -> DataFrame:
+def qa_user_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules,
+                        work_dir: str | None = None) -> DataFrame:
     """Term counts of every Q&A user document (one per site and user id):
     (site, user_id, term, tf). Equal to tokenising :func:`corpus.user_documents`."""
     members = directory.select("site", "user_id").distinct() \
@@ -81,7 +99,7 @@ def qa_user_term_counts(fragments: DataFrame, directory: DataFrame, rules: Token
         docs = corpus.user_documents(frag, chosen_dir)
         return docs.select(F.col("site").alias("doc_site"), F.col("user_id").alias("doc_user"), "text")
 
-    counts = _fragment_term_counts(fragments, members, ["doc_site", "doc_user"], rules, assemble)
+    counts = _fragment_term_counts(fragments, members, ["doc_site", "doc_user"], rules, assemble, work_dir)
     return counts.select(F.col("doc_site").alias("site"), F.col("doc_user").alias("user_id"), "term", "tf")
 
 
@@ -92,19 +110,34 @@ def with_target(author_tf: DataFrame, target_tf: DataFrame, name_col: str) -> Da
     return authors.unionByName(target)
 
 
+def term_statistics(tf: DataFrame, min_df: int = 1) -> DataFrame:
+    """Corpus count and document frequency of every term in at least ``min_df`` documents."""
+    return (tf.groupBy("term")
+            .agg(F.sum("tf").cast("long").alias("term_count"), F.count("*").cast("long").alias("doc_freq"))
+            .where(F.col("doc_freq") >= min_df))
+
+
 def vocabulary(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS) -> DataFrame:
     """Terms in at least ``min_df`` documents: (term_id, term, term_count, doc_freq).
 
     term_id counts from 0 by descending corpus count, then term; only the first
     ``max_terms`` are kept. Numbering is distributed (see :func:`rank_by`).
     """
-    stats = (tf.groupBy("term")
-             .agg(F.sum("tf").alias("term_count"), F.count("*").alias("doc_freq"))
-             .where(F.col("doc_freq") >= min_df))
-    ranked = rank_by(stats, [F.desc("term_count"), F.asc("term")], rank_col="_rank")
+    ranked = rank_by(term_statistics(tf, min_df), [F.desc("term_count"), F.asc("term")], rank_col="_rank")
     return (ranked.where(F.col("_rank") <= max_terms)
-            .select((F.col("_rank") - 1).cast("int").alias("term_id"), "term",
-                    F.col("term_count").cast("long"), F.col("doc_freq").cast("long")))
+            .select((F.col("_rank") - 1).cast("int").alias("term_id"), "term", "term_count", "doc_freq"))
+
+
+def kept_terms(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS) -> DataFrame:
+    """The vocabulary's terms with their statistics, without term ids: (term, term_count, doc_freq).
+
+    When no more than ``max_terms`` terms qualify (checked with one count) all are kept and
+    no numbering is needed; otherwise the first ``max_terms`` of :func:`vocabulary` are.
+    """
+    stats = term_statistics(tf, min_df)
+    if stats.count() <= max_terms:
+        return stats
+    return vocabulary(tf, min_df, max_terms).drop("term_id")
 
 
 def idf_column(n_docs: Column, doc_freq: Column) -> Column:

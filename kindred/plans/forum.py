@@ -16,7 +16,7 @@ from kindred.operators import corpus
 from kindred.operators.ranking import rank_by, top_k
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
-                                         tfidf, vocabulary, with_target)
+                                         kept_terms, tfidf, vocabulary, with_target)
 from kindred.session import new_output_dir
 from kindred.sources.sinks import store
 from kindred.sources.tables import read_table
@@ -60,9 +60,15 @@ class ForumWeights:
     """Forum term tables for one target: counts, vocabulary, document count and weights."""
 
     tf: DataFrame
-    vocab: DataFrame
     n_docs: Column
     weights: DataFrame
+    min_df: int
+    max_terms: int
+
+    @property
+    def vocab(self) -> DataFrame:
+        """(term_id, term, term_count, doc_freq), numbered."""
+        return vocabulary(self.tf, min_df=self.min_df, max_terms=self.max_terms)
 
 
 def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df: int = FORUM_MIN_DF,
@@ -77,8 +83,8 @@ def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_
     target_tf = count_terms(target, "text", FORUM_RULES, [])
     tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{work_dir}/term_counts")
     n_docs = document_count(corpus.forum_document_authors(live)) + 1
-    vocab = vocabulary(tf, min_df=min_df, max_terms=max_terms)
-    return ForumWeights(tf=tf, vocab=vocab, n_docs=n_docs, weights=tfidf(tf, vocab, n_docs, "author"))
+    weights = tfidf(tf, kept_terms(tf, min_df=min_df, max_terms=max_terms), n_docs, "author")
+    return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
 
 
 def forum_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = FORUM_MIN_DF) -> DataFrame:

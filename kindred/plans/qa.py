@@ -19,7 +19,8 @@ from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similarity import score_against_target, term_contributions
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
                                          inverse_document_frequency, qa_author_term_counts,
-                                         qa_user_term_counts, tfidf, vocabulary, with_target)
+                                         kept_terms, qa_user_term_counts, tfidf, vocabulary,
+                                         with_target)
 from kindred.session import new_output_dir
 from kindred.sources.sinks import store, write_single_csv
 from kindred.sources.tables import read_qa, read_table
@@ -164,9 +165,15 @@ class QaWeights:
     """The Q&A term tables for one target: counts, vocabulary, document count and weights."""
 
     tf: DataFrame          # (is_target, username, term, tf), all kept tokens
-    vocab: DataFrame       # (term_id, term, term_count, doc_freq)
     n_docs: Column         # scalar: documents with at least one token, target included
     weights: DataFrame     # (is_target, username, term, tf, weight), vocabulary terms only
+    min_df: int
+    max_terms: int
+
+    @property
+    def vocab(self) -> DataFrame:
+        """(term_id, term, term_count, doc_freq), numbered."""
+        return vocabulary(self.tf, min_df=self.min_df, max_terms=self.max_terms)
 
 
 def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df: int = 1,
@@ -178,14 +185,13 @@ def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df:
     """
     directory, fragments = _inputs(spark, tables_dir)
     work_dir = work_dir or new_output_dir(spark, "qa_weights")
-    author_tf = qa_author_term_counts(fragments, directory, QA_RULES)
+    author_tf = qa_author_term_counts(fragments, directory, QA_RULES, work_dir)
     target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
     target_tf = count_terms(target, "text", QA_RULES, [])
     tf = store(with_target(author_tf, target_tf, "username"), f"{work_dir}/term_counts")
     n_docs = document_count(tf.select("is_target", "username").distinct())
-    vocab = vocabulary(tf, min_df=min_df, max_terms=max_terms)
-    weights = tfidf(tf, vocab, n_docs, "username")
-    return QaWeights(tf=tf, vocab=vocab, n_docs=n_docs, weights=weights)
+    weights = tfidf(tf, kept_terms(tf, min_df=min_df, max_terms=max_terms), n_docs, "username")
+    return QaWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
 
 
 def qa_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 1) -> DataFrame:
@@ -196,14 +202,14 @@ def qa_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 1) -> Data
 def qa_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw count of each vocabulary term in each Q&A document, the target included."""
     w = qa_weights(spark, tables_dir)
-    return w.tf.join(F.broadcast(w.vocab.select("term")), "term", "left_semi") \
+    return w.tf.join(F.broadcast(kept_terms(w.tf, w.min_df, w.max_terms).select("term")), "term", "left_semi") \
         .select("is_target", "username", "term", F.col("tf").cast("long").alias("tf"))
 
 
 def qa_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequency of every Q&A vocabulary term: (term, doc_freq, idf)."""
     w = qa_weights(spark, tables_dir)
-    return inverse_document_frequency(w.vocab, w.n_docs)
+    return inverse_document_frequency(kept_terms(w.tf, w.min_df, w.max_terms), w.n_docs)
 
 
 def qa_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

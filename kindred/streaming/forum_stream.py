@@ -19,7 +19,7 @@ from kindred.operators import corpus
 from kindred.plans.forum import author_term_counts, best_authors
 from kindred.functions.text import FORUM_RULES
 from kindred.operators.similarity import score_against_target
-from kindred.operators.weighting import count_terms, document_count, tfidf, vocabulary, with_target
+from kindred.operators.weighting import count_terms, document_count, kept_terms, tfidf, with_target
 
 FORUM_SCHEMA = T.StructType([
     T.StructField("comment_id", T.StringType()),
@@ -182,7 +182,7 @@ def rank_comments(table: DataFrame, target_text: DataFrame, k: int = 15, min_df:
     target_tf = count_terms(target_text, "text", FORUM_RULES, [])
     tf = with_target(author_term_counts(live), target_tf, "author")
     n_docs = document_count(corpus.forum_document_authors(live)) + 1
-    weights = tfidf(tf, vocabulary(tf, min_df=min_df), n_docs, "author")
+    weights = tfidf(tf, kept_terms(tf, min_df=min_df), n_docs, "author")
     return best_authors(score_against_target(weights, "author"), k).select("author", "score", "rank")
 
 
