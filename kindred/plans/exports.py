@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kindred.functions.text import MESSAGE_URL_PREFIX, PROFILE_URL_PREFIX, message_url, profile_url
 from kindred.operators.ranking import best_per_key, rank_by
 from kindred.session import new_output_dir
-from kindred.sources.sinks import SCORES_SCHEMA, CSV_OPTIONS, store, write_lines, write_single_csv
+from kindred.sources.sinks import read_scores_csv, store, write_lines, write_single_csv
 from kindred.sources.tables import read_table
 
 # A comma is a field separator when an even number of double quotes follows it.
@@ -218,6 +218,5 @@ def score_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ranking = parsed.where((F.col("status") == "ok") & finite).select("username", "score")
     path = f"{out_dir}/ranking_csv"
     write_single_csv(ranking, path, [F.desc("score"), F.asc("username")])
-    back = (spark.read.schema(SCORES_SCHEMA).options(**CSV_OPTIONS).csv(path)
-            .withColumn("_order", F.monotonically_increasing_id()))
+    back = read_scores_csv(spark, path).withColumn("_order", F.monotonically_increasing_id())
     return rank_by(back, ["_order"], rank_col="position").select("position", "username", "score")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options used on both sides of a ranking file: fields are quoted only when needed, a
-# quote inside a field is doubled, and surrounding spaces are kept.
+# CSV options of a ranking file: fields are quoted only when needed, a quote inside a field
+# is doubled, and surrounding spaces are kept. Names are never null, so reading maps no
+# text to null ('null' and an empty name stay text); an empty name is written quoted.
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -14,8 +15,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 SCORES_SCHEMA = T.StructType([T.StructField("username", T.StringType()),
                               T.StructField("score", T.DoubleType())])
@@ -43,13 +45,13 @@ def write_single_csv(df: DataFrame, path: str, order: list[str], columns: list[s
     """
     columns = columns or df.columns
     (df.orderBy(*order).select(*columns).coalesce(1).write.mode("errorifexists")
-     .options(**CSV_OPTIONS).csv(path))
+     .options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def read_scores_csv(spark: SparkSession, path: str, with_site: bool = False) -> DataFrame:
     """Read headerless ranking CSV files with a fixed schema ('null' stays a name)."""
     schema = SITE_SCORES_SCHEMA if with_site else SCORES_SCHEMA
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
