@@ -141,3 +141,18 @@ def test_scores_csv_round_trip(spark):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     back = [(r.username, r.score) for r in read_scores_csv(spark, path).collect()]
     assert back == names
+
+
+def test_target_text_file_keeps_line_order(spark):
+    from kindred.operators.corpus import target_documents
+    from kindred.sources.text_files import read_target_text
+    folder = new_output_dir(spark, "test_target_text")
+    os.makedirs(folder, exist_ok=True)
+    # Made up for the test: a target text with an empty line and padded lines.
+    with open(os.path.join(folder, "target.txt"), "w") as f:
+        f.write("How do I restore oak furniture\n\n  Which chisel for oak?  \n")
+    lines = read_target_text(spark, folder)
+    assert [(r.line_no, r.text) for r in lines.orderBy("line_no").collect()] == [
+        (1, "How do I restore oak furniture"), (2, ""), (3, "  Which chisel for oak?  ")]
+    doc = target_documents(lines).first()
+    assert doc.text == "How do I restore oak furniture    Which chisel for oak?  " and doc.n_lines == 3
