@@ -212,3 +212,31 @@ SELECT username, rank, neighbor, score FROM (
   WHERE score > 0)
 WHERE rank <= 5
 """)
+# Per site: users, questions, answers, comments, user documents and their tokens.
+SITE_STATS_SQL = _with(f"""
+SELECT s.site, coalesce(u.users, 0) AS users, coalesce(p.questions, 0) AS questions,
+       coalesce(p.answers, 0) AS answers, coalesce(c.comments, 0) AS comments,
+       coalesce(d.documents, 0) AS documents, coalesce(d.words, 0) AS words
+FROM (SELECT site FROM directory UNION SELECT {_SITE} FROM qa_posts WHERE {_NOT_META}
+      UNION SELECT {_SITE} FROM qa_comments WHERE {_NOT_META}) s
+LEFT JOIN (SELECT site, count(*) AS users FROM directory GROUP BY site) u USING (site)
+LEFT JOIN (SELECT {_SITE} AS site, count(*) FILTER (WHERE post_type_id = 1) AS questions,
+                  count(*) FILTER (WHERE post_type_id = 2) AS answers
+           FROM qa_posts WHERE {_NOT_META} GROUP BY ALL) p USING (site)
+LEFT JOIN (SELECT {_SITE} AS site, count(*) AS comments FROM qa_comments WHERE {_NOT_META} GROUP BY ALL) c
+  USING (site)
+LEFT JOIN (SELECT site, count(*) AS documents,
+                  sum(len(list_filter(regexp_extract_all(lower({_clean('text')}), '[A-Za-z0-9_]+'),
+                      lambda x: NOT list_contains({stop_words_sql_list()}, x) AND length(x) >= 3
+                                AND NOT regexp_full_match(x, '_+')))) AS words
+           FROM user_docs GROUP BY site) d USING (site)
+""")
+# Score of the author named 'Community'.
+SCORE_ONE_USER_SQL = _with("SELECT username, score FROM author_scores WHERE username = 'Community'")
+# Cosine of the author named 'Community' with itself.
+PAIR_SIMILARITY_SQL = _with("""
+SELECT 'Community' AS name_a, 'Community' AS name_b,
+       CASE WHEN sum(weight * weight) > 0 THEN sum(weight * weight) / sum(weight * weight) END AS score
+FROM weights WHERE NOT is_target AND username = 'Community'
+HAVING count(*) > 0
+""")

@@ -29,6 +29,9 @@ CASES = [
     (qa.qa_match_explanations, qa_sql.MATCH_EXPLANATIONS_SQL),
     (qa.qa_shortlist_sites, qa_sql.SHORTLIST_SITES_SQL),
     (qa.qa_site_scores_export, qa_sql.SITE_SCORES_EXPORT_SQL),
+    (qa.qa_site_stats, qa_sql.SITE_STATS_SQL),
+    (qa.qa_score_one_user, qa_sql.SCORE_ONE_USER_SQL),
+    (qa.author_pair_similarity, qa_sql.PAIR_SIMILARITY_SQL),
 ]
 
 
