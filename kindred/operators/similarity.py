@@ -54,23 +54,6 @@ def term_contributions(weights: DataFrame, name_col: str) -> DataFrame:
                          .alias("contribution"))
 
 
-def pair_cosine(weights_a: DataFrame, weights_b: DataFrame, key_a: str, key_b: str) -> DataFrame:
-    """Cosine of every (a, b) document pair that shares at least one term.
-
-    Inputs are (key, term, weight); the pairs come from a join on term, so pairs with no
-    common term never appear. Returns (key_a, key_b, score).
-    """
-    a = weights_a.select(F.col(key_a).alias("_a"), "term", F.col("weight").alias("_wa"))
-    b = weights_b.select(F.col(key_b).alias("_b"), "term", F.col("weight").alias("_wb"))
-    na = norms(weights_a, [key_a]).select(F.col(key_a).alias("_a"), F.col("norm").alias("_na"))
-    nb = norms(weights_b, [key_b]).select(F.col(key_b).alias("_b"), F.col("norm").alias("_nb"))
-    dots = (a.join(b, "term").groupBy("_a", "_b")
-            .agg(F.sum(F.col("_wa") * F.col("_wb")).alias("_dot")))
-    return (dots.join(na, "_a").join(nb, "_b")
-            .select(F.col("_a").alias(key_a), F.col("_b").alias(key_b),
-                    _ratio(F.col("_dot"), F.col("_na"), F.col("_nb")).alias("score")))
-
-
 def array_cosine(u: Column, v: Column) -> Column:
     """Cosine of two equal-length double arrays; null when either is all zeros."""
     dot = F.aggregate(F.zip_with(u, v, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kindred.functions import text as T
-from kindred.plans import exports, forum, qa
+from kindred.plans import forum, qa
 from kindred.session import new_output_dir
 
 T0 = dt.datetime(2020, 1, 1)
@@ -156,3 +156,24 @@ def test_target_text_file_keeps_line_order(spark):
         (1, "How do I restore oak furniture"), (2, ""), (3, "  Which chisel for oak?  ")]
     doc = target_documents(lines).first()
     assert doc.text == "How do I restore oak furniture    Which chisel for oak?  " and doc.n_lines == 3
+
+
+def test_dense_cosine_worked_case(spark):
+    from kindred.operators.similarity import array_cosine
+    df = spark.createDataFrame([([1.0, 0.0],), ([0.5, 0.5],), ([0.0, 1.0],), ([0.0, 0.0],)], "m array<double>")
+    got = [r.s for r in df.select(array_cosine(F.col("m"), F.array(F.lit(1.0), F.lit(0.0))).alias("s")).collect()]
+    assert abs(got[0] - 1) < 1e-12 and abs(got[1] - 0.707107) < 1e-6 and got[2] == 0 and got[3] is None
+
+
+def test_link_list_round_trip(spark):
+    from kindred.plans.exports import parse_link_lines
+    from kindred.sources.sinks import read_lines, write_lines
+    # Made up for the test: names with spaces and case kept, not URL-encoded.
+    links = ["https://forum.example.com/user/Mossy Fox", "https://forum.example.com/message/compose/?to=a-b",
+             "https://elsewhere.example.com/x"]
+    path = new_output_dir(spark, "test_links") + "/links"
+    write_lines(spark.createDataFrame([(x,) for x in links], "link string").coalesce(1), "link", path)
+    back = read_lines(spark, path)
+    assert [r.link for r in back.collect()] == links
+    parsed = parse_link_lines(back.selectExpr("1L AS export_id", "1L AS line_no", "link AS line")).collect()
+    assert [(r.kind, r.username) for r in parsed] == [("profile", "Mossy Fox"), ("message", "a-b"), ("other", None)]
