@@ -17,7 +17,7 @@ from kindred.operators.ranking import rank_by, top_k
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
                                          kept_terms, tfidf, vocabulary, with_target)
-from kindred.session import new_output_dir
+from kindred.session import new_output_dir, reuse
 from kindred.sources.sinks import store
 from kindred.sources.tables import read_table
 
@@ -74,17 +74,22 @@ class ForumWeights:
 def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df: int = FORUM_MIN_DF,
                   max_terms: int = MAX_TERMS, work_dir: str | None = None) -> ForumWeights:
     """TF-IDF of forum author documents plus the target. N counts every author document
-    (those without tokens too) and the target."""
-    work_dir = work_dir or new_output_dir(spark, "forum_weights")
-    cur = store(current(spark, tables_dir).select("comment_id", "author", "body", "community", "created_utc"),
-                f"{work_dir}/current")
-    live = corpus.live_comments(cur)
-    target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
-    target_tf = count_terms(target, "text", FORUM_RULES, [])
-    tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{work_dir}/term_counts")
-    n_docs = document_count(corpus.forum_document_authors(live)) + 1
-    weights = tfidf(tf, kept_terms(tf, min_df=min_df, max_terms=max_terms), n_docs, "author")
-    return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
+    (those without tokens too) and the target. The tables are written under ``work_dir``
+    and reused by later jobs of the same application."""
+    def build() -> ForumWeights:
+        folder = work_dir or new_output_dir(spark, "forum_weights")
+        cur = store(current(spark, tables_dir).select("comment_id", "author", "body", "community", "created_utc"),
+                    f"{folder}/current")
+        live = corpus.live_comments(cur)
+        target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
+        target_tf = count_terms(target, "text", FORUM_RULES, [])
+        tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{folder}/term_counts")
+        n_docs = document_count(corpus.forum_document_authors(live)) + 1
+        kept = store(kept_terms(tf, min_df=min_df, max_terms=max_terms), f"{folder}/kept_terms")
+        weights = store(tfidf(tf, kept, n_docs, "author"), f"{folder}/weights")
+        return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
+
+    return reuse(spark, ("forum_weights", tables_dir, target_id, min_df, max_terms), build)
 
 
 def forum_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = FORUM_MIN_DF) -> DataFrame:
@@ -96,7 +101,7 @@ def forum_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Weights of forum author documents and the target over the cut vocabulary, written
     as a table: (is_target, author, term, weight)."""
     out_dir = out_dir or new_output_dir(spark, "forum_tfidf")
-    w = forum_weights(spark, tables_dir, work_dir=out_dir)
+    w = forum_weights(spark, tables_dir)
     return store(w.weights, f"{out_dir}/weights").select("is_target", "author", "term", "weight")
 
 

@@ -21,7 +21,7 @@ from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count,
                                          inverse_document_frequency, qa_author_term_counts,
                                          kept_terms, qa_user_term_counts, tfidf, vocabulary,
                                          with_target)
-from kindred.session import new_output_dir
+from kindred.session import new_output_dir, reuse
 from kindred.sources.sinks import store, write_single_csv
 from kindred.sources.tables import read_qa, read_table
 
@@ -180,18 +180,23 @@ def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df:
                max_terms: int = MAX_TERMS, work_dir: str | None = None) -> QaWeights:
     """Build the Q&A TF-IDF tables for one target.
 
-    Term counts are written once under ``work_dir`` (a fresh folder of the shared folder by
-    default) because the vocabulary, the document count and the weights all read them.
+    Term counts, the kept terms and the weights are written under ``work_dir`` (a fresh
+    folder of the shared folder by default) because several steps read each of them; jobs
+    of the same application asking for the same tables reuse them.
     """
-    directory, fragments = _inputs(spark, tables_dir)
-    work_dir = work_dir or new_output_dir(spark, "qa_weights")
-    author_tf = qa_author_term_counts(fragments, directory, QA_RULES, work_dir)
-    target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
-    target_tf = count_terms(target, "text", QA_RULES, [])
-    tf = store(with_target(author_tf, target_tf, "username"), f"{work_dir}/term_counts")
-    n_docs = document_count(tf.select("is_target", "username").distinct())
-    weights = tfidf(tf, kept_terms(tf, min_df=min_df, max_terms=max_terms), n_docs, "username")
-    return QaWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
+    def build() -> QaWeights:
+        directory, fragments = _inputs(spark, tables_dir)
+        folder = work_dir or new_output_dir(spark, "qa_weights")
+        author_tf = qa_author_term_counts(fragments, directory, QA_RULES, folder)
+        target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
+        target_tf = count_terms(target, "text", QA_RULES, [])
+        tf = store(with_target(author_tf, target_tf, "username"), f"{folder}/term_counts")
+        n_docs = document_count(tf.select("is_target", "username").distinct())
+        kept = store(kept_terms(tf, min_df=min_df, max_terms=max_terms), f"{folder}/kept_terms")
+        weights = store(tfidf(tf, kept, n_docs, "username"), f"{folder}/weights")
+        return QaWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
+
+    return reuse(spark, ("qa_weights", tables_dir, target_id, min_df, max_terms), build)
 
 
 def qa_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 1) -> DataFrame:
@@ -215,7 +220,7 @@ def qa_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qa_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """TF-IDF weights of every Q&A document as a long table, written as Parquet."""
     out_dir = out_dir or new_output_dir(spark, "qa_tfidf")
-    w = qa_weights(spark, tables_dir, work_dir=out_dir)
+    w = qa_weights(spark, tables_dir)
     return store(w.weights, f"{out_dir}/weights").select("is_target", "username", "term", "weight")
 
 
@@ -243,13 +248,13 @@ def qa_author_match(spark: SparkSession, tables_dir: str, target_id: int = 1,
                     out_dir: str | None = None) -> DataFrame:
     """Flagship: rank Q&A authors across sites by TF-IDF cosine to one target text.
 
-    Persists the weight table and the ranking under ``out_dir`` and writes the ranking as
-    one headerless CSV file ``username,score``, best first (``<out_dir>/ranking_csv``).
+    The weight table is persisted by :func:`qa_weights`; the ranking is written under
+    ``out_dir`` as a table and as one headerless CSV file ``username,score``, best first
+    (``<out_dir>/ranking_csv``).
     """
     out_dir = out_dir or new_output_dir(spark, "qa_author_match")
-    w = qa_weights(spark, tables_dir, target_id=target_id, work_dir=out_dir)
-    weights = store(w.weights, f"{out_dir}/weights")
-    ranking = store(rank_authors(weights), f"{out_dir}/ranking")
+    w = qa_weights(spark, tables_dir, target_id=target_id)
+    ranking = store(rank_authors(w.weights), f"{out_dir}/ranking")
     write_single_csv(ranking.select("username", "score", "rank"), f"{out_dir}/ranking_csv", ["rank"],
                      columns=["username", "score"])
     return ranking.select("username", "score", "rank")
@@ -375,7 +380,7 @@ def qa_site_scores_export(spark: SparkSession, tables_dir: str, target_id: int =
     ``username,score,site`` CSV file, best first."""
     out_dir = out_dir or new_output_dir(spark, "qa_site_scores_export")
     directory, _ = _inputs(spark, tables_dir)
-    w = qa_weights(spark, tables_dir, target_id=target_id, work_dir=out_dir)
+    w = qa_weights(spark, tables_dir, target_id=target_id)
     ranking = rank_authors(w.weights)
     with_sites = store(attribute_sites(ranking, directory).select("username", "score", "site", "rank"),
                        f"{out_dir}/ranking")

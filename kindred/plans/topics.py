@@ -18,7 +18,7 @@ from kindred.operators import topics
 from kindred.operators.corpus import DELETED
 from kindred.operators.ranking import rank_by, top_k
 from kindred.plans import forum, qa
-from kindred.session import new_output_dir
+from kindred.session import new_output_dir, reuse
 from kindred.sources.sinks import store, write_lines, write_single_csv
 
 QA_TOPICS = 5
@@ -38,13 +38,12 @@ class TopicModel:
     k: int
 
 
-_FITTED: dict[tuple, TopicModel] = {}
+def _fit(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, target_id: int = 1) -> TopicModel:
+    return reuse(spark, ("topics", corpus_name, tables_dir, k, target_id),
+                 lambda: _fit_new(spark, corpus_name, tables_dir, k, target_id))
 
 
-def _fit(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, target_id: int = 1) -> TopicModel:
-    key = (spark.sparkContext.applicationId, corpus_name, tables_dir, k, target_id)
-    if key in _FITTED:
-        return _FITTED[key]
+def _fit_new(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, target_id: int) -> TopicModel:
     path = new_output_dir(spark, f"{corpus_name}_topics_k{k}")
     if corpus_name == "qa":
         w = qa.qa_weights(spark, tables_dir, target_id=target_id, work_dir=path)
@@ -60,9 +59,7 @@ def _fit(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, target_
     vectors = topics.weight_vectors(w.weights, vocab, docs, ["is_target", name_col], f"{path}/vectors")
     model = topics.fit_topics(vectors, k=k, max_iter=MAX_ITER)
     model.write().save(f"{path}/model")
-    fitted = TopicModel(model=model, vocab=vocab, vectors=vectors, name_col=name_col, path=path, k=k)
-    _FITTED[key] = fitted
-    return fitted
+    return TopicModel(model=model, vocab=vocab, vectors=vectors, name_col=name_col, path=path, k=k)
 
 
 # ---------------------------------------------------------------------------------------
