@@ -106,7 +106,11 @@ def attribute_sites(names: DataFrame, directory: DataFrame, sites: list[str] | N
 def site_attribution(spark: SparkSession, tables_dir: str, sites: list[str] | None = None) -> DataFrame:
     """Each Q&A author name with the one site it is attributed to: (username, site)."""
     directory, fragments = _inputs(spark, tables_dir)
-    names = corpus.author_documents(corpus.user_documents(fragments, directory)).select("username")
+    # Authors are the names of users with some non-empty text; no document is assembled.
+    with_text = (fragments.where(F.col("user_id").isNotNull() & (F.col("text") != ""))
+                 .select("site", "user_id").distinct())
+    names = (directory.join(with_text, ["site", "user_id"], "left_semi")
+             .select(F.col("display_name").alias("username")).distinct())
     return attribute_sites(names, directory, sites).select("username", "site")
 
 
@@ -275,9 +279,8 @@ def multi_target_match(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     when t holds it. An author's weights therefore differ between targets only on the
     terms that target holds, and only those rows are joined per target.
     """
-    directory, fragments = _inputs(spark, tables_dir)
-    work = new_output_dir(spark, "multi_target_match")
-    author_tf = store(qa_author_term_counts(fragments, directory, QA_RULES), f"{work}/author_tf")
+    # Author counts do not depend on the target: take them from the stored term counts.
+    author_tf = qa_weights(spark, tables_dir).tf.where(~F.col("is_target")).select("username", "term", "tf")
     targets = corpus.target_documents(read_table(spark, tables_dir, "target_lines"))
     target_tf = count_terms(targets, "text", QA_RULES, ["target_id"])
     n = author_tf.select(F.count_distinct("username")).scalar() + 1
