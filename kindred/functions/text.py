@@ -127,3 +127,8 @@ def profile_url(name: Column, prefix: str = PROFILE_URL_PREFIX) -> Column:
 def message_url(name: Column, prefix: str = MESSAGE_URL_PREFIX) -> Column:
     """Compose-message link of a forum author; the name is not URL-encoded."""
     return F.concat(F.lit(prefix), name)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.text import FORUM_RULES, profile_url
+from kindred.functions.text import FORUM_RULES, profile_url, utc_date
 from kindred.operators import corpus
 from kindred.operators.ranking import rank_by, top_k
 from kindred.operators.similarity import score_against_target
@@ -213,7 +213,7 @@ def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     exact, well within the allowed estimation error.
     """
     live = corpus.live_comments(current(spark, tables_dir))
-    month = F.trunc(F.to_date("created_utc"), "month")
+    month = F.trunc(utc_date(F.col("created_utc")), "month")
     triples = live.select("community", month.alias("month"), "author").distinct()
     return triples.groupBy("community", "month").agg(F.count("*").alias("authors"))
 

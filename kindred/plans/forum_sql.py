@@ -142,7 +142,8 @@ cs AS (
 """)
 # Distinct live authors per community and month.
 DISTINCT_AUTHORS_SQL = _with("""
-SELECT community, CAST(date_trunc('month', created_utc) AS DATE) AS month, count(DISTINCT author) AS authors
+SELECT community, CAST(date_trunc('month', created_utc AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(DISTINCT author) AS authors
 FROM live GROUP BY ALL
 """)
 # The 100 most frequent terms of author documents.
@@ -152,5 +153,5 @@ ORDER BY estimate DESC, term LIMIT 100
 """)
 # Distinct current comments per community and UTC day of writing.
 COMMUNITY_DAILY_SQL = _with("""
-SELECT community, CAST(created_utc AS DATE) AS day, count(*) AS comments FROM current GROUP BY ALL
+SELECT community, CAST(created_utc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS comments FROM current GROUP BY ALL
 """)

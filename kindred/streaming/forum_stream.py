@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kindred.operators import corpus
 from kindred.plans.forum import author_term_counts, best_authors
-from kindred.functions.text import FORUM_RULES
+from kindred.functions.text import FORUM_RULES, utc_date
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import count_terms, document_count, kept_terms, tfidf, with_target
 
@@ -112,7 +112,7 @@ def community_daily_counts(spark: SparkSession, source_dir: str, table_dir: str,
     rows = (comment_stream(spark, source_dir, max_files_per_trigger)
             .withWatermark("created_utc", lateness)
             .dropDuplicates(["comment_id", "created_utc"]))
-    counts = (rows.groupBy("community", F.to_date("created_utc").alias("day"))
+    counts = (rows.groupBy("community", utc_date(F.col("created_utc")).alias("day"))
               .agg(F.count("*").alias("comments")))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
