@@ -179,24 +179,85 @@ def read_author_documents(spark: SparkSession, docs_dir: str) -> DataFrame:
 def rank_comments(table: DataFrame, target_text: DataFrame, k: int = 15, min_df: int = 5) -> DataFrame:
     """Term-space ranking of the authors of a comment table against one target document."""
     live = corpus.live_comments(table)
+    tf = author_term_counts(live)
+    authors = corpus.forum_document_authors(live)
+    return _rank(tf, authors, target_text, k, min_df)
+
+
+def _rank(author_tf: DataFrame, authors: DataFrame, target_text: DataFrame, k: int, min_df: int) -> DataFrame:
     target_tf = count_terms(target_text, "text", FORUM_RULES, [])
-    tf = with_target(author_term_counts(live), target_tf, "author")
-    n_docs = document_count(corpus.forum_document_authors(live)) + 1
+    tf = with_target(author_tf, target_tf, "author")
+    n_docs = document_count(authors) + 1
     weights = tfidf(tf, kept_terms(tf, min_df=min_df), n_docs, "author")
     return best_authors(score_against_target(weights, "author"), k).select("author", "score", "rank")
 
 
-def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame, comments_dir: str,
-                   rankings_dir: str, checkpoint_dir: str, k: int = 15,
+def _append_run(df: DataFrame, table_dir: str, epoch: int, run: str) -> None:
+    (df.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy("epoch", "run").parquet(table_dir))
+
+
+def _one_run_per_epoch(log: DataFrame) -> DataFrame:
+    """Rows of one attempt per epoch: a micro-batch replayed after a failure wrote the
+    same rows again under another run id, and only the first run is kept."""
+    first = log.groupBy("epoch").agg(F.min("run").alias("run"))
+    return log.join(F.broadcast(first), ["epoch", "run"], "left_semi")
+
+
+def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame, work_dir: str,
+                   checkpoint_dir: str, k: int = 15, min_df: int = 5,
                    max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Refresh the term-space ranking over all comments seen so far after each micro-batch
-    and append it under the batch's epoch."""
+    """Refresh the term-space ranking over all comments seen so far after each micro-batch.
+
+    Only the micro-batch's text is tokenised. A capture that replaces an earlier one
+    retracts the earlier capture's term counts and adds its own, so the per-(author, term)
+    counts are kept as a log of signed deltas (``<work_dir>/term_deltas``) next to per-author
+    body counts (``<work_dir>/author_deltas``), which decide who has a document. The
+    captures themselves go to ``<work_dir>/comments``; each ranking is appended to
+    ``<work_dir>/rankings``. Every write of an epoch carries a run id and readers keep one
+    run per epoch, so a replayed micro-batch is not counted twice.
+    """
+    import uuid
+
     target_text = target_text.persist()
+    comments_dir, terms_dir = f"{work_dir}/comments", f"{work_dir}/term_deltas"
+    authors_dir, rankings_dir = f"{work_dir}/author_deltas", f"{work_dir}/rankings"
 
     def refresh(batch: DataFrame, epoch: int) -> None:
+        run = uuid.uuid4().hex
+        new = corpus.current_comments(batch).select("comment_id", "author", "body", "retrieved_on")
+        before = read_log(spark, comments_dir)
+        if before is not None:
+            earlier = current_from_log(before.where(F.col("epoch") < epoch)).select(
+                "comment_id", F.col("author").alias("p_author"), F.col("body").alias("p_body"),
+                F.col("retrieved_on").alias("p_retrieved"))
+            paired = new.join(earlier, "comment_id", "left")
+        else:
+            paired = new.select("*", F.lit(None).cast("string").alias("p_author"),
+                                F.lit(None).cast("string").alias("p_body"),
+                                F.lit(None).cast("timestamp").alias("p_retrieved"))
+        wins = paired.where(F.col("p_retrieved").isNull() | (F.col("retrieved_on") > F.col("p_retrieved"))).persist()
+        added = wins.select("author", "body", F.lit(1).alias("sign"))
+        retracted = wins.where(F.col("p_retrieved").isNotNull()).select(
+            F.col("p_author").alias("author"), F.col("p_body").alias("body"), F.lit(-1).alias("sign"))
+        changes = corpus.live_comments(added.unionByName(retracted))
+        terms = (changes.where(F.col("body").isNotNull())
+                 .select("author", "sign", F.explode(FORUM_RULES.terms(F.col("body"))).alias("term"))
+                 .where(FORUM_RULES.keep(F.col("term")))
+                 .groupBy("author", "term").agg(F.sum("sign").alias("dtf")))
+        bodies = changes.groupBy("author").agg(
+            F.sum(F.when(F.col("body").isNotNull(), F.col("sign")).otherwise(0)).alias("d_bodies"),
+            F.sum(F.when(F.length("body") > 0, F.col("sign")).otherwise(0)).alias("d_nonempty"))
+        _append_run(terms, terms_dir, epoch, run)
+        _append_run(bodies, authors_dir, epoch, run)
         _append(corpus.current_comments(batch), comments_dir, epoch)
-        ranking = rank_comments(read_comment_table(spark, comments_dir), target_text, k)
-        _append(ranking, rankings_dir, epoch)
+        wins.unpersist()
+        tf = (_one_run_per_epoch(spark.read.parquet(terms_dir)).groupBy("author", "term")
+              .agg(F.sum("dtf").alias("tf")).where(F.col("tf") > 0))
+        stats = (_one_run_per_epoch(spark.read.parquet(authors_dir)).groupBy("author")
+                 .agg(F.sum("d_bodies").alias("b"), F.sum("d_nonempty").alias("e")))
+        authors = stats.where((F.col("b") >= 2) | (F.col("e") > 0)).select("author")
+        _append(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(refresh)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
