@@ -128,13 +128,16 @@ def vocabulary(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS) -> Da
             .select((F.col("_rank") - 1).cast("int").alias("term_id"), "term", "term_count", "doc_freq"))
 
 
-def kept_terms(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS) -> DataFrame:
+def kept_terms(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS, path: str | None = None) -> DataFrame:
     """The vocabulary's terms with their statistics, without term ids: (term, term_count, doc_freq).
 
-    When no more than ``max_terms`` terms qualify (checked with one count) all are kept and
-    no numbering is needed; otherwise the first ``max_terms`` of :func:`vocabulary` are.
+    When no more than ``max_terms`` terms qualify all are kept and no numbering is needed;
+    otherwise the first ``max_terms`` of :func:`vocabulary` are. With ``path`` the
+    statistics are written there first, so counting them reads file metadata only.
     """
     stats = term_statistics(tf, min_df)
+    if path:
+        stats = store(stats, path)
     if stats.count() <= max_terms:
         return stats
     return vocabulary(tf, min_df, max_terms).drop("term_id")

@@ -85,7 +85,7 @@ def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_
         target_tf = count_terms(target, "text", FORUM_RULES, [])
         tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{folder}/term_counts")
         n_docs = document_count(corpus.forum_document_authors(live)) + 1
-        kept = store(kept_terms(tf, min_df=min_df, max_terms=max_terms), f"{folder}/kept_terms")
+        kept = kept_terms(tf, min_df=min_df, max_terms=max_terms, path=f"{folder}/term_statistics")
         weights = store(tfidf(tf, kept, n_docs, "author"), f"{folder}/weights")
         return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
 

@@ -196,7 +196,7 @@ def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df:
         target_tf = count_terms(target, "text", QA_RULES, [])
         tf = store(with_target(author_tf, target_tf, "username"), f"{folder}/term_counts")
         n_docs = document_count(tf.select("is_target", "username").distinct())
-        kept = store(kept_terms(tf, min_df=min_df, max_terms=max_terms), f"{folder}/kept_terms")
+        kept = kept_terms(tf, min_df=min_df, max_terms=max_terms, path=f"{folder}/term_statistics")
         weights = store(tfidf(tf, kept, n_docs, "username"), f"{folder}/weights")
         return QaWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
 
