@@ -108,3 +108,11 @@ def test_approximate_neighbors_keep_exact_scores_and_recall(spark):
         mine = sorted((r for r in approx if r.username == name), key=lambda r: r.rank)
         assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
         assert all((a.score, b.neighbor) >= (b.score, a.neighbor) for a, b in zip(mine, mine[1:]))
+
+
+def test_neighbors_do_not_depend_on_block_and_chunk_sizes(spark):
+    from pyspark.sql import functions as F
+    from kindred.operators.neighbors import exact_neighbors
+    weights = qa.qa_weights(spark, tables_dir("sf0.001")).weights.where(~F.col("is_target"))
+    small = exact_neighbors(weights, k=5, block_size=7, chunk_terms=13)
+    assert_same_rows(small, duck("sf0.001"), qa_sql.AUTHOR_NEIGHBORS_SQL)
