@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.text import FORUM_RULES, profile_url, utc_date
 from kindred.operators import corpus
-from kindred.operators.ranking import rank_by, top_k
+from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
                                          kept_terms, tfidf, vocabulary, with_target)
@@ -235,3 +235,14 @@ def forum_documents(spark: SparkSession, tables_dir: str, work_dir: str | None =
     authors = corpus.forum_document_authors(live).select(F.lit(False).alias("is_target"), "author")
     target = spark.range(1).select(F.lit(True).alias("is_target"), F.lit("").alias("author"))
     return authors.unionByName(target)
+
+
+def forum_community_shortlist(spark: SparkSession, tables_dir: str, k: int = 5, target_id: int = 1) -> DataFrame:
+    """Per forum community, the k authors closest to the target in term space among those
+    whose top community it is: (community, rank, author, score)."""
+    scores = score_against_target(forum_weights(spark, tables_dir, target_id=target_id).weights, "author")
+    home = author_activity(corpus.live_comments(current(spark, tables_dir))).select(
+        "author", F.col("top_community").alias("community"))
+    ranked = top_k_per_group(scores.where(F.col("score").isNotNull()).join(home, "author"), ["community"],
+                             [F.desc("score"), F.asc("author")], k)
+    return ranked.select("community", F.col("rank").cast("long"), "author", "score")

@@ -155,3 +155,11 @@ ORDER BY estimate DESC, term LIMIT 100
 COMMUNITY_DAILY_SQL = _with("""
 SELECT community, CAST(created_utc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS comments FROM current GROUP BY ALL
 """)
+# Per community, the five best-scoring authors whose top community it is.
+COMMUNITY_SHORTLIST_SQL = _with("""
+SELECT community, rank, author, score FROM (
+  SELECT a.top_community AS community, s.author, s.score,
+         row_number() OVER (PARTITION BY a.top_community ORDER BY s.score DESC, s.author) AS rank
+  FROM author_scores s JOIN activity a USING (author) WHERE s.score IS NOT NULL)
+WHERE rank <= 5
+""")

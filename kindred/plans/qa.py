@@ -430,3 +430,21 @@ def author_neighbors_approx(spark: SparkSession, tables_dir: str, k: int = 5, to
     w = qa_weights(spark, tables_dir)
     return approximate_neighbors(w.weights.where(~F.col("is_target")), k=k, top_terms=top_terms,
                                  block_size=block_size)
+
+
+def qa_site_match_summary(spark: SparkSession, tables_dir: str, threshold: float = 0.02,
+                          target_id: int = 1) -> DataFrame:
+    """How well each site's authors match the target, to choose where to invite from.
+
+    Per attributed site: ranked authors, authors scoring above ``threshold``, best and
+    mean score, and the best author (ties to the smaller name).
+    """
+    directory, _ = _inputs(spark, tables_dir)
+    ranking = rank_authors(qa_weights(spark, tables_dir, target_id=target_id).weights)
+    sited = attribute_sites(ranking, directory)
+    return sited.groupBy("site").agg(
+        F.count("*").alias("authors"),
+        F.count_if(F.col("score") > threshold).alias("above_threshold"),
+        F.max("score").alias("best_score"),
+        F.avg("score").alias("mean_score"),
+        F.min_by("username", F.struct(-F.col("score"), F.col("username"))).alias("best_author"))

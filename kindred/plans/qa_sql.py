@@ -240,3 +240,13 @@ SELECT 'Community' AS name_a, 'Community' AS name_b,
 FROM weights WHERE NOT is_target AND username = 'Community'
 HAVING count(*) > 0
 """)
+# Per attributed site: ranked authors, authors above 0.02, best and mean score, best author.
+SITE_MATCH_SUMMARY_SQL = _with("""
+SELECT site, count(*) AS authors, count(*) FILTER (WHERE score > 0.02) AS above_threshold,
+       max(score) AS best_score, avg(score) AS mean_score, arg_min(username, (-score, username)) AS best_author
+FROM (SELECT r.username, r.score,
+             coalesce((SELECT min(d.site) FROM directory d WHERE d.display_name = r.username),
+                      (SELECT max(site) FROM directory)) AS site
+      FROM ranking r)
+GROUP BY site
+""")

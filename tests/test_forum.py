@@ -22,6 +22,7 @@ CASES = [
     (forum.community_match, forum_sql.COMMUNITY_MATCH_SQL),
     (forum.distinct_authors_approx, forum_sql.DISTINCT_AUTHORS_SQL),
     (forum.heavy_terms_approx, forum_sql.HEAVY_TERMS_SQL),
+    (forum.forum_community_shortlist, forum_sql.COMMUNITY_SHORTLIST_SQL),
 ]
 
 
