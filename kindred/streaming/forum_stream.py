@@ -141,8 +141,9 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
 
     Each micro-batch upserts its captures into the comment table, then rebuilds the
     documents of the authors it touched (the new captures' authors and the authors those
-    comments had before) from the comment table and appends them; an author whose
-    document became empty gets a row with null text, which readers drop.
+    comments had before) and appends them; only comments with a capture by a touched
+    author are reduced to their current row. An author whose document became empty gets a
+    row with null text, which readers drop.
     """
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -152,12 +153,17 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
             earlier = current_from_log(before).join(batch.select("comment_id").distinct(), "comment_id", "left_semi")
             touched = touched.unionByName(earlier.select("author"))
         _append(corpus.current_comments(batch), comments_dir, epoch)
-        touched = touched.where(F.col("author") != corpus.DELETED).distinct()
-        table = read_comment_table(spark, comments_dir)
+        touched = touched.where(F.col("author") != corpus.DELETED).distinct().persist()
+        # A comment whose current author was touched has a capture by that author, so only
+        # comments with such a capture are reduced to their current row.
+        log = read_log(spark, comments_dir)
+        ids = log.join(touched, "author", "left_semi").select("comment_id").distinct()
+        table = current_from_log(log.join(ids, "comment_id", "left_semi"))
         docs = corpus.forum_author_documents(table.join(touched, "author", "left_semi"))
         rebuilt = (touched.join(docs, "author", "left")
                    .select("author", "text", F.coalesce("n_comments", F.lit(0)).cast("long").alias("n_comments")))
         _append(rebuilt, docs_dir, epoch)
+        touched.unpersist()
         batch.unpersist()
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert)
