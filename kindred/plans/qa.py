@@ -310,11 +310,12 @@ def multi_target_match(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
               .select("target_id", "username",
                       (F.col("dot") / (F.sqrt(F.col("nsq") + F.col("dn")) * F.col("tn"))).alias("score")))
     # Authors sharing no term score 0 and rank by name; the first 2k names suffice to fill
-    # any target's top k, whatever its positive scores are. Both sides are bounded
-    # (2k names, one row per target), so their product is small.
+    # any target's top k, whatever its positive scores are. Each of those names is paired
+    # with every target that has a non-zero vector (the target ids arrive as one array).
     pool = top_k(base.select("username"), [F.asc("username")], 2 * k).select("username")
     live_targets = target_norm.where(F.col("tn") > 0).select("target_id")
-    zeros = live_targets.crossJoin(F.broadcast(pool)).withColumn("score", F.lit(0.0))
+    target_ids = live_targets.select(F.collect_list("target_id")).scalar()
+    zeros = pool.select(F.explode(target_ids).alias("target_id"), "username").withColumn("score", F.lit(0.0))
     candidates = (scored.join(live_targets, "target_id", "left_semi").unionByName(zeros)
                   .groupBy("target_id", "username").agg(F.max("score").alias("score")))
     ranked = top_k_per_group(candidates, ["target_id"], [F.desc("score"), F.asc("username")], k)
