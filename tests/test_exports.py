@@ -17,7 +17,7 @@ NUMBER = re.compile(r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN)$")
 
 
 def parse_line(file_name: str, line: str):
-    """Reference parse of one ranking line with Python's csv module."""
+    """Parse one ranking line with Python's csv module."""
     if line == "":
         return "blank", None, None, None
     fields = next(csv.reader([line], quotechar='"', doublequote=True))
@@ -27,7 +27,7 @@ def parse_line(file_name: str, line: str):
     return "ok", fields[0], float(fields[1]), fields[2] if expected == 3 else None
 
 
-def reference_parse(scale: str) -> pd.DataFrame:
+def python_parse(scale: str) -> pd.DataFrame:
     lines = pd.read_parquet(f"{tables_dir(scale)}/score_exports.parquet")
     out = [dict(export_id=r.export_id, line_no=r.line_no, file_name=r.file_name,
                 **dict(zip(["status", "username", "score", "site"], parse_line(r.file_name, r.line))))
@@ -37,8 +37,8 @@ def reference_parse(scale: str) -> pd.DataFrame:
     return df
 
 
-def reference_clean(scale: str) -> pd.DataFrame:
-    p = reference_parse(scale)
+def python_clean(scale: str) -> pd.DataFrame:
+    p = python_parse(scale)
     ok = p[p.status == "ok"].copy()
     ok["score"] = ok.score.astype(float)
     return ok[ok.score.map(math.isfinite) & ~ok.username.isin(["[deleted]", "PROPOSAL"])]
@@ -55,26 +55,26 @@ def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 @pytest.mark.parametrize("scale", SCALES)
 def test_parse_matches_csv_module(spark, scale):
     got = rows_of_spark(exports.score_export_parse(spark, tables_dir(scale)))
-    want = _rows(reference_parse(scale), ["export_id", "line_no", "status", "username", "score", "site"])
+    want = _rows(python_parse(scale), ["export_id", "line_no", "status", "username", "score", "site"])
     assert got == want
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_clean_scores(spark, scale):
     got = rows_of_spark(exports.clean_scores(spark, tables_dir(scale)))
-    assert got == _rows(reference_clean(scale), ["export_id", "line_no", "username", "score", "site"])
+    assert got == _rows(python_clean(scale), ["export_id", "line_no", "username", "score", "site"])
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_best_per_username(spark, scale):
-    c = reference_clean(scale).sort_values(["score", "line_no"], ascending=[False, True])
+    c = python_clean(scale).sort_values(["score", "line_no"], ascending=[False, True])
     best = c.groupby(["export_id", "username"], as_index=False).head(1)
     got = rows_of_spark(exports.best_per_username(spark, tables_dir(scale)))
     assert got == _rows(best, ["export_id", "username", "score", "site", "line_no"])
 
 
 def test_outreach_links(spark):
-    c = reference_clean("sf0.001")
+    c = python_clean("sf0.001")
     c = c[(c.export_id == 1) & (c.score > 0.7)].copy()
     c["profile_url"] = "https://forum.example.com/user/" + c.username
     c["message_url"] = "https://forum.example.com/message/compose/?to=" + c.username
@@ -82,9 +82,9 @@ def test_outreach_links(spark):
     assert got == _rows(c, ["line_no", "username", "score", "profile_url", "message_url"])
 
 
-def reference_site_report(scale: str, export_id: int = 2) -> pd.DataFrame:
+def python_site_report(scale: str, export_id: int = 2) -> pd.DataFrame:
     cut = {"wellness": 0.2, "woodcraft": 0.1}
-    c = reference_clean(scale)
+    c = python_clean(scale)
     c = c[(c.export_id == export_id) & (c.score > min(cut.values()))]
     c = c.sort_values(["score", "username", "line_no"], ascending=[False, True, True]).copy()
     c["rank"] = range(1, len(c) + 1)
@@ -93,7 +93,7 @@ def reference_site_report(scale: str, export_id: int = 2) -> pd.DataFrame:
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_site_report_and_chart_rows(spark, scale):
-    report = reference_site_report(scale)
+    report = python_site_report(scale)
     got = rows_of_spark(exports.site_report(spark, tables_dir(scale)))
     assert got == _rows(report, ["rank", "username", "score", "site", "line_no"])
     best = report.sort_values(["score", "rank"], ascending=[False, True]).groupby(["site", "username"]).head(1)
@@ -105,7 +105,7 @@ def test_site_report_and_chart_rows(spark, scale):
 def test_forum_report(spark, scale):
     links = pd.read_parquet(f"{tables_dir(scale)}/link_exports.parquet")
     links = links[links.export_id == 1]
-    c = reference_clean(scale)
+    c = python_clean(scale)
     c = c[(c.export_id == 1) & (c.score > 0.85)].groupby("username").score.max()
     rows = []
     for r in links.itertuples():
@@ -125,9 +125,9 @@ def test_forum_report(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_validation_summary(spark, scale):
-    p = reference_parse(scale)
+    p = python_parse(scale)
     lines = pd.read_parquet(f"{tables_dir(scale)}/score_exports.parquet")
-    clean = reference_clean(scale)
+    clean = python_clean(scale)
     want = []
     for (eid, fname), g in p.groupby(["export_id", "file_name"]):
         text = lines[lines.export_id == eid]
@@ -144,7 +144,7 @@ def test_validation_summary(spark, scale):
 
 def test_histogram_covers_every_bin(spark):
     got = exports.score_histogram(spark, tables_dir("sf0.001")).toPandas()
-    c = reference_clean("sf0.001")
+    c = python_clean("sf0.001")
     c = c[(c.score >= 0) & (c.score <= 1)]
     assert len(got) == 20 * got.export_id.nunique()
     for eid, g in got.groupby("export_id"):
@@ -157,7 +157,7 @@ def test_histogram_covers_every_bin(spark):
 
 def test_quantiles_within_rank_error(spark):
     got = exports.score_quantiles_approx(spark, tables_dir("sf0.001")).toPandas()
-    c = reference_clean("sf0.001")
+    c = python_clean("sf0.001")
     for r in got.itertuples():
         s = sorted(c[c.export_id == r.export_id].score)
         n = len(s)
@@ -168,7 +168,7 @@ def test_quantiles_within_rank_error(spark):
 
 def test_csv_roundtrip_keeps_every_name(spark):
     got = exports.score_csv_roundtrip(spark, tables_dir("odd")).toPandas()
-    p = reference_parse("odd")
+    p = python_parse("odd")
     ok = p[p.status == "ok"].copy()
     ok["score"] = ok.score.astype(float)
     ok = ok[ok.score.map(math.isfinite)]
