@@ -117,3 +117,26 @@ def test_neighbors_do_not_depend_on_block_and_chunk_sizes(spark):
     weights = qa.qa_weights(spark, tables_dir("sf0.001")).weights.where(~F.col("is_target"))
     small = exact_neighbors(weights, k=5, block_size=7, chunk_terms=13)
     assert_same_rows(small, duck("sf0.001"), qa_sql.AUTHOR_NEIGHBORS_SQL)
+
+
+def test_corpus_profile_within_allowed_error(spark):
+    import math
+    con = duck("sf0.001")
+    sql = qa_sql._with(f"""
+        SELECT site, list_filter(regexp_extract_all(lower({qa_sql._clean('text')}), '[A-Za-z0-9_]+'),
+               lambda x: NOT list_contains({qa_sql.stop_words_sql_list()}, x) AND length(x) >= 3
+                         AND NOT regexp_full_match(x, '_+')) AS tokens
+        FROM user_docs""")
+    docs = {}
+    for site, tokens in con.execute(sql).fetchall():
+        docs.setdefault(site, []).append(tokens)
+    for r in qa.qa_corpus_profile_approx(spark, tables_dir("sf0.001")).collect():
+        toks = docs[r.site]
+        assert r.documents == len(toks)
+        exact = len({t for d in toks for t in d})
+        assert abs(r.distinct_terms - exact) <= 0.05 * exact
+        lengths = sorted(len(d) for d in toks)
+        n = len(lengths)
+        for q, value in ((0.5, r.p50_tokens), (0.9, r.p90_tokens)):
+            ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n

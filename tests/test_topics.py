@@ -87,3 +87,10 @@ def test_topic_words_from_hand_written_topic(spark):
     named = terms.join(vocab.select("term_id", F.col("term").alias("word")), "term_id").drop("term_id")
     words = ops.topic_words(named).first()
     assert words.words == ["roast", "oak"]
+
+
+def test_topic_count_sweep_laws(spark):
+    rows = topics.topic_count_sweep(spark, tables_dir(SCALE), ks=(2, 3)).collect()
+    assert [r.k for r in rows] == [2, 3]
+    assert all(math.isfinite(r.log_likelihood) and math.isfinite(r.log_perplexity) for r in rows)
+    assert all(r.log_likelihood <= 0 for r in rows)
