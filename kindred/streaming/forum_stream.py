@@ -71,23 +71,86 @@ def current_from_log(log: DataFrame) -> DataFrame:
     return corpus.current_comments(log.select(*corpus.FORUM_COLUMNS))
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _snapshot_epochs(table_dir: str) -> dict[int, str]:
+    """Complete snapshots of a comment log: last covered epoch -> folder."""
+    import os
+
+    folder = os.path.join(table_dir, SNAPSHOTS)
+    if "://" in table_dir or not os.path.isdir(folder):
+        return {}
+    found = {}
+    for name in os.listdir(folder):
+        if name.startswith("upto=") and os.path.exists(os.path.join(folder, name, "_SUCCESS")):
+            found[int(name[len("upto="):].split("-")[0])] = os.path.join(folder, name)
+    return found
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest complete snapshot of a comment log and the last epoch it covers."""
+    found = _snapshot_epochs(table_dir)
+    if not found:
+        return None, -1
+    upto = max(found)
+    return spark.read.parquet(found[upto]), upto
+
+
+def read_comment_log(spark: SparkSession, table_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+    """The captures needed to know the current comments: the newest snapshot plus the
+    epochs after it (only those before ``before_epoch`` when given)."""
+    log = read_log(spark, table_dir)
+    snapshot, upto = _latest_snapshot(spark, table_dir)
+    if before_epoch is not None and upto >= before_epoch:
+        snapshot, upto = None, -1
+    if log is None:
+        return snapshot
+    recent = log.where(F.col("epoch") > upto)
+    if before_epoch is not None:
+        recent = recent.where(F.col("epoch") < before_epoch)
+    if snapshot is None:
+        return recent
+    return snapshot.select(*recent.columns).unionByName(recent)
+
+
+def compact_comment_log(spark: SparkSession, table_dir: str, upto_epoch: int) -> None:
+    """Write the current comments up to ``upto_epoch`` as a snapshot of the log, so later
+    reads start from it instead of every epoch. Each attempt writes its own folder and only
+    complete ones are read; older files are kept, never deleted."""
+    import uuid
+
+    if upto_epoch in _snapshot_epochs(table_dir):
+        return
+    log = read_comment_log(spark, table_dir)
+    if log is None:
+        return
+    current = (current_from_log(log.where(F.col("epoch") <= upto_epoch))
+               .withColumn("epoch", F.lit(upto_epoch).cast("long")))
+    current.write.mode("errorifexists").parquet(f"{table_dir}/{SNAPSHOTS}/upto={upto_epoch}-{uuid.uuid4().hex}")
+
+
 def read_comment_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted comment table, one row per comment_id."""
-    log = read_log(spark, table_dir)
+    log = read_comment_log(spark, table_dir)
     if log is None:
         return spark.createDataFrame([], FORUM_SCHEMA)
     return current_from_log(log).select(*corpus.FORUM_COLUMNS)
 
 
 def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1) -> StreamingQuery:
+                    max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
     """Stream the dump into a table keyed by comment_id that keeps the latest capture.
 
     Each micro-batch keeps its own newest capture per id and appends it; an older or
-    identical capture arriving later never wins on read. Runs until the folder is consumed.
+    identical capture arriving later never wins on read. Every ``compact_every`` epochs a
+    snapshot of the current table is written, which later reads start from. Runs until the
+    folder is consumed.
     """
     def upsert(batch: DataFrame, epoch: int) -> None:
         _append(corpus.current_comments(batch), table_dir, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_comment_log(spark, table_dir, epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream
          .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
@@ -136,7 +199,8 @@ def read_community_daily(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir: str, docs_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                            checkpoint_dir: str, max_files_per_trigger: int = 1,
+                            compact_every: int = 8) -> StreamingQuery:
     """Keep one document per forum author current while the dump streams in.
 
     Each micro-batch upserts its captures into the comment table, then rebuilds the
@@ -147,7 +211,7 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
     """
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        before = read_log(spark, comments_dir)
+        before = read_comment_log(spark, comments_dir, before_epoch=epoch)
         touched = batch.select("author")
         if before is not None:
             earlier = current_from_log(before).join(batch.select("comment_id").distinct(), "comment_id", "left_semi")
@@ -156,7 +220,7 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
         touched = touched.where(F.col("author") != corpus.DELETED).distinct().persist()
         # A comment whose current author was touched has a capture by that author, so only
         # comments with such a capture are reduced to their current row.
-        log = read_log(spark, comments_dir)
+        log = read_comment_log(spark, comments_dir)
         ids = log.join(touched, "author", "left_semi").select("comment_id").distinct()
         table = current_from_log(log.join(ids, "comment_id", "left_semi"))
         docs = corpus.forum_author_documents(table.join(touched, "author", "left_semi"))
@@ -165,6 +229,8 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
         _append(rebuilt, docs_dir, epoch)
         touched.unpersist()
         batch.unpersist()
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_comment_log(spark, comments_dir, epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -212,7 +278,7 @@ def _one_run_per_epoch(log: DataFrame) -> DataFrame:
 
 def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame, work_dir: str,
                    checkpoint_dir: str, k: int = 15, min_df: int = 5,
-                   max_files_per_trigger: int = 1) -> StreamingQuery:
+                   max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
     """Refresh the term-space ranking over all comments seen so far after each micro-batch.
 
     Only the micro-batch's text is tokenised. A capture that replaces an earlier one
@@ -232,9 +298,9 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
     def refresh(batch: DataFrame, epoch: int) -> None:
         run = uuid.uuid4().hex
         new = corpus.current_comments(batch).select("comment_id", "author", "body", "retrieved_on")
-        before = read_log(spark, comments_dir)
+        before = read_comment_log(spark, comments_dir, before_epoch=epoch)
         if before is not None:
-            earlier = current_from_log(before.where(F.col("epoch") < epoch)).select(
+            earlier = current_from_log(before).select(
                 "comment_id", F.col("author").alias("p_author"), F.col("body").alias("p_body"),
                 F.col("retrieved_on").alias("p_retrieved"))
             paired = new.join(earlier, "comment_id", "left")
@@ -264,6 +330,8 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
                  .agg(F.sum("d_bodies").alias("b"), F.sum("d_nonempty").alias("e")))
         authors = stats.where((F.col("b") >= 2) | (F.col("e") > 0)).select("author")
         _append(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_comment_log(spark, comments_dir, epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(refresh)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
