@@ -276,6 +276,33 @@ def _one_run_per_epoch(log: DataFrame) -> DataFrame:
     return log.join(F.broadcast(first), ["epoch", "run"], "left_semi")
 
 
+def read_summed(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Totals per key of a signed delta log: the newest snapshot plus the deltas after it."""
+    snapshot, upto = _latest_snapshot(spark, table_dir)
+    deltas = _one_run_per_epoch(spark.read.parquet(table_dir).where(F.col("epoch") > upto)).select(*keys, *values)
+    rows = deltas if snapshot is None else snapshot.select(*keys, *values).unionByName(deltas)
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def compact_summed(spark: SparkSession, table_dir: str, keys: list[str], values: list[str], upto_epoch: int) -> None:
+    """Write the totals up to ``upto_epoch`` as a snapshot (keys whose totals are all zero
+    are left out); later reads add only newer deltas. Nothing is deleted."""
+    import uuid
+
+    if upto_epoch in _snapshot_epochs(table_dir):
+        return
+    snapshot, upto = _latest_snapshot(spark, table_dir)
+    deltas = _one_run_per_epoch(spark.read.parquet(table_dir)
+                                .where((F.col("epoch") > upto) & (F.col("epoch") <= upto_epoch)))
+    rows = deltas.select(*keys, *values)
+    if snapshot is not None:
+        rows = snapshot.select(*keys, *values).unionByName(rows)
+    totals = rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    nonzero = F.greatest(*[F.col(v) != 0 for v in values]) if len(values) > 1 else F.col(values[0]) != 0
+    totals.where(nonzero).write.mode("errorifexists").parquet(
+        f"{table_dir}/{SNAPSHOTS}/upto={upto_epoch}-{uuid.uuid4().hex}")
+
+
 def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame, work_dir: str,
                    checkpoint_dir: str, k: int = 15, min_df: int = 5,
                    max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
@@ -324,14 +351,15 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
         _append_run(bodies, authors_dir, epoch, run)
         _append(corpus.current_comments(batch), comments_dir, epoch)
         wins.unpersist()
-        tf = (_one_run_per_epoch(spark.read.parquet(terms_dir)).groupBy("author", "term")
-              .agg(F.sum("dtf").alias("tf")).where(F.col("tf") > 0))
-        stats = (_one_run_per_epoch(spark.read.parquet(authors_dir)).groupBy("author")
-                 .agg(F.sum("d_bodies").alias("b"), F.sum("d_nonempty").alias("e")))
-        authors = stats.where((F.col("b") >= 2) | (F.col("e") > 0)).select("author")
+        tf = (read_summed(spark, terms_dir, ["author", "term"], ["dtf"])
+              .where(F.col("dtf") > 0).withColumnRenamed("dtf", "tf"))
+        stats = read_summed(spark, authors_dir, ["author"], ["d_bodies", "d_nonempty"])
+        authors = stats.where((F.col("d_bodies") >= 2) | (F.col("d_nonempty") > 0)).select("author")
         _append(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_comment_log(spark, comments_dir, epoch)
+            compact_summed(spark, terms_dir, ["author", "term"], ["dtf"], epoch)
+            compact_summed(spark, authors_dir, ["author"], ["d_bodies", "d_nonempty"], epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(refresh)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
