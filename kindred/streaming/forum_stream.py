@@ -163,18 +163,22 @@ def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkp
 # ---------------------------------------------------------------------------------------
 
 def community_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           lateness: str = "30 days", max_files_per_trigger: int = 1) -> StreamingQuery:
+                           lateness: str | None = "30 days", max_files_per_trigger: int = 1) -> StreamingQuery:
     """Stream distinct comment counts per (community, UTC day of writing).
 
     A watermark ``lateness`` behind the latest writing time bounds the state: ids are
     de-duplicated on (comment_id, created_utc) while within it, so a repeat or a later
-    capture never counts twice, and rows up to ``lateness`` late still count. Counts per
-    (community, day) are kept in the aggregation state and each micro-batch appends the
-    groups it changed; readers take the newest count per group.
+    capture never counts twice, and rows up to ``lateness`` late still count; rows later
+    than that are not counted. With ``lateness=None`` there is no watermark: every id ever
+    seen stays in the de-duplication state, and counts are exact for any arrival order.
+    Counts per (community, day) are kept in the aggregation state and each micro-batch
+    appends the groups it changed; readers take the newest count per group.
     """
-    rows = (comment_stream(spark, source_dir, max_files_per_trigger)
-            .withWatermark("created_utc", lateness)
-            .dropDuplicates(["comment_id", "created_utc"]))
+    stream = comment_stream(spark, source_dir, max_files_per_trigger)
+    if lateness is None:
+        rows = stream.dropDuplicates(["comment_id"])
+    else:
+        rows = stream.withWatermark("created_utc", lateness).dropDuplicates(["comment_id", "created_utc"])
     counts = (rows.groupBy("community", utc_date(F.col("created_utc")).alias("day"))
               .agg(F.count("*").alias("comments")))
 
