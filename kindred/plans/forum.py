@@ -229,7 +229,7 @@ def heavy_terms_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
     return top_k(counts, [F.desc("estimate"), F.asc("term")], k).select("term", F.col("estimate").cast("long"))
 
 
-def forum_documents(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def forum_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of every forum document, the target included: (is_target, author)."""
     live = corpus.live_comments(current(spark, tables_dir))
     authors = corpus.forum_document_authors(live).select(F.lit(False).alias("is_target"), "author")

@@ -55,7 +55,7 @@ def _fit_new(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, tar
     if corpus_name == "qa":
         docs = w.tf.select("is_target", name_col).distinct()
     else:
-        docs = forum.forum_documents(spark, tables_dir, path)
+        docs = forum.forum_documents(spark, tables_dir)
     vectors = topics.weight_vectors(w.weights, vocab, docs, ["is_target", name_col], f"{path}/vectors")
     model = topics.fit_topics(vectors, k=k, max_iter=MAX_ITER)
     model.write().save(f"{path}/model")
