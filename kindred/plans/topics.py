@@ -77,7 +77,19 @@ def qa_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, m: TopicModel) -> tuple[float, float]:
-    return float(m.model.logLikelihood(m.vectors)), float(m.model.logPerplexity(m.vectors))
+    """Variational lower bound on the log likelihood of the model's own corpus, and the
+    upper bound on log perplexity. Perplexity is the negated bound over the corpus total
+    of vector entries, summed from the stored vectors, so inference runs only once."""
+
+    def compute() -> tuple[float, float]:
+        from pyspark.ml.functions import vector_to_array
+
+        ll = float(m.model.logLikelihood(m.vectors))
+        total = m.vectors.select(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0),
+                                                   lambda acc, x: acc + x))).first()[0] or 0.0
+        return ll, (-ll / total if total else float("nan"))
+
+    return reuse(spark, ("topic_metrics", m.path), compute)
 
 
 def qa_topic_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
