@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 # CSV options of a ranking file: fields are quoted only when needed, a quote inside a field
 # is doubled, and surrounding spaces are kept. Names are never null, so reading maps no
 # text to null ('null' and an empty name stay text); an empty name is written quoted.
+# Quoted fields may hold line breaks, so files are read in multi-line mode.
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -15,9 +16,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "lineSep": "\n",
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 SCORES_SCHEMA = T.StructType([T.StructField("username", T.StringType()),
                               T.StructField("score", T.DoubleType())])
