@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,10 +61,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     setting is never removed.
     """
     base = shared_dir(spark)
-    path = f"{base}/kindred/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{base}/kindred/{job}/{uuid.uuid4().hex}"
 
 
 _REUSED: dict[tuple, object] = {}

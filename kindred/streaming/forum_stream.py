@@ -78,8 +78,9 @@ def _snapshot_epochs(table_dir: str) -> dict[int, str]:
     """Complete snapshots of a comment log: last covered epoch -> folder."""
     import os
 
-    folder = os.path.join(table_dir, SNAPSHOTS)
-    if "://" in table_dir or not os.path.isdir(folder):
+    local = table_dir[len("file:"):] if table_dir.startswith("file:") else table_dir
+    folder = os.path.join(local, SNAPSHOTS)
+    if ":" in local.split("/")[0] or not os.path.isdir(folder):
         return {}
     found = {}
     for name in os.listdir(folder):
