@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kindred.session import new_output_dir
+from kindred.sources.sinks import store
+
 
 def _sort_key(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -13,17 +16,20 @@ def _sort_key(c: Column | str) -> Column:
 def rank_by(df: DataFrame, order: list[Column | str], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them into one task.
 
-    Rows are range-partitioned on the ordering and sorted within partitions; a row's rank is
-    its position in its partition plus the sizes of all earlier partitions. The size table
-    has one row per partition, so broadcasting it is safe at any data size. ``order`` must
-    be a total order (end it with a unique column) for ranks to be repeatable.
+    Rows are range-partitioned on the ordering, sorted within partitions and written to the
+    shared folder with their partition and their position in it; a row's rank is its position
+    plus the sizes of all earlier partitions. Positions and sizes come from the same written
+    table, so no row is lost or counted twice however Spark plans the rest. The size table has
+    one row per partition, so broadcasting it is safe at any data size. ``order`` must be a
+    total order (end it with a unique column) for ranks to be repeatable.
     """
     keys = [_sort_key(c) for c in order]
-    numbered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_part").cast("long"), 33)))
-    sizes = numbered.groupBy("_part").agg((F.max("_pos") + 1).alias("_size"))
+    positioned = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                  .withColumn("_part", F.spark_partition_id())
+                  .withColumn("_pos", F.monotonically_increasing_id()
+                              - F.shiftleft(F.col("_part").cast("long"), 33)))
+    numbered = store(positioned, new_output_dir(df.sparkSession, "rank_by"))
+    sizes = numbered.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
