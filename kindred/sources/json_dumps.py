@@ -31,7 +31,7 @@ COMMENT_JSON_SCHEMA = T.StructType([
     T.StructField("link_id", T.StringType()),
 ])
 NATIVE_SUFFIXES = (".json", ".jsonl", ".bz2", ".gz")
-NATIVE_GLOB = "*.{json,jsonl,bz2,gz}"
+NATIVE_GLOB = "*.{[jJ][sS][oO][nN],[jJ][sS][oO][nN][lL],[bB][zZ]2,[gG][zZ]}"
 DECODED_SUFFIXES = (".xz", ".zst")
 LINE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("line", T.StringType()),
                             T.StructField("error", T.StringType())])
@@ -56,7 +56,7 @@ def _line_decoder(batch_lines: int):
                 try:
                     fs, inner = pafs.FileSystem.from_uri(path)
                     with fs.open_input_stream(inner, compression=None) as raw:
-                        if path.endswith(".xz"):
+                        if path.lower().endswith(".xz"):
                             stream = lzma.open(raw)
                         else:
                             stream = zstandard.ZstdDecompressor(max_window_size=2 ** 31).stream_reader(raw)
@@ -67,7 +67,9 @@ def _line_decoder(batch_lines: int):
                                 lines = []
                     if lines:
                         yield pandas.DataFrame({"path": path, "line": lines, "error": None})
-                except Exception as err:
+                except Exception as err:  # what was decoded before the damage still counts
+                    if lines:
+                        yield pandas.DataFrame({"path": path, "line": lines, "error": None})
                     yield pandas.DataFrame({"path": [path], "line": [None],
                                             "error": [f"{type(err).__name__}: {err}"]})
 
