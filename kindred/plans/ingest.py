@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.operators import corpus
@@ -62,39 +62,41 @@ def _same(a: str, b: str, cols: list[str]) -> Column:
     return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in cols])
 
 
-def merge_snapshot(old: DataFrame, new: DataFrame, keys: list[str], group: str) -> tuple[DataFrame, DataFrame]:
+def merge_snapshot(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert ``new`` into ``old`` by ``keys``: new keys are inserted, changed rows updated,
     identical rows kept, rows only in ``old`` kept.
 
-    Returns the merged table and per-``group`` counts (inserted, updated, unchanged). The
+    Returns the merged table with each row's ``_status``. Rows that share a key, or have none,
+    are matched in the order of their values, each with one row of the other side at most. The
     full outer join shuffles both sides on the key once.
     """
     cols = [c for c in new.columns if c not in keys]
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*cols))
     in_old = F.col("o._present").isNotNull()
     in_new = F.col("n._present").isNotNull()
     status = (F.when(in_new & ~in_old, F.lit("inserted"))
               .when(in_new & in_old & ~_same("o", "n", cols), F.lit("updated"))
               .when(in_new, F.lit("unchanged")).otherwise(F.lit("kept")))
-    j = (old.withColumn("_present", F.lit(True)).alias("o")
-         .join(new.withColumn("_present", F.lit(True)).alias("n"), keys, "full_outer")
-         .withColumn("_status", status))
-    merged = j.select(*keys, *[F.when(in_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols],
-                      "_status")
-    counts = merged.groupBy(group).agg(
-        F.count_if(F.col("_status") == "inserted").alias("inserted"),
-        F.count_if(F.col("_status") == "updated").alias("updated"),
-        F.count_if(F.col("_status") == "unchanged").alias("unchanged"))
-    return merged.drop("_status"), counts
+    j = (old.withColumns({"_present": F.lit(True), "_nth": nth}).alias("o")
+         .join(new.withColumns({"_present": F.lit(True), "_nth": nth}).alias("n"),
+               _same("o", "n", [*keys, "_nth"]), "full_outer"))
+    return j.select(*[F.when(in_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in new.columns],
+                    status.alias("_status"))
+
+
+def count_changes(merged: DataFrame, group: str) -> DataFrame:
+    """Rows inserted, updated and unchanged per ``group`` of a merged table."""
+    return merged.groupBy(group).agg(*[F.count_if(F.col("_status") == s).alias(s)
+                                       for s in ("inserted", "updated", "unchanged")])
 
 
 def refresh_tables(spark: SparkSession, old_tables: dict[str, DataFrame], new_tables: dict[str, DataFrame],
                    keys: dict[str, list[str]], out_dir: str) -> DataFrame:
     """Merge each newer table into its old load, write the merged tables under ``out_dir``
+    with each row's ``_status``,
     and return per source_file counts of inserted, updated and unchanged rows."""
     counts = []
     for name, new in new_tables.items():
-        merged, c = merge_snapshot(old_tables[name], new, keys[name], "source_file")
-        stored = store(merged.withColumn("_table", F.lit(name)), f"{out_dir}/{name}_merge")
-        stored.drop("_table").drop("_status").write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-        counts.append(c)
+        merged = store(merge_snapshot(old_tables[name], new, keys[name]), f"{out_dir}/{name}")
+        counts.append(count_changes(merged, "source_file"))
     return reduce(DataFrame.unionByName, counts)
