@@ -19,7 +19,7 @@ from kindred.sources.tables import read_table
 # A comma is a field separator when an even number of double quotes follows it.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A score: optional sign, digits, optional fraction and exponent; or exactly NaN.
-SCORE_PATTERN = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN)$"
+SCORE_PATTERN = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN)\z"
 # Names that are never real authors in a ranking: the target row and removed accounts.
 NOT_AUTHORS = ("[deleted]", "PROPOSAL")
 # Per-site cut-offs of the site report.
