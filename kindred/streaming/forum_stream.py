@@ -19,7 +19,7 @@ from kindred.operators import corpus
 from kindred.plans.forum import author_term_counts, best_authors
 from kindred.functions.text import FORUM_RULES, utc_date
 from kindred.operators.similarity import score_against_target
-from kindred.operators.weighting import count_terms, document_count, kept_terms, tfidf, with_target
+from kindred.operators.weighting import count_terms, document_count, tfidf, vocabulary, with_target
 
 FORUM_SCHEMA = T.StructType([
     T.StructField("comment_id", T.StringType()),
@@ -164,14 +164,13 @@ def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkp
 # ---------------------------------------------------------------------------------------
 
 def community_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           lateness: str | None = "30 days", max_files_per_trigger: int = 1) -> StreamingQuery:
+                           lateness: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Stream distinct comment counts per (community, UTC day of writing).
 
-    A watermark ``lateness`` behind the latest writing time bounds the state: ids are
-    de-duplicated on (comment_id, created_utc) while within it, so a repeat or a later
-    capture never counts twice, and rows up to ``lateness`` late still count; rows later
-    than that are not counted. With ``lateness=None`` there is no watermark: every id ever
-    seen stays in the de-duplication state, and counts are exact for any arrival order.
+    Counts are exact for any arrival order: every id ever seen stays in the de-duplication
+    state, so a repeat or a later capture never counts twice. ``lateness`` trades that for a
+    bounded state: with a watermark that far behind the latest writing time, ids are
+    de-duplicated on (comment_id, created_utc) while within it, and later rows don't count.
     Counts per (community, day) are kept in the aggregation state and each micro-batch
     appends the groups it changed; readers take the newest count per group.
     """
@@ -265,7 +264,7 @@ def _rank(author_tf: DataFrame, authors: DataFrame, target_text: DataFrame, k: i
     target_tf = count_terms(target_text, "text", FORUM_RULES, [])
     tf = with_target(author_tf, target_tf, "author")
     n_docs = document_count(authors) + 1
-    weights = tfidf(tf, kept_terms(tf, min_df=min_df), n_docs, "author")
+    weights = tfidf(tf, vocabulary(tf, min_df), n_docs, "author")
     return best_authors(score_against_target(weights, "author"), k).select("author", "score", "rank")
 
 
