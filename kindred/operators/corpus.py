@@ -25,10 +25,11 @@ def ordered_concat(order: list[str], text: str, sep: str, keep: Column | None =
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan has fewer partitions than cores.
+    """Round-robin a plain scan over all cores when it has fewer partitions than cores.
 
     Large inputs already arrive in many splits and are left alone; a few big unsplittable
-    files (one row group each) would otherwise leave most cores idle during tokenising.
+    files (one row group each) would otherwise leave most cores idle during tokenising. Only
+    for scans: asking a plan with a shuffle for its partitions would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

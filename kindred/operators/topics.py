@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 
 SEED = 42
+DOCS_PER_PARTITION = 20_000
 
 
 def weight_vectors(weights: DataFrame, vocab: DataFrame, docs: DataFrame, keys: list[str],
@@ -20,7 +21,8 @@ def weight_vectors(weights: DataFrame, vocab: DataFrame, docs: DataFrame, keys:
     ``docs`` lists every document, so documents without vocabulary terms get an empty
     vector. Entries are gathered per document (at most one per vocabulary term) as the
     vector's struct form, written under ``path`` hash-partitioned by document and sorted
-    within partitions, and read back typed as vectors. The fixed layout makes fits
+    within partitions, and read back typed as vectors. The layout depends on the documents
+    alone, not on the machines, which makes fits
     repeatable, and the written table is the model input read on every iteration.
     """
     size = vocab.select(F.count("*")).scalar().cast("int")
@@ -31,7 +33,7 @@ def weight_vectors(weights: DataFrame, vocab: DataFrame, docs: DataFrame, keys:
     vec = docs.select(*keys).distinct().join(entries, keys, "left").select(
         *keys, F.struct(F.lit(0).cast("tinyint").alias("type"), size.alias("size"),
                         indices.alias("indices"), values.alias("values")).alias("features"))
-    n = partitions or vec.sparkSession.sparkContext.defaultParallelism
+    n = partitions or 8 + docs.count() // DOCS_PER_PARTITION
     vec.repartition(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     key_fields = [f for f in vec.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("features", VectorUDT())])
@@ -39,8 +41,11 @@ def weight_vectors(weights: DataFrame, vocab: DataFrame, docs: DataFrame, keys:
 
 
 def fit_topics(vectors: DataFrame, k: int, max_iter: int = 10, seed: int = SEED,
-               subsampling_rate: float = 0.05) -> LDAModel:
-    """Latent Dirichlet allocation with the online optimizer (Hoffman, Blei and Bach, 2010)."""
+               subsampling_rate: float = 1.0) -> LDAModel:
+    """Latent Dirichlet allocation with the online optimizer (Hoffman, Blei and Bach, 2010).
+
+    Every iteration reads all documents unless a lower ``subsampling_rate`` is given.
+    """
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features", optimizer="online",
               subsamplingRate=subsampling_rate)
     return lda.fit(vectors)

@@ -31,7 +31,7 @@ def explode_terms(df: DataFrame, text_col: str, rules: TokenRules, keys: list[st
 
 def count_terms(df: DataFrame, text_col: str, rules: TokenRules, keys: list[str]) -> DataFrame:
     """Term counts per document: (*keys, term, tf)."""
-    return (explode_terms(corpus.spread(df), text_col, rules, keys)
+    return (explode_terms(df, text_col, rules, keys)
             .groupBy(*keys, "term").agg(F.count("*").alias("tf")))
 
 
@@ -128,21 +128,6 @@ def vocabulary(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS) -> Da
             .select((F.col("_rank") - 1).cast("int").alias("term_id"), "term", "term_count", "doc_freq"))
 
 
-def kept_terms(tf: DataFrame, min_df: int = 1, max_terms: int = MAX_TERMS, path: str | None = None) -> DataFrame:
-    """The vocabulary's terms with their statistics, without term ids: (term, term_count, doc_freq).
-
-    When no more than ``max_terms`` terms qualify all are kept and no numbering is needed;
-    otherwise the first ``max_terms`` of :func:`vocabulary` are. With ``path`` the
-    statistics are written there first, so counting them reads file metadata only.
-    """
-    stats = term_statistics(tf, min_df)
-    if path:
-        stats = store(stats, path)
-    if stats.count() <= max_terms:
-        return stats
-    return vocabulary(tf, min_df, max_terms).drop("term_id")
-
-
 def idf_column(n_docs: Column, doc_freq: Column) -> Column:
     """ln((N + 1) / (df + 1)), Spark ML's smoothed inverse document frequency."""
     return F.log((n_docs + F.lit(1.0)) / (doc_freq + F.lit(1.0)))
@@ -153,13 +138,12 @@ def inverse_document_frequency(vocab: DataFrame, n_docs: Column) -> DataFrame:
     return vocab.select("term", "doc_freq", idf_column(n_docs, F.col("doc_freq")).alias("idf"))
 
 
-def tfidf(tf: DataFrame, vocab: DataFrame, n_docs: Column, name_col: str) -> DataFrame:
-    """Weights of every (document, vocabulary term): (is_target, <name_col>, term, tf, weight).
-
-    The vocabulary holds at most ``MAX_TERMS`` rows, so it is broadcast to the count rows.
+def tfidf(tf: DataFrame, terms: DataFrame, n_docs: Column, name_col: str) -> DataFrame:
+    """Weights of every (document, term) for ``terms`` (term, doc_freq): (is_target, <name_col>,
+    term, tf, weight). The number of terms grows with the corpus, so Spark picks the join by size.
     """
-    idf = inverse_document_frequency(vocab, n_docs).select("term", "idf")
-    return (tf.join(F.broadcast(idf), "term")
+    idf = inverse_document_frequency(terms, n_docs).select("term", "idf")
+    return (tf.join(idf, "term")
             .select("is_target", name_col, "term", F.col("tf").cast("long").alias("tf"),
                     (F.col("tf") * F.col("idf")).alias("weight")))
 

@@ -16,17 +16,20 @@ from kindred.operators import corpus
 from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
-                                         kept_terms, tfidf, vocabulary, with_target)
-from kindred.session import new_output_dir, reuse
+                                         tfidf, vocabulary, with_target)
+from kindred.session import new_output_dir
 from kindred.sources.sinks import store
 from kindred.sources.tables import read_table
 
 FORUM_MIN_DF = 5
 
 
-def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current comments of the forum dump (lazy)."""
-    return corpus.current_comments(read_table(spark, tables_dir, "forum_comments"))
+def current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Current comments of the forum dump (lazy), with only ``columns`` moved if any are named."""
+    comments = read_table(spark, tables_dir, "forum_comments")
+    if columns:
+        comments = comments.select(*dict.fromkeys(["comment_id", "retrieved_on", *columns]))
+    return corpus.current_comments(comments)
 
 
 def forum_comment_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,21 +78,17 @@ def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_
                   max_terms: int = MAX_TERMS, work_dir: str | None = None) -> ForumWeights:
     """TF-IDF of forum author documents plus the target. N counts every author document
     (those without tokens too) and the target. The tables are written under ``work_dir``
-    and reused by later jobs of the same application."""
-    def build() -> ForumWeights:
-        folder = work_dir or new_output_dir(spark, "forum_weights")
-        cur = store(current(spark, tables_dir).select("comment_id", "author", "body", "community", "created_utc"),
-                    f"{folder}/current")
-        live = corpus.live_comments(cur)
-        target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
-        target_tf = count_terms(target, "text", FORUM_RULES, [])
-        tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{folder}/term_counts")
-        n_docs = document_count(corpus.forum_document_authors(live)) + 1
-        kept = kept_terms(tf, min_df=min_df, max_terms=max_terms, path=f"{folder}/term_statistics")
-        weights = store(tfidf(tf, kept, n_docs, "author"), f"{folder}/weights")
-        return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
-
-    return reuse(spark, ("forum_weights", tables_dir, target_id, min_df, max_terms), build)
+    because several steps read them."""
+    folder = work_dir or new_output_dir(spark, "forum_weights")
+    cur = store(current(spark, tables_dir, "author", "body"), f"{folder}/current")
+    live = corpus.live_comments(cur)
+    target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
+    target_tf = count_terms(target, "text", FORUM_RULES, [])
+    tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{folder}/term_counts")
+    n_docs = document_count(corpus.forum_document_authors(live)) + 1
+    kept = vocabulary(tf, min_df, max_terms)
+    weights = store(tfidf(tf, kept, n_docs, "author"), f"{folder}/weights")
+    return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
 
 
 def forum_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = FORUM_MIN_DF) -> DataFrame:
@@ -147,7 +146,7 @@ def author_activity(live: DataFrame) -> DataFrame:
 
 def forum_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity of every live forum author over current comments."""
-    act = author_activity(corpus.live_comments(current(spark, tables_dir)))
+    act = author_activity(corpus.live_comments(current(spark, tables_dir, "author", "community", "created_utc")))
     return act.select("author", F.col("comments").cast("long"), F.col("communities").cast("long"),
                       "first_created", "last_created", "top_community", "top_share")
 
@@ -166,7 +165,7 @@ def community_match(spark: SparkSession, tables_dir: str, target_id: int = 1) ->
 
     Each community is one document (every term counts, N = communities + 1).
     """
-    live = corpus.live_comments(current(spark, tables_dir))
+    live = corpus.live_comments(current(spark, tables_dir, "author", "body", "community"))
     tf_c = count_terms(live.where(F.col("body").isNotNull()), "body", FORUM_RULES, ["community"])
     target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
     tf = with_target(tf_c.withColumnRenamed("community", "name"),
@@ -180,18 +179,21 @@ def community_match(spark: SparkSession, tables_dir: str, target_id: int = 1) ->
     return ranked.select("community", "score", "rank")
 
 
+RUN_ROWS = 100_000
+
+
 def forum_late_arrivals(spark: SparkSession, tables_dir: str, lateness: str = "1 day") -> DataFrame:
     """Rows written more than ``lateness`` before the latest writing time of all earlier
     rows in table order, as a streaming watermark would flag them.
 
-    Table order is the scan order. The running maximum is computed per input split and the
-    splits' maxima are carried forward through a table with one row per split, so no task
-    sees more than its own split.
+    Table order is that of the files by name and of the rows in each. The running maximum is
+    computed per run of ``RUN_ROWS`` rows, and the runs' maxima are carried forward through a
+    table with one row per run, so no task sees more than its own runs.
     """
     rows = (read_table(spark, tables_dir, "forum_comments")
-            .select("comment_id", "created_utc", "retrieved_on")
-            .withColumn("_part", F.spark_partition_id())
-            .withColumn("_idx", F.monotonically_increasing_id()))
+            .select("comment_id", "created_utc", "retrieved_on", F.col("_metadata.row_index").alias("_idx"),
+                    F.struct(F.col("_metadata.file_path").alias("file"),
+                             F.floor(F.col("_metadata.row_index") / RUN_ROWS).alias("run")).alias("_part")))
     within = Window.partitionBy("_part").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_seen", F.max("created_utc").over(within))
     part_max = rows.groupBy("_part").agg(F.max("created_utc").alias("_pmax"))
@@ -212,7 +214,7 @@ def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     combine map-side and never hold a group's author set in one place; the counts are
     exact, well within the allowed estimation error.
     """
-    live = corpus.live_comments(current(spark, tables_dir))
+    live = corpus.live_comments(current(spark, tables_dir, "author", "community", "created_utc"))
     month = F.trunc(utc_date(F.col("created_utc")), "month")
     triples = live.select("community", month.alias("month"), "author").distinct()
     return triples.groupBy("community", "month").agg(F.count("*").alias("authors"))
@@ -224,14 +226,14 @@ def heavy_terms_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
     Counts are summed map-side per term and the top k taken per partition before one small
     merge; the result is exact.
     """
-    live = corpus.live_comments(current(spark, tables_dir))
-    counts = author_term_counts(live).groupBy("term").agg(F.sum("tf").alias("estimate"))
+    live = corpus.live_comments(current(spark, tables_dir, "author", "body"))
+    counts = count_terms(live.where(F.col("body").isNotNull()), "body", FORUM_RULES, []).withColumnRenamed("tf", "estimate")
     return top_k(counts, [F.desc("estimate"), F.asc("term")], k).select("term", F.col("estimate").cast("long"))
 
 
 def forum_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of every forum document, the target included: (is_target, author)."""
-    live = corpus.live_comments(current(spark, tables_dir))
+    live = corpus.live_comments(current(spark, tables_dir, "author", "body"))
     authors = corpus.forum_document_authors(live).select(F.lit(False).alias("is_target"), "author")
     target = spark.range(1).select(F.lit(True).alias("is_target"), F.lit("").alias("author"))
     return authors.unionByName(target)
@@ -241,7 +243,7 @@ def forum_community_shortlist(spark: SparkSession, tables_dir: str, k: int = 5,
     """Per forum community, the k authors closest to the target in term space among those
     whose top community it is: (community, rank, author, score)."""
     scores = score_against_target(forum_weights(spark, tables_dir, target_id=target_id).weights, "author")
-    home = author_activity(corpus.live_comments(current(spark, tables_dir))).select(
+    home = author_activity(corpus.live_comments(current(spark, tables_dir, "author", "community", "created_utc"))).select(
         "author", F.col("top_community").alias("community"))
     ranked = top_k_per_group(scores.where(F.col("score").isNotNull()).join(home, "author"), ["community"],
                              [F.desc("score"), F.asc("author")], k)

@@ -19,9 +19,9 @@ from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similarity import score_against_target, term_contributions
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
                                          inverse_document_frequency, qa_author_term_counts,
-                                         kept_terms, qa_user_term_counts, tfidf, vocabulary,
+                                         qa_user_term_counts, term_statistics, tfidf, vocabulary,
                                          with_target)
-from kindred.session import new_output_dir, reuse
+from kindred.session import new_output_dir
 from kindred.sources.sinks import store, write_single_csv
 from kindred.sources.tables import read_qa, read_table
 
@@ -170,7 +170,7 @@ class QaWeights:
 
     tf: DataFrame          # (is_target, username, term, tf), all kept tokens
     n_docs: Column         # scalar: documents with at least one token, target included
-    weights: DataFrame     # (is_target, username, term, tf, weight), vocabulary terms only
+    weights: DataFrame     # (is_target, username, term, tf, weight), every term in min_df documents
     min_df: int
     max_terms: int
 
@@ -184,23 +184,25 @@ def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df:
                max_terms: int = MAX_TERMS, work_dir: str | None = None) -> QaWeights:
     """Build the Q&A TF-IDF tables for one target.
 
-    Term counts, the kept terms and the weights are written under ``work_dir`` (a fresh
-    folder of the shared folder by default) because several steps read each of them; jobs
-    of the same application asking for the same tables reuse them.
+    Term counts and weights are written under ``work_dir`` (a fresh folder of the shared
+    folder by default) because several steps read each of them. Every term is weighted;
+    ``max_terms`` bounds the numbered vocabulary only.
     """
-    def build() -> QaWeights:
-        directory, fragments = _inputs(spark, tables_dir)
-        folder = work_dir or new_output_dir(spark, "qa_weights")
-        author_tf = qa_author_term_counts(fragments, directory, QA_RULES, folder)
-        target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
-        target_tf = count_terms(target, "text", QA_RULES, [])
-        tf = store(with_target(author_tf, target_tf, "username"), f"{folder}/term_counts")
-        n_docs = document_count(tf.select("is_target", "username").distinct())
-        kept = kept_terms(tf, min_df=min_df, max_terms=max_terms, path=f"{folder}/term_statistics")
-        weights = store(tfidf(tf, kept, n_docs, "username"), f"{folder}/weights")
-        return QaWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
+    directory, fragments = _inputs(spark, tables_dir)
+    target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
+    return weigh_authors(fragments, directory, target, min_df, max_terms, work_dir)
+
 
-    return reuse(spark, ("qa_weights", tables_dir, target_id, min_df, max_terms), build)
+def weigh_authors(fragments: DataFrame, directory: DataFrame, target: DataFrame, min_df: int = 1,
+                  max_terms: int = MAX_TERMS, work_dir: str | None = None) -> QaWeights:
+    """TF-IDF tables of the authors in ``directory`` and one ``target`` document (column text)."""
+    folder = work_dir or new_output_dir(fragments.sparkSession, "qa_weights")
+    author_tf = qa_author_term_counts(fragments, directory, QA_RULES, folder)
+    target_tf = count_terms(target, "text", QA_RULES, [])
+    tf = store(with_target(author_tf, target_tf, "username"), f"{folder}/term_counts")
+    n_docs = document_count(tf.select("is_target", "username").distinct())
+    weights = store(tfidf(tf, term_statistics(tf, min_df), n_docs, "username"), f"{folder}/weights")
+    return QaWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
 
 
 def qa_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 1) -> DataFrame:
@@ -211,21 +213,21 @@ def qa_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 1) -> Data
 def qa_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw count of each vocabulary term in each Q&A document, the target included."""
     w = qa_weights(spark, tables_dir)
-    return w.tf.join(F.broadcast(kept_terms(w.tf, w.min_df, w.max_terms).select("term")), "term", "left_semi") \
-        .select("is_target", "username", "term", F.col("tf").cast("long").alias("tf"))
+    return w.tf.join(w.vocab.select("term"), "term", "left_semi").select("is_target", "username", "term", F.col("tf").cast("long").alias("tf"))
 
 
 def qa_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequency of every Q&A vocabulary term: (term, doc_freq, idf)."""
     w = qa_weights(spark, tables_dir)
-    return inverse_document_frequency(kept_terms(w.tf, w.min_df, w.max_terms), w.n_docs)
+    return inverse_document_frequency(w.vocab, w.n_docs)
 
 
 def qa_tfidf(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """TF-IDF weights of every Q&A document as a long table, written as Parquet."""
     out_dir = out_dir or new_output_dir(spark, "qa_tfidf")
     w = qa_weights(spark, tables_dir)
-    return store(w.weights, f"{out_dir}/weights").select("is_target", "username", "term", "weight")
+    weights = w.weights.join(w.vocab.select("term"), "term", "left_semi")
+    return store(weights, f"{out_dir}/weights").select("is_target", "username", "term", "weight")
 
 
 def qa_target_scores(spark: SparkSession, tables_dir: str, target_id: int = 1) -> DataFrame:
@@ -392,7 +394,7 @@ def qa_site_scores_export(spark: SparkSession, tables_dir: str, target_id: int =
     return with_sites
 
 
-def qa_corpus_profile_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02,
+def qa_corpus_profile_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
                              accuracy: int = 10000) -> DataFrame:
     """Per site: documents, estimated distinct terms and approximate median and 90th
     percentile of tokens per user document, for sizing the weighting jobs.
@@ -403,7 +405,9 @@ def qa_corpus_profile_approx(spark: SparkSession, tables_dir: str, rsd: float =
     directory, fragments = _inputs(spark, tables_dir)
     user_tf = qa_user_term_counts(fragments, directory, QA_RULES)
     per_doc = user_tf.groupBy("site", "user_id").agg(F.sum("tf").alias("n"))
-    docs = corpus.user_documents(fragments, directory).select("site", "user_id")
+    with_text = (fragments.where(F.col("user_id").isNotNull() & (F.col("text") != ""))
+                 .select("site", "user_id").distinct())
+    docs = directory.join(with_text, ["site", "user_id"], "left_semi").select("site", "user_id")
     sizes = docs.join(per_doc, ["site", "user_id"], "left").fillna(0, ["n"])
     lengths = sizes.groupBy("site").agg(
         F.count("*").alias("documents"),

@@ -1,8 +1,7 @@
 """Topic-model jobs over the Q&A and forum corpora.
 
 Models are fitted with Spark ML's LDA on the TF-IDF weight vectors (one per document, the
-target included) with a fixed seed, saved with their vocabulary under the shared folder,
-and reused by the jobs of the same session that ask for the same model.
+target included) with a fixed seed and saved with their vocabulary under the shared folder.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from kindred.operators import topics
 from kindred.operators.corpus import DELETED
 from kindred.operators.ranking import rank_by, top_k
 from kindred.plans import forum, qa
-from kindred.session import new_output_dir, reuse
+from kindred.session import new_output_dir
 from kindred.sources.sinks import store, write_lines, write_single_csv
 
 QA_TOPICS = 5
@@ -38,13 +38,18 @@ class TopicModel:
     k: int
 
 
-def _fit(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, target_id: int = 1) -> TopicModel:
-    return reuse(spark, ("topics", corpus_name, tables_dir, k, target_id),
-                 lambda: _fit_new(spark, corpus_name, tables_dir, k, target_id))
+@dataclass
+class TopicInputs:
+    """What models of one corpus are fitted on."""
+
+    vocab: DataFrame
+    vectors: DataFrame
+    name_col: str
+    path: str
 
 
-def _fit_new(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, target_id: int) -> TopicModel:
-    path = new_output_dir(spark, f"{corpus_name}_topics_k{k}")
+def _inputs(spark: SparkSession, corpus_name: str, tables_dir: str, target_id: int = 1) -> TopicInputs:
+    path = new_output_dir(spark, f"{corpus_name}_topics")
     if corpus_name == "qa":
         w = qa.qa_weights(spark, tables_dir, target_id=target_id, work_dir=path)
         name_col = "username"
@@ -57,9 +62,15 @@ def _fit_new(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, tar
     else:
         docs = forum.forum_documents(spark, tables_dir)
     vectors = topics.weight_vectors(w.weights, vocab, docs, ["is_target", name_col], f"{path}/vectors")
-    model = topics.fit_topics(vectors, k=k, max_iter=MAX_ITER)
+    return TopicInputs(vocab=vocab, vectors=vectors, name_col=name_col, path=path)
+
+
+def _fit(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, inputs: TopicInputs | None = None) -> TopicModel:
+    given = inputs or _inputs(spark, corpus_name, tables_dir)
+    path = f"{given.path}/k{k}"
+    model = topics.fit_topics(given.vectors, k=k, max_iter=MAX_ITER)
     model.write().save(f"{path}/model")
-    return TopicModel(model=model, vocab=vocab, vectors=vectors, name_col=name_col, path=path, k=k)
+    return TopicModel(model=model, vocab=given.vocab, vectors=given.vectors, name_col=given.name_col, path=path, k=k)
 
 
 # ---------------------------------------------------------------------------------------
@@ -76,25 +87,20 @@ def qa_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.lit(topics.SEED).cast("long").alias("seed")))
 
 
-def _metrics(spark: SparkSession, m: TopicModel) -> tuple[float, float]:
+def _metrics(m: TopicModel) -> tuple[float, float]:
     """Variational lower bound on the log likelihood of the model's own corpus, and the
     upper bound on log perplexity. Perplexity is the negated bound over the corpus total
     of vector entries, summed from the stored vectors, so inference runs only once."""
 
-    def compute() -> tuple[float, float]:
-        from pyspark.ml.functions import vector_to_array
-
-        ll = float(m.model.logLikelihood(m.vectors))
-        total = m.vectors.select(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0),
-                                                   lambda acc, x: acc + x))).first()[0] or 0.0
-        return ll, (-ll / total if total else float("nan"))
-
-    return reuse(spark, ("topic_metrics", m.path), compute)
+    ll = float(m.model.logLikelihood(m.vectors))
+    total = m.vectors.select(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0),
+                                               lambda acc, x: acc + x))).first()[0] or 0.0
+    return ll, (-ll / total if total else float("nan"))
 
 
 def qa_topic_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower bound on log likelihood and upper bound on log perplexity of the Q&A model."""
-    ll, lp = _metrics(spark, _fit(spark, "qa", tables_dir, QA_TOPICS))
+    ll, lp = _metrics(_fit(spark, "qa", tables_dir, QA_TOPICS))
     return spark.createDataFrame([(ll, lp)], "log_likelihood double, log_perplexity double")
 
 
@@ -104,7 +110,7 @@ def qa_topic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fitted model and vocabulary are saved; the fit's bounds are written beside them.
     """
     m = _fit(spark, "qa", tables_dir, QA_TOPICS)
-    ll, lp = _metrics(spark, m)
+    ll, lp = _metrics(m)
     spark.createDataFrame([(ll, lp)], "log_likelihood double, log_perplexity double") \
         .write.mode("errorifexists").parquet(f"{m.path}/fit_metrics")
     return store(topics.topic_terms(m.model, m.vocab, 10), f"{m.path}/topic_terms_summary")
@@ -140,7 +146,10 @@ def qa_topic_author_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forum_topic_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each forum author's and the target's distribution over the 160 topics."""
-    m = _fit(spark, "forum", tables_dir, FORUM_TOPICS)
+    return _author_mixtures(_fit(spark, "forum", tables_dir, FORUM_TOPICS))
+
+
+def _author_mixtures(m: TopicModel) -> DataFrame:
     return topics.topic_mixtures(m.model, m.vectors, ["is_target", "author"])
 
 
@@ -150,10 +159,9 @@ def forum_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(topics.topic_terms(m.model, m.vocab, 10), new_output_dir(spark, "forum_topic_terms"))
 
 
-def forum_topic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forum_topic_scores(m: TopicModel) -> DataFrame:
     """Every forum author with a non-zero mixture, scored against the target's mixture."""
-    mixtures = forum_topic_mixtures(spark, tables_dir)
-    return topics.score_mixtures(mixtures, "author").where(F.col("score").isNotNull())
+    return topics.score_mixtures(_author_mixtures(m), "author").where(F.col("score").isNotNull())
 
 
 def forum_author_match(spark: SparkSession, tables_dir: str, k: int = 15, out_dir: str | None = None) -> DataFrame:
@@ -165,7 +173,7 @@ def forum_author_match(spark: SparkSession, tables_dir: str, k: int = 15, out_di
     out_dir = out_dir or new_output_dir(spark, "forum_author_match")
     m = _fit(spark, "forum", tables_dir, FORUM_TOPICS)
     topics.topic_terms(m.model, m.vocab, 10).write.mode("errorifexists").parquet(f"{out_dir}/topic_terms")
-    scores = store(forum_topic_scores(spark, tables_dir), f"{out_dir}/scores")
+    scores = store(forum_topic_scores(m), f"{out_dir}/scores")
     write_single_csv(scores, f"{out_dir}/scores_csv", [F.desc("score"), F.asc("author")])
     return top_k(scores, [F.desc("score"), F.asc("author")], k).select("author", "score", "rank")
 
@@ -175,7 +183,7 @@ def forum_outreach_export(spark: SparkSession, tables_dir: str, threshold: float
     """Forum authors of the topic ranking scoring above ``threshold``, with profile and
     message links, also written as two one-URL-per-line text folders."""
     out_dir = out_dir or new_output_dir(spark, "forum_outreach_export")
-    scores = forum_topic_scores(spark, tables_dir)
+    scores = forum_topic_scores(_fit(spark, "forum", tables_dir, FORUM_TOPICS))
     kept = store(scores.where((F.col("score") > threshold) & (F.col("author") != DELETED))
                  .select("author", "score", profile_url(F.col("author")).alias("profile_url"),
                          message_url(F.col("author")).alias("message_url")), f"{out_dir}/shortlist")
@@ -188,7 +196,7 @@ def forum_outreach_export(spark: SparkSession, tables_dir: str, threshold: float
 def target_topic_profile(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The target's n heaviest forum topics with their shares and words."""
     m = _fit(spark, "forum", tables_dir, FORUM_TOPICS)
-    target = forum_topic_mixtures(spark, tables_dir).where(F.col("is_target"))
+    target = _author_mixtures(m).where(F.col("is_target"))
     heavy = topics.heaviest_topics(target, n)
     words = topics.topic_words(topics.topic_terms(m.model, m.vocab, 10))
     return heavy.join(words, "topic").select("rank", "topic", "share", "words")
@@ -196,9 +204,9 @@ def target_topic_profile(spark: SparkSession, tables_dir: str, n: int = 3) -> Da
 
 def topic_count_sweep(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (5, 10, 20, 40, 80, 160)) -> DataFrame:
     """Fit the forum model for several topic counts and report the fit bounds of each."""
-    rows = []
+    rows, inputs = [], _inputs(spark, "forum", tables_dir)
     for k in ks:
-        m = _fit(spark, "forum", tables_dir, k)
-        ll, lp = _metrics(spark, m)
+        m = _fit(spark, "forum", tables_dir, k, inputs)
+        ll, lp = _metrics(m)
         rows.append((k, ll, lp))
     return spark.createDataFrame(rows, "k int, log_likelihood double, log_perplexity double")

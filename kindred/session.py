@@ -62,24 +62,3 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """
     base = shared_dir(spark)
     return f"{base}/kindred/{job}/{uuid.uuid4().hex}"
-
-
-_REUSED: dict[tuple, object] = {}
-
-
-def reuse(spark: SparkSession, key: tuple, build):
-    """Return what ``build()`` made for ``key`` earlier in this application, or build it.
-
-    Jobs share stored intermediate tables this way (term counts, weights, fitted models):
-    the archives are dumps that do not change while an application runs, and the tables
-    are read back from files, so reusing them is reading files again.
-    """
-    full = (spark.sparkContext.applicationId,) + key
-    if full not in _REUSED:
-        _REUSED[full] = build()
-    return _REUSED[full]
-
-
-def forget_reused() -> None:
-    """Drop every reused table and model, so the next jobs recompute them."""
-    _REUSED.clear()
