@@ -47,10 +47,10 @@ def source_targets(totals: DataFrame, schedules: tuple = SCHEDULES, share: float
     by_ratio = Window.orderBy("_ratio", F.col("source").asc_nulls_last())
     before, rest = by_ratio.rowsBetween(Window.unboundedPreceding, -1), by_ratio.rowsBetween(0, Window.unboundedFollowing)
     whole = Window.partitionBy()
-    levels = (weighted
+    levels = (weighted.withColumn("_nth", F.row_number().over(by_ratio))
               .withColumn("_level", (F.sum("source_size").over(whole) * F.lit(share)
                                      - F.coalesce(F.sum("_limit").over(before), F.lit(0.0))) / F.sum("_w").over(rest))
-              .withColumn("_level", F.min(F.when(F.col("_level") <= F.col("_ratio"), F.struct("_ratio", "_level")))
+              .withColumn("_level", F.min(F.when(F.col("_level") <= F.col("_ratio"), F.struct("_nth", "_level")))
                           .over(whole)["_level"]))
     return levels.select("source", "source_size",
                          F.least("_limit", F.coalesce(F.col("_level") * F.col("_w"), F.col("_limit"))).alias("target"),
@@ -64,11 +64,11 @@ def demand_time(fraction: Column, start: Column, end: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, schedules: tuple = SCHEDULES, share: float = 1.5,
-                max_repeats: int = 2) -> DataFrame:
+                max_repeats: int = 2, keep: list[str] | None = None) -> DataFrame:
     """Decide how often, and when in training, each document is used.
 
-    Returns one row per input row: ``row`` (a struct of all its columns, so that no name can
-    clash), ``size`` in words, ``source_size``, the source's ``target`` in words, ``positions``
+    Returns one row per input row: ``row`` (a struct of its columns, or of doc_id and those in
+    ``keep``, so that no name can clash and no text moves that isn't wanted), ``size`` in words, ``source_size``, the source's ``target`` in words, ``positions``
     (one training time in 0..1 per use, ascending; empty when the document is left out) and
     ``taken`` = size times uses. A source's documents lie in hash order of ``doc_id`` and are
     repeated as a whole; a use counts if its middle lies before the target, so the source's
@@ -82,9 +82,10 @@ def mix_sources(docs: DataFrame, schedules: tuple = SCHEDULES, share: float = 1.
     the square root of the row count, so neither ranges nor their number grow large.
     """
     spark = docs.sparkSession
+    kept = docs.columns if keep is None else list(dict.fromkeys(["doc_id", *keep]))
     bits = max(1, math.ceil(math.log2(docs.count() + 1) / 2))
     key = F.xxhash64("doc_id")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("_source"),
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("source").alias("_source"),
                        word_count(F.col("text")).alias("size"), key.alias("_key"),
                        F.shiftright(key, 64 - bits).alias("_range"))
     ranges = store(rows.groupBy("_source", "_range").agg(F.sum("size").alias("_words")),
@@ -118,7 +119,7 @@ def training_order(mixed: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, sorted by when it first comes up."""
-    mixed = mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), keep=[])
     return (mixed.select("row.doc_id", "size", "source_size", "target", "taken",
                          F.get("positions", F.lit(0)).alias("first_position"))
             .orderBy(F.col("first_position").asc_nulls_last(), "doc_id"))
