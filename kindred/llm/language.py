@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 LETTERS = 60  # symbols of the models' alphabet beside the gap between words and 'other letter'
 SAMPLE_DOCS, SAMPLE_CHARS = 60, 30_000  # per language: bounds of the labelled sample
 WINDOW = 512  # symbols parsed from a fresh phrase; windows of many texts are parsed side by side
+CHUNK = 1_000_000  # characters encoded at once, which bounds the memory of a task
 GAP, OTHER = 0, 1
 
 
@@ -176,7 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             for i, text in enumerate(texts):
                 part.append(text)
                 chars += len(text)
-                if chars > 4_000_000 or i == len(texts) - 1:
+                if chars > CHUNK or i == len(texts) - 1:
                     found = identify_texts(part, known, symbols)
                     langs += found[0]
                     scores += found[1].tolist()
