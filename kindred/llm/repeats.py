@@ -21,6 +21,7 @@ from kindred.sources.sinks import store
 from kindred.sources.tables import read_table
 
 WINDOW, GRAM = 50, 20
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]  # odd multipliers that spread bits
 
 
@@ -43,58 +44,73 @@ def window_anchors(text: bytes) -> np.ndarray:
     return (np.minimum(least[:-rest], least[rest:]) if rest else least).view(np.int64)
 
 
-def _anchor_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, at, n, anchor): ``n`` windows from ``at`` on share an anchor."""
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, anchor), each anchor of a document once."""
     for batch in batches:
-        ids, parts = [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            anchors = window_anchors(text.as_py() or b"")
-            if len(anchors):
-                at = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-                parts.append((at, np.diff(np.append(at, len(anchors))), anchors[at]))
-                ids.append(np.full(len(at), doc_id, np.int64))
-        if ids:
-            at, n, anchors = map(np.concatenate, zip(*parts))
-            yield pa.record_batch([np.concatenate(ids), at.astype(np.int32), n.astype(np.int32), anchors],
-                                  ["doc_id", "at", "n", "anchor"])
+        found = [np.unique(window_anchors(text.as_py() or b"")) for text in batch.column(1)]
+        ids = np.repeat(np.array(batch.column(0).to_pylist(), np.int64), [len(f) for f in found])
+        yield pa.record_batch([ids, np.concatenate([*found, np.zeros(0, np.int64)])], ["doc_id", "anchor"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that each marked run of windows spans."""
+    """Every run of ``n`` windows from ``at`` on with one of the given anchors, and the bytes it spans."""
     for batch in batches:
-        for doc_id, text, runs in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            yield pa.RecordBatch.from_pylist(
-                [{"doc_id": doc_id, **run, "context": text[run["at"]:run["at"] + run["n"] + WINDOW - 1]} for run in runs],
-                schema=pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("n", pa.int32()),
-                                  ("anchor", pa.int64()), ("context", pa.binary())]))
+        for doc_id, text, shared in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            anchors = window_anchors(text)
+            at = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+            n = np.diff(np.append(at, len(anchors)))
+            held = np.isin(anchors[at], shared)
+            at, n = at[held], n[held]
+            spans = [text[i:i + k + WINDOW - 1] for i, k in zip(at.tolist(), n.tolist())]
+            yield pa.record_batch([np.full(len(at), doc_id, np.int64), at.astype(np.int32), n.astype(np.int32),
+                                   anchors[at], pa.array(spans, pa.binary())], ["doc_id", "at", "n", "anchor", "context"])
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Store a step's result and delete the shuffle files behind it, which nothing reads again."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP)
+    conf.set(CLEAN_UP, "true")
+    try:
+        return store(df, path)
+    finally:
+        conf.set(CLEAN_UP, before)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Windows that also start in a document with a smaller doc_id: (doc_id, at, n).
 
-    Runs of windows that are alike in all documents with their anchor are settled as a whole.
-    The windows of others are compared one by one, by their anchor and a second hash.
+    Copies of a whole text are settled by its digest. Then runs of windows that are alike in all
+    documents with their anchor are settled as a whole. The windows of others are compared one
+    by one, by their anchor and a second hash.
     """
     out = new_output_dir(docs.sparkSession, "repeats")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    runs = texts.mapInArrow(_anchor_runs, "doc_id long, at int, n int, anchor long")
+    digests = _store(texts.where(F.length("text") >= WINDOW)
+                     .select("doc_id", F.sha2("text", 256).alias("_digest"), F.length("text").alias("_size")), f"{out}/digests")
+    firsts = digests.groupBy("_digest").agg(F.min("doc_id").alias("_first"))
+    copies = _store(digests.join(firsts, "_digest").where("doc_id > _first")
+                    .select("doc_id", F.lit(0).alias("at"), (F.col("_size") - WINDOW + 1).alias("n")), f"{out}/copies")
+
     holders = Window.partitionBy("anchor")
-    shared = (runs.withColumn("_first", F.min("doc_id").over(holders)).withColumn("_last", F.max("doc_id").over(holders))
-              .where("_first < _last").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("_runs")))
-    marked = store(shared, f"{out}/shared")
+    shared = (texts.mapInArrow(_anchors, "doc_id long, anchor long")
+              .withColumn("_first", F.min("doc_id").over(holders)).withColumn("_last", F.max("doc_id").over(holders))
+              .where("_first < _last").join(copies.select("doc_id"), "doc_id", "left_anti")
+              .groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors")))
+    marked = _store(shared, f"{out}/shared")
     contexts = texts.join(marked, "doc_id").mapInArrow(
         _contexts, "doc_id long, at int, n int, anchor long, context binary")
     alike = F.min("context").over(holders) == F.max("context").over(holders)
-    judged = store(contexts.withColumn("_first", F.min("doc_id").over(holders)).withColumn("_alike", alike)
-                   .where("not _alike or doc_id > _first")
-                   .withColumn("context", F.when(~F.col("_alike"), F.col("context"))), f"{out}/contexts")
+    judged = _store(contexts.withColumn("_first", F.min("doc_id").over(holders)).withColumn("_alike", alike)
+                    .where("not _alike or doc_id > _first")
+                    .withColumn("context", F.when(~F.col("_alike"), F.col("context"))), f"{out}/contexts")
     each = (judged.where("not _alike")
             .select("doc_id", "anchor", "at", "context", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_i"))
             .select("doc_id", "anchor", (F.col("at") + F.col("_i")).alias("at"),
                     F.xxhash64(F.substring("context", F.col("_i") + 1, F.lit(WINDOW))).alias("_window")))
     earliest = F.min("doc_id").over(Window.partitionBy("anchor", "_window"))
     single = each.withColumn("_first", earliest).where("doc_id > _first").select("doc_id", "at", F.lit(1).alias("n"))
-    return judged.where("_alike").select("doc_id", "at", "n").unionByName(single)
+    return judged.where("_alike").select("doc_id", "at", "n").unionByName(single).unionByName(copies)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -106,7 +122,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     lose nothing; rows that share a doc_id are one document to each other; a row without a
     doc_id is kept whole. Other columns are left out.
     """
-    gone = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("_gone"))
+    gone = _store(repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("_gone")),
+                  new_output_dir(docs.sparkSession, "repeats_gone"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
