@@ -82,7 +82,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     Copies of a whole text are settled by its digest. Then runs of windows that are alike in all
     documents with their anchor are settled as a whole. The windows of others are compared one
-    by one, by their anchor and a second hash.
+    by one, by 64 bits of their own hash and 31 of their anchor.
     """
     out = new_output_dir(docs.sparkSession, "repeats")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -106,7 +106,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                     .withColumn("context", F.when(~F.col("_alike"), F.col("context"))), f"{out}/contexts")
     each = (judged.where("not _alike")
             .select("doc_id", "anchor", "at", "context", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_i"))
-            .select("doc_id", "anchor", (F.col("at") + F.col("_i")).alias("at"),
+            .select("doc_id", F.col("anchor").bitwiseAND(0x7FFFFFFF).cast("int").alias("anchor"),
+                    (F.col("at") + F.col("_i")).alias("at"),
                     F.xxhash64(F.substring("context", F.col("_i") + 1, F.lit(WINDOW))).alias("_window")))
     earliest = F.min("doc_id").over(Window.partitionBy("anchor", "_window"))
     single = each.withColumn("_first", earliest).where("doc_id > _first").select("doc_id", "at", F.lit(1).alias("n"))
