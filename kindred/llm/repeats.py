@@ -1,8 +1,8 @@
 """Removal of byte strings that an earlier document already holds.
 
 Comparing every string of 50 bytes with every other one would move each text many times over.
-Instead, each such window is represented by an anchor: the least hash among the 20-byte strings
-in it. Equal windows have equal anchors, and some fifteen windows in a row share one, so few
+Instead, each such window is represented by an anchor: the least hash among the 32-byte strings
+in it. Equal windows have equal anchors, and some ten windows in a row share one, so few
 anchors are moved, and only windows whose anchor occurs in several documents are compared.
 """
 
@@ -20,7 +20,7 @@ from kindred.session import new_output_dir
 from kindred.sources.sinks import store
 from kindred.sources.tables import read_table
 
-WINDOW, GRAM = 50, 20
+WINDOW, GRAM = 50, 32  # bytes; the second is a power of two
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]  # odd multipliers that spread bits
 
@@ -30,13 +30,10 @@ def window_anchors(text: bytes) -> np.ndarray:
     values = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * MIX[0]
     if len(values) < WINDOW:
         return np.zeros(0, np.int64)
-    hashes, size = {1: values ^ (values >> np.uint64(31))}, 1
-    while size < 16:  # a string's hash from those of its halves
-        half = hashes[size]
-        hashes[2 * size] = (half[:-size] ^ (half[:-size] >> np.uint64(29))) * MIX[1] + half[size:]
-        size *= 2
-    grams = (hashes[16][:-4] ^ (hashes[16][:-4] >> np.uint64(29))) * MIX[1] + hashes[4][16:]
-    grams = (grams ^ (grams >> np.uint64(32))) * MIX[2]
+    hashes, size = values ^ (values >> np.uint64(31)), 1
+    while size < GRAM:  # a string's hash from those of its halves
+        hashes, size = (hashes[:-size] ^ (hashes[:-size] >> np.uint64(29))) * MIX[1] + hashes[size:], 2 * size
+    grams = (hashes ^ (hashes >> np.uint64(32))) * MIX[2]
     least, size, span = grams ^ (grams >> np.uint64(29)), 1, WINDOW - GRAM + 1
     while 2 * size <= span:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
@@ -81,8 +78,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """Windows that also start in a document with a smaller doc_id: (doc_id, at, n).
 
     Copies of a whole text are settled by its digest. Then runs of windows that are alike in all
-    documents with their anchor are settled as a whole. The windows of others are compared one
-    by one, by their anchor and a second hash.
+    documents with their anchor are settled as a whole, and so are those that an earlier document
+    holds alike. Of the rest, the windows of each different run's first holder are compared one by
+    one, by their anchor and a second hash.
     """
     out = new_output_dir(docs.sparkSession, "repeats")
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -99,18 +97,19 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors")))
     marked = _store(shared, f"{out}/shared")
     contexts = texts.join(marked, "doc_id").mapInArrow(
-        _contexts, "doc_id long, at int, n int, anchor long, context binary")
+        _contexts, "doc_id long, at int, n int, anchor long, context binary").repartition("anchor")
     alike = F.min("context").over(holders) == F.max("context").over(holders)
-    judged = _store(contexts.withColumn("_first", F.min("doc_id").over(holders)).withColumn("_alike", alike)
-                    .where("not _alike or doc_id > _first")
-                    .withColumn("context", F.when(~F.col("_alike"), F.col("context"))), f"{out}/contexts")
-    each = (judged.where("not _alike")
+    first = F.min("doc_id").over(Window.partitionBy("anchor", "context"))
+    judged = _store(contexts.withColumn("_settled", F.col("doc_id") > first).withColumn("_alike", alike)
+                    .where("_settled or not _alike")
+                    .withColumn("context", F.when(~F.col("_settled"), F.col("context"))), f"{out}/contexts")
+    each = (judged.where("not _settled")
             .select("doc_id", "anchor", "at", "context", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_i"))
             .select("doc_id", "anchor", (F.col("at") + F.col("_i")).alias("at"),
                     F.xxhash64(F.substring("context", F.col("_i") + 1, F.lit(WINDOW))).alias("_window")))
     earliest = F.min("doc_id").over(Window.partitionBy("anchor", "_window"))
     single = each.withColumn("_first", earliest).where("doc_id > _first").select("doc_id", "at", F.lit(1).alias("n"))
-    return judged.where("_alike").select("doc_id", "at", "n").unionByName(single).unionByName(copies)
+    return judged.where("_settled").select("doc_id", "at", "n").unionByName(single).unionByName(copies)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
