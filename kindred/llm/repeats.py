@@ -50,13 +50,16 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of ``n`` windows from ``at`` on with one of the given anchors, and the bytes it spans."""
+    """Every run of ``n`` windows from ``at`` on with one of the given anchors, and the bytes it spans.
+
+    Anchors are given by their upper half; a run let through by chance meets no other document's later.
+    """
     for batch in batches:
         for doc_id, text, shared in zip(*(batch.column(i).to_pylist() for i in range(3))):
             anchors = window_anchors(text)
             at = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
             n = np.diff(np.append(at, len(anchors)))
-            held = np.isin(anchors[at], shared)
+            held = np.isin(anchors[at] >> 32, shared)
             at, n = at[held], n[held]
             spans = [text[i:i + k + WINDOW - 1] for i, k in zip(at.tolist(), n.tolist())]
             yield pa.record_batch([np.full(len(at), doc_id, np.int64), at.astype(np.int32), n.astype(np.int32),
@@ -94,7 +97,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     shared = (texts.mapInArrow(_anchors, "doc_id long, anchor long")
               .withColumn("_first", F.min("doc_id").over(holders)).withColumn("_last", F.max("doc_id").over(holders))
               .where("_first < _last").join(copies.select("doc_id"), "doc_id", "left_anti")
-              .groupBy("doc_id").agg(F.collect_list("anchor").alias("_anchors")))
+              .groupBy("doc_id").agg(F.collect_list(F.shiftright("anchor", 32).cast("int")).alias("_anchors")))
     marked = _store(shared, f"{out}/shared")
     contexts = texts.join(marked, "doc_id").mapInArrow(
         _contexts, "doc_id long, at int, n int, anchor long, context binary").repartition("anchor")
