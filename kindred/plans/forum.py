@@ -35,7 +35,8 @@ def current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 def forum_comment_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current row per comment_id (latest retrieved_on), written as a table."""
     out_dir = out_dir or new_output_dir(spark, "forum_comment_current")
-    return store(current(spark, tables_dir).select(*corpus.FORUM_COLUMNS), f"{out_dir}/comments")
+    rows = current(spark, tables_dir)
+    return store(rows.select(*[c for c in corpus.FORUM_COLUMNS if c in rows.columns]), f"{out_dir}/comments")
 
 
 def forum_author_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loading jobs: Q&A XML site dumps, compressed forum comment dumps, and merging a newer
-Q&A dump into tables loaded before.
+Q&A dump into tables loaded before; also target texts and earlier rankings.
 
-These jobs take the dump folder and an output folder, write their tables there (fresh
-subfolders, never overwriting) and return a summary or the loaded table.
+These jobs take a folder of files and an output folder, write their tables there (fresh
+subfolders, never overwriting) and return a summary or the loaded table. Tables are named as
+the other jobs read them, so a folder loaded here can be given to those as ``tables_dir``.
 """
 
 from __future__ import annotations
@@ -13,25 +14,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.operators import corpus
+from kindred.operators.ranking import rank_by
 from kindred.sources import json_dumps, xml_dumps
-from kindred.sources.sinks import store
+from kindred.sources.sinks import CSV_WRITE_OPTIONS, read_scores_csv, store
+from kindred.sources.text_files import read_target_text
 
-TABLE_NAMES = {"Users.xml": "users", "Posts.xml": "posts", "Comments.xml": "comments"}
+TABLE_NAMES = {"Users.xml": "qa_users", "Posts.xml": "qa_posts", "Comments.xml": "qa_comments"}
 
 
-def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Load every non-meta site's Users, Posts and Comments dumps under ``root``.
+def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str, sites: list[str] | None = None) -> DataFrame:
+    """Load the Users, Posts and Comments dumps under ``root`` of ``sites``, or of every non-meta site.
 
-    Rows with a valid integer Id go to ``<out_dir>/<users|posts|comments>`` with a ``site``
-    column; rows without one go, with their line text, to ``<out_dir>/quarantine``.
+    Rows with a valid integer Id go to ``<out_dir>/qa_<users|posts|comments>.parquet`` with
+    ``site`` and ``source_file`` columns; rows without one go, with their line text, to ``<out_dir>/quarantine``.
     Returns one row per (site, file): rows_read, rows_accepted, rows_rejected.
     """
     summaries = []
     for file_name, table in TABLE_NAMES.items():
-        rows = store(xml_dumps.typed_rows(xml_dumps.read_dump_rows(spark, root, file_name), file_name),
-                     f"{out_dir}/_parsed_{table}")
+        raw = xml_dumps.read_dump_rows(spark, root, file_name)
+        if sites is not None:
+            raw = raw.where(F.col("site").isin(sites))
+        rows = store(xml_dumps.typed_rows(raw, file_name), f"{out_dir}/_parsed_{table}")
         cols = [name for _, name, _ in xml_dumps.DUMP_COLUMNS[file_name]]
-        rows.where("valid_id").select("site", *cols).write.mode("errorifexists").parquet(f"{out_dir}/{table}")
+        source = F.concat("host", F.lit(".7zFOLDER/"), "file").alias("source_file")
+        (rows.where("valid_id").select("site", source, *cols)
+         .write.mode("errorifexists").parquet(f"{out_dir}/{table}.parquet"))
         (rows.where(~F.col("valid_id"))
          .select("site", "file", F.col("_raw_id").alias("raw_id"), "line")
          .write.mode("append").parquet(f"{out_dir}/quarantine"))
@@ -47,7 +54,7 @@ def ingest_comment_dumps(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
     Lines that are not comment records and files that cannot be decoded go to
     ``<out_dir>/quarantine``; the comment table (one row per comment_id, latest capture,
-    without score_hidden) goes to ``<out_dir>/comments`` and is returned.
+    without score_hidden) goes to ``<out_dir>/forum_comments.parquet`` and is returned.
     """
     parsed = store(json_dumps.parse_comment_lines(json_dumps.read_comment_lines(spark, root)),
                    f"{out_dir}/_parsed")
@@ -55,7 +62,27 @@ def ingest_comment_dumps(spark: SparkSession, root: str, out_dir: str) -> DataFr
         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     comments = parsed.where(F.col("error").isNull()).select(*corpus.FORUM_COLUMNS)
     current = corpus.current_comments(comments).drop("score_hidden")
-    return store(current.select(*[c for c in corpus.FORUM_COLUMNS if c != "score_hidden"]), f"{out_dir}/comments")
+    return store(current.select(*[c for c in corpus.FORUM_COLUMNS if c != "score_hidden"]),
+                 f"{out_dir}/forum_comments.parquet")
+
+
+def load_targets(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load sample texts, one file per target in path order, as ``<out_dir>/target_lines.parquet``."""
+    return store(read_target_text(spark, path), f"{out_dir}/target_lines.parquet")
+
+
+def load_ranking(spark: SparkSession, path: str, out_dir: str, export_id: int = 1, with_site: bool = False) -> DataFrame:
+    """Load a ranking's CSV file for the report jobs, as ``<out_dir>/score_exports.parquet``.
+
+    A name with line breaks stays one line of the table.
+    """
+    rows = read_scores_csv(spark, path, with_site)
+    lines = rows.select(F.to_csv(F.struct(*rows.columns), CSV_WRITE_OPTIONS).alias("line"),
+                        F.monotonically_increasing_id().alias("_order"))
+    name = "ranking_by_site.csv" if with_site else "ranking.csv"
+    return store(rank_by(lines, ["_order"], "line_no")
+                 .select(F.lit(export_id).cast("long").alias("export_id"), F.lit(name).alias("file_name"), "line_no", "line"),
+                 f"{out_dir}/score_exports.parquet")
 
 
 def _same(a: str, b: str, cols: list[str]) -> Column:

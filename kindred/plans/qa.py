@@ -26,9 +26,13 @@ from kindred.sources.sinks import store, write_single_csv
 from kindred.sources.tables import read_qa, read_table
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, tables_dir: str, sites: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The user directory and all fragments, of ``sites`` only if given."""
     users, posts, comments = read_qa(spark, tables_dir)
-    return corpus.user_directory(users), corpus.qa_fragments(users, posts, comments)
+    directory, fragments = corpus.user_directory(users), corpus.qa_fragments(users, posts, comments)
+    if sites is None:
+        return directory, fragments
+    return directory.where(F.col("site").isin(sites)), fragments.where(F.col("site").isin(sites))
 
 
 # ---------------------------------------------------------------------------------------
@@ -181,14 +185,15 @@ class QaWeights:
 
 
 def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df: int = 1,
-               max_terms: int = MAX_TERMS, work_dir: str | None = None) -> QaWeights:
-    """Build the Q&A TF-IDF tables for one target.
+               max_terms: int = MAX_TERMS, work_dir: str | None = None,
+               sites: list[str] | None = None) -> QaWeights:
+    """Build the Q&A TF-IDF tables for one target, from the texts of ``sites`` or of all.
 
     Term counts and weights are written under ``work_dir`` (a fresh folder of the shared
     folder by default) because several steps read each of them. Every term is weighted;
     ``max_terms`` bounds the numbered vocabulary only.
     """
-    directory, fragments = _inputs(spark, tables_dir)
+    directory, fragments = _inputs(spark, tables_dir, sites)
     target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
     return weigh_authors(fragments, directory, target, min_df, max_terms, work_dir)
 
@@ -251,15 +256,15 @@ def rank_authors(weights: DataFrame) -> DataFrame:
 
 
 def qa_author_match(spark: SparkSession, tables_dir: str, target_id: int = 1,
-                    out_dir: str | None = None) -> DataFrame:
-    """Flagship: rank Q&A authors across sites by TF-IDF cosine to one target text.
+                    out_dir: str | None = None, sites: list[str] | None = None) -> DataFrame:
+    """Flagship: rank Q&A authors across all sites, or ``sites``, by TF-IDF cosine to one target text.
 
     The weight table is persisted by :func:`qa_weights`; the ranking is written under
     ``out_dir`` as a table and as one headerless CSV file ``username,score``, best first
     (``<out_dir>/ranking_csv``).
     """
     out_dir = out_dir or new_output_dir(spark, "qa_author_match")
-    w = qa_weights(spark, tables_dir, target_id=target_id)
+    w = qa_weights(spark, tables_dir, target_id=target_id, sites=sites)
     ranking = store(rank_authors(w.weights), f"{out_dir}/ranking")
     write_single_csv(ranking.select("username", "score", "rank"), f"{out_dir}/ranking_csv", ["rank"],
                      columns=["username", "score"])
@@ -381,12 +386,12 @@ def qa_shortlist_sites(spark: SparkSession, tables_dir: str, threshold: float =
 
 
 def qa_site_scores_export(spark: SparkSession, tables_dir: str, target_id: int = 1,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, sites: list[str] | None = None) -> DataFrame:
     """The ranking with each author's attributed site, also written as one headerless
     ``username,score,site`` CSV file, best first."""
     out_dir = out_dir or new_output_dir(spark, "qa_site_scores_export")
-    directory, _ = _inputs(spark, tables_dir)
-    w = qa_weights(spark, tables_dir, target_id=target_id)
+    directory, _ = _inputs(spark, tables_dir, sites)
+    w = qa_weights(spark, tables_dir, target_id=target_id, sites=sites)
     ranking = rank_authors(w.weights)
     with_sites = store(attribute_sites(ranking, directory).select("username", "score", "site", "rank"),
                        f"{out_dir}/ranking")
