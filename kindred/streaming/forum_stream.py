@@ -74,24 +74,17 @@ def current_from_log(log: DataFrame) -> DataFrame:
 SNAPSHOTS = "_snapshots"
 
 
-def _snapshot_epochs(table_dir: str) -> dict[int, str]:
-    """Complete snapshots of a comment log: last covered epoch -> folder."""
-    import os
-
-    local = table_dir[len("file:"):] if table_dir.startswith("file:") else table_dir
-    folder = os.path.join(local, SNAPSHOTS)
-    if ":" in local.split("/")[0] or not os.path.isdir(folder):
-        return {}
-    found = {}
-    for name in os.listdir(folder):
-        if name.startswith("upto=") and os.path.exists(os.path.join(folder, name, "_SUCCESS")):
-            found[int(name[len("upto="):].split("-")[0])] = os.path.join(folder, name)
-    return found
+def _snapshot_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Complete snapshots of a comment log, in any store Spark writes to: last covered epoch -> folder."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{SNAPSHOTS}/upto=*/_SUCCESS")
+    files = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    folders = [f.getPath().getParent() for f in files or []]
+    return {int(f.getName().removeprefix("upto=").split("-")[0]): f.toString() for f in folders}
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
     """The newest complete snapshot of a comment log and the last epoch it covers."""
-    found = _snapshot_epochs(table_dir)
+    found = _snapshot_epochs(spark, table_dir)
     if not found:
         return None, -1
     upto = max(found)
@@ -121,7 +114,7 @@ def compact_comment_log(spark: SparkSession, table_dir: str, upto_epoch: int) ->
     complete ones are read; older files are kept, never deleted."""
     import uuid
 
-    if upto_epoch in _snapshot_epochs(table_dir):
+    if upto_epoch in _snapshot_epochs(spark, table_dir):
         return
     log = read_comment_log(spark, table_dir)
     if log is None:
@@ -293,7 +286,7 @@ def compact_summed(spark: SparkSession, table_dir: str, keys: list[str], values:
     are left out); later reads add only newer deltas. Nothing is deleted."""
     import uuid
 
-    if upto_epoch in _snapshot_epochs(table_dir):
+    if upto_epoch in _snapshot_epochs(spark, table_dir):
         return
     snapshot, upto = _latest_snapshot(spark, table_dir)
     deltas = _one_run_per_epoch(spark.read.parquet(table_dir)
