@@ -17,8 +17,13 @@ from kindred.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
+    """Drop documents whose language can't be told: those without a letter.
+
+    Where no row has a language to learn from, all texts with a letter stay too.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs.select(F.struct(*docs.columns).alias("row")), model, "row.text")
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 

@@ -1,0 +1,8 @@
+import corpus_pipeline
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "øre", None), (3, "12 !?", None), (4, "", None), (5, None, None), (6, "語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == [1, 2, 6]
