@@ -73,12 +73,47 @@ def luhn_digit(digits: str) -> str:
     return str(-(doubled + sum(map(int, digits[-2::-2]))) % 10)
 
 
-def _card(text: str, shift: Callable) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
-        return None
-    body = str(shift(int(digits[:-1]), 10 ** (len(digits) - 1))).zfill(len(digits) - 1)
-    return _with_digits(text, body + luhn_digit(body))
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _find_card(groups: list[str], at: int) -> tuple[int, int] | None:
+    """Where the first card number starts and ends among the groups of digits from ``at`` on.
+
+    Cards are printed in groups of three digits or more, the first of at least four. The shortest
+    valid number from a group on counts, so that a security code or date behind it stays out.
+    Without any, all these groups together may still be one number in another layout.
+    """
+    for start in range(at, len(groups)):
+        first = digits = groups[start]
+        end = start + 1
+        while len(first) >= 4 and len(digits) <= 19:
+            if _is_card(digits):
+                return start, end
+            if end == len(groups) or len(groups[end]) < 3:
+                break
+            end, digits = end + 1, digits + groups[end]
+    return (at, len(groups)) if _is_card("".join(groups[at:])) else None
+
+
+def _cards(text: str, shift: Callable) -> tuple[str, int]:
+    """Replace every card number in a run of digit groups; also says how many there were.
+
+    A pseudonym that would be read differently beside its neighbours is permuted again, so that
+    the way back finds the same numbers.
+    """
+    groups, done, count = re.findall(r"\d+", text), 0, 0
+    while found := _find_card(groups, done):
+        start, end = found
+        sizes, body = [len(g) for g in groups[start:end]], "".join(groups[start:end])[:-1]
+        while True:
+            body = str(shift(int(body), 10 ** len(body))).zfill(len(body))
+            new = iter(body + luhn_digit(body))
+            groups[start:end] = ["".join(next(new) for _ in range(n)) for n in sizes]
+            if _find_card(groups, done) == found:
+                break
+        done, count = end, count + 1
+    return _with_digits(text, "".join(groups)), count
 
 
 def _iban(text: str, shift: Callable) -> str | None:
@@ -127,13 +162,24 @@ def _email(text: str, shift: Callable) -> str:
     return new[0] + "@" + ".".join(new[1:] + labels[-2:])
 
 
+# Characters of an IBAN by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
+_EMAIL = r"[A-Za-z0-9][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+
 # What each kind looks like; a value that its function finds invalid is left as it is.
 KINDS: dict[str, tuple[str, Callable]] = {
-    "email": (r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _email),
-    "secret": (r"(?i:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=)|(?<=token = \")|(?<=secret = \")"
-               r"|(?<=api_key=)|(?<=api_key = \")|(?<=password: ))[A-Za-z0-9_+/-]{8,}", _characters),
+    "email": (rf"(?<![\w.+%-]){_EMAIL}", _email),
+    "secret": (r"(?i:password|passwd|secret|token|api_key)(?:\\?[\"'])?[ \t]*(?::=|=>|[:=])[ \t]*(?:\\?[\"'])?"
+               rf"(?!{_EMAIL})(?P<value>[A-Za-z0-9_+/-]{{8,}})", _characters),
     "access_key": (r"(?<=\bAKIA)[A-Z0-9]{16}\b", _characters),
-    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b", _iban),
+    "iban": (rf"\b(?=[A-Z]{{2}}\d\d)(?:{_IBAN})\b", _iban),
     "date": (r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])", _date("ymd")),
     "european_date": (r"(?<![\w./])\d{2}\.\d{2}\.\d{4}(?!\w|\.\d)", _date("dmy")),
     "american_date": (r"(?<![\w./])\d{2}/\d{2}/\d{4}(?![\w/])", _date("mdy")),
@@ -141,8 +187,8 @@ KINDS: dict[str, tuple[str, Callable]] = {
     "social_security": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _phone),
     "phone": (r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
               r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])", _phone),
-    "card": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
 }
+_CARDS = re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,}(?![\w-])")  # a run of digit groups with room for a card number
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in KINDS.items()))
 _HINT = re.compile(r"[0-9@]|(?i:pass|secret|token|api_key)")
 
@@ -151,17 +197,33 @@ def pseudonymise_text(text: str, key: bytes, inverse: bool = False) -> tuple[str
     """The text with its personal values replaced, and how many were."""
     if not _HINT.search(text):
         return text, 0
-    count = 0
-
-    def change(match: re.Match) -> str:
-        nonlocal count
-        kind = match.lastgroup
+    shifts = {}
+    for kind in [*KINDS, "card"]:
         own = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
-        new = KINDS[kind][1](match[0], lambda value, size: permute(value, size, own, inverse))
-        count += new is not None
-        return match[0] if new is None else new
-
-    return _ANY.sub(change, text), count
+        shifts[kind] = lambda value, size, own=own: permute(value, size, own, inverse)
+    out, count, done, at = [], 0, 0, 0
+
+    def keep(end: int) -> None:
+        """Take over the text up to ``end``, in which only card numbers are left to replace."""
+        nonlocal count, done
+        for run in _CARDS.finditer(text, done, end):
+            new, cards = _cards(run[0], shifts["card"])
+            out.extend((text[done:run.start()], new))
+            count, done = count + cards, run.end()
+        out.append(text[done:end])
+
+    while match := _ANY.search(text, at):
+        kind = match.lastgroup
+        start, end = match.span("value" if kind == "secret" else 0)
+        new = KINDS[kind][1](text[start:end], shifts[kind])
+        if new is None:
+            at = match.start() + 1  # a valid value may start within this one
+            continue
+        keep(start)
+        out.append(new)
+        count, done, at = count + 1, end, end
+    keep(len(text))
+    return "".join(out), count
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
