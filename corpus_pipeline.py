@@ -29,12 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates.
+    """Keep one document of every group of near-duplicates, that with the smallest id.
 
-    Rows that share a doc_id stay or go together; rows without one stay.
+    Rows without an id come last, and among rows with the same id a hash of all columns decides.
+    Of rows that are alike in every column, one stays.
     """
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash")))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("_n"), F.min("component_id").alias("_first"))
+    surplus = store(rows.select("_key", (F.col("_key") == F.col("_first")).alias("_first"), "_n").where("_n > 1 or not _first"),
+                    new_output_dir(spark, "surplus"))
+    single = keyed.join(surplus, "_key", "left_anti")
+    repeated = keyed.join(surplus.where("_first"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

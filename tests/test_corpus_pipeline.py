@@ -6,3 +6,14 @@ def test_documents_without_any_language_label_stay(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
     assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == [1, 2, 6]
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    a, b, c = (" ".join(f"{word}{i}" for i in range(300)) for word in "abc")
+    rows = [(3, a, "x"), (3, a, "x"), (3, a, "y"), (5, a, "x"), (None, a, "x"),  # repeated rows, other columns, no id
+            (5, b, "x"), (7, b + " more", "x"),  # an id whose other text is a copy
+            (None, c, "x"), (None, c, "x"), (None, c, "y"), (None, "alone", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, "alone"), (0, c), (3, a), (5, b)]
