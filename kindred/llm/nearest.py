@@ -133,7 +133,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, probes: float =
         count = min(int(n.iloc[0]), len(centroids))
         return pd.Series(list(np.argsort(near, axis=1, kind="stable")[:, :count].astype(np.int32)))
 
-    entries = top_k_per_group(clean, ["vector"], ["vec_id"], k + 1, rank_col="_n").drop("_n").distinct()
+    entries = top_k_per_group(clean.distinct(), ["vector"], ["vec_id"], k + 1, rank_col="_n").drop("_n")
     index = store(entries.select(F.col("vec_id").alias("id"), "vector", nearest_lists("vector", F.lit(1))[0].alias("list")),
                   f"{out}/index")
     asked = store(clean.where(is_query).groupBy("vector").agg(F.min("vec_id").alias("id")), f"{out}/queries")

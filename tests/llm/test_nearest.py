@@ -33,3 +33,9 @@ def test_odd_vectors(spark):
     got = nearest.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, 1, 7)] and abs(got[0].score - 0.5**0.5) < 1e-12
     assert nearest.nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_a_repeated_row_hides_no_equal_vectors(spark):
+    rows = [(1, [1.0, 2.0], 0)] * 9 + [(i, [1.0, 2.0], 0) for i in (2, 3, 4)] + [(9, [2.0, 1.0], 0)]
+    got = nearest.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 9, k=3).collect()
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank)] == [1, 2, 3]
