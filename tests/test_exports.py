@@ -9,7 +9,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import rows_of_spark, tables_dir
+from comparing import rows_of_spark, tables_dir
 from kindred.plans import exports
 
 SCALES = ["sf0.001", "odd"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from comparing import assert_same_rows, duck, tables_dir
 from kindred.plans import forum, forum_sql
 
 CASES = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_spark, tables_dir
+from comparing import assert_same_rows, duck, rows_of_spark, tables_dir
 from kindred.plans import qa, qa_sql
 
 CASES = [

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparing import tables_dir
 from kindred.operators import topics as ops
 from kindred.plans import qa, topics
 
