@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from kindred.llm import boosting, quality, toxicity
+from kindred.llm import boosting, ngrams, quality, toxicity
 
 
 def test_trees_learn_and_keep_directions():
@@ -68,3 +68,20 @@ def test_toxicity_on_held_out_texts(spark, documents, odd_documents):
     assert odd.where("score between 0 and 1").count() == 7
     untaught = toxicity.learn_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(odd_documents, untaught).where("predicted = 0").count() == 7
+
+
+def test_ngram_quality_on_held_out_texts(spark, documents, odd_documents):
+    docs, labels = labelled(documents, spark, "quality", lambda rng: rng.choice(["$$$", "|", "buy now"]))
+    model = ngrams.learn_ngram_quality(docs, labels)
+    got = ngrams.score_ngram_quality(docs, model).where("doc_id >= 300")
+    assert got.where((F.col("doc_id") % 3 != 0) == (F.col("predicted") == 1)).count() >= 148
+    odd = ngrams.score_ngram_quality(odd_documents, model)
+    assert odd.where("score between 0 and 1").count() == 7 and len({r.score for r in odd.where("doc_id < 4").collect()}) == 1
+    untaught = ngrams.learn_ngram_quality(docs, labels.limit(0))
+    assert ngrams.score_ngram_quality(odd_documents, untaught).where("score = 0.5").count() == 7
+
+
+def test_stuttering_shares_ngrams():
+    slots = [set(ngrams.ngram_slots(t)) for t in (b"ab ab ab ab", b"x! y", b"cde cde cde cde")]
+    assert slots[0] & slots[2] and not slots[0] & slots[1]
+    assert len(ngrams.ngram_slots(b"")) == 0 and len(ngrams.ngram_slots(b"a b c d")) == 4 + 3 + 2
