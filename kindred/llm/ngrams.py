@@ -89,10 +89,9 @@ def follow_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
         pull = np.maximum(np.abs(z[at]) - l1[at], 0.0)
         return -np.sign(z[at]) * pull / ((SMOOTHING + np.sqrt(n[at])) / RATE + L2)
 
-    examples = [(np.append(slots, size), np.append(values, 1.0)) for slots, values in rows]
     for turn in range(passes):
-        for i in np.random.default_rng(turn).permutation(len(examples)):
-            at, values = examples[i]
+        for i in np.random.default_rng(turn).permutation(len(rows)):
+            at, values = np.append(rows[i][0], size), np.append(rows[i][1], 1.0)
             now = leader(at)
             gradient = (1 / (1 + np.exp(-np.clip(now @ values, -30, 30))) - labels[i]) * values
             squared = n[at] + gradient ** 2
@@ -106,20 +105,22 @@ def learn_ngram_quality(docs: DataFrame, labels: DataFrame, where=None, sample_r
                         bits: int = BITS) -> NgramModel:
     """Learn from at most ``sample_rows`` labelled documents (label ``quality``; ``where`` on doc_id).
 
-    Whole texts are turned into sparse features inside the tasks; only those reach the driver.
+    Whole texts are turned into sparse features inside the tasks; only those reach the driver,
+    as packed numbers.
     Without a labelled document every text scores one half.
     """
 
-    @F.pandas_udf("slots array<int>, parts array<float>")
+    @F.pandas_udf("slots binary, parts binary")
     def features(texts: pd.Series) -> pd.DataFrame:
         found = [sparse_features(t or b"", bits) for t in texts]
-        return pd.DataFrame({"slots": [f[0] for f in found], "parts": [f[1].astype(np.float32) for f in found]})
+        return pd.DataFrame({"slots": [f[0].tobytes() for f in found], "parts": [f[1].astype(np.float32).tobytes() for f in found]})
 
     sample = labelled_sample(docs, labels, "quality", sample_rows, where)
     rows = (sample.select("doc_id", "label", features(F.col("text").cast("binary")).alias("_f"))
-            .select("doc_id", "label", "_f.*").toPandas())
-    rows = rows.assign(_n=rows["slots"].map(len)).sort_values(["doc_id", "_n"], ignore_index=True)
-    return follow_leader(list(zip(rows["slots"], rows["parts"])), rows["label"].to_numpy(float), bits)
+            .select("doc_id", "label", "_f.*").collect())
+    rows.sort(key=lambda r: (r["doc_id"], len(r["slots"]), r["slots"]))
+    examples = [(np.frombuffer(r["slots"], np.int32), np.frombuffer(r["parts"], np.float32)) for r in rows]
+    return follow_leader(examples, np.array([r["label"] for r in rows], float), bits)
 
 
 def score_ngram_quality(docs: DataFrame, model: NgramModel, text_col: str = "text") -> DataFrame:
