@@ -19,6 +19,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes of rows that Python tasks receive at once. Spark's own limit counts rows only, and ten
+# thousand long texts in every worker are more than their results need.
+ARROW_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+               "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound what Python tasks of this session receive at once, for jobs over long texts."""
+    for key, value in ARROW_BATCH.items():
+        spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kindred",
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
