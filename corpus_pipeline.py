@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import language, mixing, packing, pseudonyms, simhash
-from kindred.session import new_output_dir
+from kindred.session import new_output_dir, send_small_batches
 from kindred.sources.sinks import store
 from kindred.sources.tables import read_table
 
@@ -21,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Where no row has a language to learn from, all texts with a letter stay too.
     """
+    send_small_batches(spark)
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -34,6 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Rows without an id come last, and among rows with the same id a hash of all columns decides.
     Of rows that are alike in every column, one stays.
     """
+    send_small_batches(spark)
     keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash")))
     groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
     rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("_n"), F.min("component_id").alias("_first"))
@@ -46,6 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets by pseudonyms."""
+    send_small_batches(spark)
     return pseudonyms.pseudonymise(docs, pseudonyms.key_of(spark)).select(docs.columns)
 
 
@@ -56,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
+    send_small_batches(spark)
     return packing.pack_documents(docs)[1]
 
 

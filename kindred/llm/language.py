@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 LETTERS = 60  # symbols of the models' alphabet beside the gap between words and 'other letter'
 SAMPLE_DOCS, SAMPLE_CHARS = 60, 30_000  # per language: bounds of the labelled sample
 WINDOW = 512  # symbols parsed from a fresh phrase; windows of many texts are parsed side by side
-CHUNK = 1_000_000  # characters encoded at once, which bounds the memory of a task
+CHUNK = 250_000  # characters encoded at once, which bounds the memory of a task
 GAP, OTHER = 0, 1
 
 

@@ -29,6 +29,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NODES = 3000   # fillings that the search tries in all
+HELD = 500_000 # tokens that a task gathers before it passes them on
 BRANCHES = 3   # fillings tried around one largest piece
 
 
@@ -61,7 +62,7 @@ def tokenised_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str
                     part = ids[start:first if piece == 0 else start + capacity]
                     rows.append((doc_id, piece, start, len(part), part.tobytes()))
                 held += len(ids)
-                if held > 4_000_000:
+                if held > HELD:
                     yield pd.DataFrame(rows, columns=COLUMNS)
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=COLUMNS)
