@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _ratio(dot: Column, norm_a: Column, norm_b: Column) -> Column:
+def cosine_ratio(dot: Column, norm_a: Column, norm_b: Column) -> Column:
     """dot / (norm_a * norm_b), null when a norm is zero or missing."""
     return F.when((norm_a > 0) & (norm_b > 0), dot / (norm_a * norm_b))
 
@@ -35,7 +35,7 @@ def score_against_target(weights: DataFrame, name_col: str) -> DataFrame:
     agg = joined.groupBy(name_col).agg(
         F.sum(F.col("weight") * F.coalesce(F.col("target_weight"), F.lit(0.0))).alias("dot"),
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    return agg.select(name_col, _ratio(F.col("dot"), F.col("norm"), target_norm).alias("score"), "norm")
+    return agg.select(name_col, cosine_ratio(F.col("dot"), F.col("norm"), target_norm).alias("score"), "norm")
 
 
 def term_contributions(weights: DataFrame, name_col: str) -> DataFrame:
@@ -50,7 +50,7 @@ def term_contributions(weights: DataFrame, name_col: str) -> DataFrame:
     author_norms = norms(authors, [name_col])
     shared = authors.join(F.broadcast(target), "term").join(author_norms, name_col)
     return shared.select(name_col, "term",
-                         _ratio(F.col("weight") * F.col("target_weight"), F.col("norm"), target_norm)
+                         cosine_ratio(F.col("weight") * F.col("target_weight"), F.col("norm"), target_norm)
                          .alias("contribution"))
 
 
@@ -59,4 +59,4 @@ def array_cosine(u: Column, v: Column) -> Column:
     dot = F.aggregate(F.zip_with(u, v, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     nu = F.sqrt(F.aggregate(u, F.lit(0.0), lambda acc, x: acc + x * x))
     nv = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    return _ratio(dot, nu, nv)
+    return cosine_ratio(dot, nu, nv)

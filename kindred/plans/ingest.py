@@ -27,7 +27,7 @@ def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str, sites: list[st
 
     Rows with a valid integer Id go to ``<out_dir>/qa_<users|posts|comments>.parquet`` with
     ``site`` and ``source_file`` columns; rows without one go, with their line text, to ``<out_dir>/quarantine``.
-    Returns one row per (site, file): rows_read, rows_accepted, rows_rejected.
+    Returns one row per site's full host name and file: (site, file, rows_read, rows_accepted, rows_rejected).
     """
     summaries = []
     for file_name, table in TABLE_NAMES.items():
@@ -42,7 +42,7 @@ def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str, sites: list[st
         (rows.where(~F.col("valid_id"))
          .select("site", "file", F.col("_raw_id").alias("raw_id"), "line")
          .write.mode("append").parquet(f"{out_dir}/quarantine"))
-        summaries.append(rows.groupBy("site", "file").agg(
+        summaries.append(rows.groupBy(F.col("host").alias("site"), "file").agg(
             F.count("*").alias("rows_read"),
             F.count_if("valid_id").alias("rows_accepted"),
             F.count_if(~F.col("valid_id")).alias("rows_rejected")))

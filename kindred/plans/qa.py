@@ -16,7 +16,8 @@ from kindred.functions.text import QA_RULES, strip_markup
 from kindred.operators import corpus
 from kindred.operators.neighbors import approximate_neighbors, exact_neighbors
 from kindred.operators.ranking import rank_by, top_k, top_k_per_group
-from kindred.operators.similarity import score_against_target, term_contributions
+from kindred.operators.similar import similar_pairs
+from kindred.operators.similarity import cosine_ratio, score_against_target, term_contributions
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
                                          inverse_document_frequency, qa_author_term_counts,
                                          qa_user_term_counts, term_statistics, tfidf, vocabulary,
@@ -305,25 +306,33 @@ def multi_target_match(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
                         (F.col("tf") * idf_in(F.coalesce(F.col("adf"), F.lit(0)))).alias("tw"),
                         F.coalesce(F.col("adf"), F.lit(0)).alias("adf")))
     target_norm = target_w.groupBy("target_id").agg(F.sqrt(F.sum(F.col("tw") ** 2)).alias("tn"))
-    # Author norms when the term is not the target's, corrected below on shared terms.
-    base = (author_tf.join(author_df, "term")
-            .groupBy("username").agg(F.sum((F.col("tf") * idf_out(F.col("adf"))) ** 2).alias("nsq")))
+    # Author norms when the term is not the target's, corrected below on shared terms. A term that
+    # every author uses weighs nothing for a target that holds it too.
+    everywhere = F.col("adf") + 1 == n
+    base = (author_tf.join(author_df, "term").groupBy("username")
+            .agg(F.sum((F.col("tf") * idf_out(F.col("adf"))) ** 2).alias("nsq"), F.count("*").alias("terms"),
+                 F.count_if(~everywhere).alias("telling")))
     shared = (author_tf.join(target_w, "term")
               .groupBy("target_id", "username")
               .agg(F.sum(F.col("tf") * idf_in(F.col("adf")) * F.col("tw")).alias("dot"),
                    F.sum((F.col("tf") * idf_in(F.col("adf"))) ** 2
-                         - (F.col("tf") * idf_out(F.col("adf"))) ** 2).alias("dn")))
-    scored = (shared.join(base, "username").join(target_norm, "target_id")
-              .select("target_id", "username",
-                      (F.col("dot") / (F.sqrt(F.col("nsq") + F.col("dn")) * F.col("tn"))).alias("score")))
+                         - (F.col("tf") * idf_out(F.col("adf"))) ** 2).alias("dn"),
+                   F.count_if(everywhere).alias("weightless")))
+    has_norm = F.col("terms") > F.coalesce(F.col("weightless"), F.lit(0))
+    norm = F.sqrt(F.greatest(F.col("nsq") + F.col("dn"), F.lit(0.0)))
+    live_targets = target_norm.where(F.col("tn") > 0)
+    scored = (shared.join(base, "username").join(live_targets, "target_id").where(has_norm)
+              .select("target_id", "username", F.coalesce(cosine_ratio(F.col("dot"), norm, F.col("tn")), F.lit(0.0)).alias("score")))
     # Authors sharing no term score 0 and rank by name; the first 2k names suffice to fill
-    # any target's top k, whatever its positive scores are. Each of those names is paired
-    # with every target that has a non-zero vector (the target ids arrive as one array).
-    pool = top_k(base.select("username"), [F.asc("username")], 2 * k).select("username")
-    live_targets = target_norm.where(F.col("tn") > 0).select("target_id")
-    target_ids = live_targets.select(F.collect_list("target_id")).scalar()
-    zeros = pool.select(F.explode(target_ids).alias("target_id"), "username").withColumn("score", F.lit(0.0))
-    candidates = (scored.join(live_targets, "target_id", "left_semi").unionByName(zeros)
+    # any target's top k, whatever its positive scores are. Authors who only use words that
+    # everyone uses may have no norm for some targets, so as many of them are added.
+    pool = top_k_per_group(base.select("username", "terms", (F.col("telling") > 0).alias("_telling")), ["_telling"],
+                           [F.asc("username")], 2 * k)
+    names = pool.select(F.collect_list(F.struct("username", "terms"))).scalar()
+    zeros = (live_targets.select("target_id", F.explode(names).alias("_a")).select("target_id", "_a.*")
+             .join(shared.select("target_id", "username", "weightless"), ["target_id", "username"], "left").where(has_norm)
+             .select("target_id", "username", F.lit(0.0).alias("score")))
+    candidates = (scored.unionByName(zeros)
                   .groupBy("target_id", "username").agg(F.max("score").alias("score")))
     ranked = top_k_per_group(candidates, ["target_id"], [F.desc("score"), F.asc("username")], k)
     return ranked.select("target_id", F.col("rank").cast("long"), "username", "score")
@@ -433,6 +442,13 @@ def author_neighbors(spark: SparkSession, tables_dir: str, k: int = 5, block_siz
     return exact_neighbors(w.weights.where(~F.col("is_target")), k=k, block_size=block_size)
 
 
+def author_neighbors_threshold(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Every pair of Q&A authors whose writing is more similar than ``threshold``, to find
+    several accounts of one person: (name_a, name_b, score), name_a < name_b."""
+    w = qa_weights(spark, tables_dir)
+    return similar_pairs(w.weights.where(~F.col("is_target")), threshold)
+
+
 def author_neighbors_approx(spark: SparkSession, tables_dir: str, k: int = 5, top_terms: int = 16,
                             block_size: int = 256) -> DataFrame:
     """Like :func:`author_neighbors`, but authors are compared only when they share one of

@@ -4,8 +4,11 @@ odd tables (nulls, repeated rows, repeated keys)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparing import assert_same_rows, duck, rows_of_spark, tables_dir
+from kindred.operators.neighbors import exact_neighbors
+from kindred.operators.similar import similar_pairs
 from kindred.plans import qa, qa_sql
 
 CASES = [
@@ -77,6 +80,34 @@ def test_multi_target_equals_one_target_at_a_time(spark):
         assert [g for g in got if g[0] == t] == want
 
 
+def test_words_that_everyone_uses_weigh_nothing_for_any_target(spark, tmp_path):
+    # Made up: two authors and two targets; the only word of one author and target is everyone's.
+    source = "allsites/demo.example.com.7zFOLDER/Users.xml"
+    users = [(1, source, "ann", "saw"), (2, source, "bob", "saw plane"), (3, source, "cid", "saw")]
+    spark.createDataFrame(users, "user_id long, source_file string, display_name string, about_me string") \
+        .write.parquet(f"{tmp_path}/qa_users.parquet")
+    none = "source_file string, owner_user_id long, user_id long, post_id long, comment_id long, tags string, body string, text string"
+    for table in ("qa_posts", "qa_comments"):
+        spark.createDataFrame([], none).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.createDataFrame([(1, 1, "saw"), (2, 1, "saw plane"), (3, 1, "plane"), (4, 1, "")],
+                          "target_id long, line_no long, text string").write.parquet(f"{tmp_path}/target_lines.parquet")
+    got = rows_of_spark(qa.multi_target_match(spark, str(tmp_path)))
+    want = [(t, r.rank, r.username, round(r.score, 6)) for t in (1, 2, 3, 4)
+            for r in qa.qa_author_match(spark, str(tmp_path), target_id=t).collect()]
+    assert got == sorted(want, key=repr) and {r[0] for r in got} == {2, 3}
+
+
+def test_pairs_above_thresholds_equal_all_pairs(spark):
+    weights = qa.qa_weights(spark, tables_dir("odd")).weights.where("not is_target")
+    extra = weights.where("username = 'Community'").select("is_target", F.lit("Made-up copy").alias("username"), "term", "tf", "weight")
+    weights = weights.unionByName(extra)
+    everyone = {(r.username, r.neighbor): r.score for r in exact_neighbors(weights, k=10_000).collect() if r.username < r.neighbor}
+    for threshold in (0.05, 0.2, 0.5, 0.8):
+        got = {(r.name_a, r.name_b): r.score for r in similar_pairs(weights, threshold).collect()}
+        assert set(got) == {p for p, s in everyone.items() if s > threshold} and got
+        assert all(abs(everyone[p] - s) < 1e-9 for p, s in got.items())
+
+
 def test_site_stats_counts(spark):
     got = {r.site: r for r in qa.qa_site_stats(spark, tables_dir("sf0.001")).collect()}
     con = duck("sf0.001")
@@ -112,8 +143,6 @@ def test_approximate_neighbors_keep_exact_scores_and_recall(spark):
 
 
 def test_neighbors_do_not_depend_on_block_and_chunk_sizes(spark):
-    from pyspark.sql import functions as F
-    from kindred.operators.neighbors import exact_neighbors
     weights = qa.qa_weights(spark, tables_dir("sf0.001")).weights.where(~F.col("is_target"))
     small = exact_neighbors(weights, k=5, block_size=7, chunk_terms=13)
     assert_same_rows(small, duck("sf0.001"), qa_sql.AUTHOR_NEIGHBORS_SQL)
