@@ -10,14 +10,19 @@ row. Library code never deletes; compaction is a batch job writing a new folder.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kindred.operators import corpus
 from kindred.plans.forum import author_term_counts, best_authors
-from kindred.functions.text import FORUM_RULES, utc_date
+from kindred.functions.text import FORUM_RULES
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import count_terms, document_count, tfidf, vocabulary, with_target
 
@@ -71,15 +76,21 @@ def current_from_log(log: DataFrame) -> DataFrame:
     return corpus.current_comments(log.select(*corpus.FORUM_COLUMNS))
 
 
-SNAPSHOTS = "_snapshots"
+SNAPSHOTS, RUNS = "_snapshots", "_runs"
 
 
-def _snapshot_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Complete snapshots of a comment log, in any store Spark writes to: last covered epoch -> folder."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{SNAPSHOTS}/upto=*/_SUCCESS")
+def _complete_folders(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
+    """Folders under ``<table_dir>/<kind>`` that were written to the end, in any store Spark writes
+    to: epoch -> folder. Of several attempts at one epoch, one is taken."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{kind}/*/_SUCCESS")
     files = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    folders = [f.getPath().getParent() for f in files or []]
-    return {int(f.getName().removeprefix("upto=").split("-")[0]): f.toString() for f in folders}
+    folders = sorted((f.getPath().getParent() for f in files or []), key=lambda f: f.getName(), reverse=True)
+    return {int(f.getName().split("=")[1].split("-")[0]): f.toString() for f in folders}
+
+
+def _snapshot_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Complete snapshots of a log: last covered epoch -> folder."""
+    return _complete_folders(spark, table_dir, SNAPSHOTS)
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
@@ -112,8 +123,6 @@ def compact_comment_log(spark: SparkSession, table_dir: str, upto_epoch: int) ->
     """Write the current comments up to ``upto_epoch`` as a snapshot of the log, so later
     reads start from it instead of every epoch. Each attempt writes its own folder and only
     complete ones are read; older files are kept, never deleted."""
-    import uuid
-
     if upto_epoch in _snapshot_epochs(spark, table_dir):
         return
     log = read_comment_log(spark, table_dir)
@@ -156,39 +165,52 @@ def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkp
 # Distinct comments per community and day
 # ---------------------------------------------------------------------------------------
 
+def _move_count(key: tuple, captures: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State per comment: where its latest capture counts. A later capture elsewhere moves the count."""
+    known = state.get if state.exists else None
+    latest = known
+    for rows in captures:
+        row = rows.loc[rows["retrieved"].idxmax()]
+        if latest is None or row["retrieved"] > latest[0]:
+            latest = (int(row["retrieved"]), row["community"], int(row["day"]))
+    if latest is known:
+        return
+    state.update(latest)
+    changes = [(latest[1], latest[2], 1)] + ([(known[1], known[2], -1)] if known else [])
+    if not known or known[1:] != latest[1:]:
+        yield pd.DataFrame(changes, columns=["community", "day", "change"])
+
+
 def community_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           lateness: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                           max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
     """Stream distinct comment counts per (community, UTC day of writing).
 
-    Counts are exact for any arrival order: every id ever seen stays in the de-duplication
-    state, so a repeat or a later capture never counts twice. ``lateness`` trades that for a
-    bounded state: with a watermark that far behind the latest writing time, ids are
-    de-duplicated on (comment_id, created_utc) while within it, and later rows don't count.
-    Counts per (community, day) are kept in the aggregation state and each micro-batch
-    appends the groups it changed; readers take the newest count per group.
+    Counts are exact for any arrival order: each comment's latest capture is kept as state, so a
+    repeat never counts again, and a later capture in another community or with another day takes
+    the comment's count along. Each micro-batch writes by how much it changed the counts of which
+    groups; readers add these changes up.
     """
-    stream = comment_stream(spark, source_dir, max_files_per_trigger)
-    if lateness is None:
-        rows = stream.dropDuplicates(["comment_id"])
-    else:
-        rows = stream.withWatermark("created_utc", lateness).dropDuplicates(["comment_id", "created_utc"])
-    counts = (rows.groupBy("community", utc_date(F.col("created_utc")).alias("day"))
-              .agg(F.count("*").alias("comments")))
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        _append(batch, table_dir, epoch)
+    day = F.floor(F.unix_micros("created_utc") / F.lit(86_400_000_000)).cast("int")
+    captures = comment_stream(spark, source_dir, max_files_per_trigger).select(
+        "comment_id", F.unix_micros("retrieved_on").alias("retrieved"), "community", day.alias("day"))
+    changes = captures.groupBy("comment_id").applyInPandasWithState(
+        _move_count, "community string, day int, change long", "retrieved long, community string, day int",
+        "append", GroupStateTimeout.NoTimeout)
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        _write_run(batch.groupBy("community", "day").agg(F.sum("change").alias("comments")), table_dir, epoch)
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_summed(spark, table_dir, ["community", "day"], ["comments"], epoch)
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    q = (changes.writeStream.outputMode("append").foreachBatch(add)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return _run(q)
 
 
 def read_community_daily(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Newest count per (community, day)."""
-    log = read_log(spark, table_dir)
-    latest = F.max_by(F.col("comments"), F.struct("epoch", "comments"))
-    return (log.groupBy("community", "day").agg(latest.alias("comments"))
-            .select("community", "day", F.col("comments").cast("long")))
+    """Comments per (community, day) so far."""
+    return (read_summed(spark, table_dir, ["community", "day"], ["comments"]).where("comments > 0")
+            .select("community", F.date_from_unix_date("day").alias("day"), "comments"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -261,37 +283,34 @@ def _rank(author_tf: DataFrame, authors: DataFrame, target_text: DataFrame, k: i
     return best_authors(score_against_target(weights, "author"), k).select("author", "score", "rank")
 
 
-def _append_run(df: DataFrame, table_dir: str, epoch: int, run: str) -> None:
-    (df.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("run", F.lit(run))
-     .write.mode("append").partitionBy("epoch", "run").parquet(table_dir))
+def _write_run(df: DataFrame, table_dir: str, epoch: int) -> None:
+    """Write one attempt at an epoch into a folder of its own, which counts once it is complete."""
+    df.write.mode("errorifexists").parquet(f"{table_dir}/{RUNS}/epoch={epoch}-{uuid.uuid4().hex}")
 
 
-def _one_run_per_epoch(log: DataFrame) -> DataFrame:
-    """Rows of one attempt per epoch: a micro-batch replayed after a failure wrote the
-    same rows again under another run id, and only the first run is kept."""
-    first = log.groupBy("epoch").agg(F.min("run").alias("run"))
-    return log.join(F.broadcast(first), ["epoch", "run"], "left_semi")
+def _read_runs(spark: SparkSession, table_dir: str, after: int, upto: int | None = None) -> DataFrame | None:
+    """Rows of one complete attempt for each epoch behind ``after``, so that neither a replayed
+    micro-batch nor one that was cut off while writing counts. None without such epochs."""
+    runs = _complete_folders(spark, table_dir, RUNS)
+    chosen = [path for epoch, path in runs.items() if epoch > after and (upto is None or epoch <= upto)]
+    return spark.read.parquet(*chosen) if chosen else None
 
 
 def read_summed(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame:
     """Totals per key of a signed delta log: the newest snapshot plus the deltas after it."""
     snapshot, upto = _latest_snapshot(spark, table_dir)
-    deltas = _one_run_per_epoch(spark.read.parquet(table_dir).where(F.col("epoch") > upto)).select(*keys, *values)
-    rows = deltas if snapshot is None else snapshot.select(*keys, *values).unionByName(deltas)
+    parts = [df.select(*keys, *values) for df in (snapshot, _read_runs(spark, table_dir, upto)) if df is not None]
+    rows = parts[0].unionByName(parts[-1]) if len(parts) > 1 else parts[0]
     return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def compact_summed(spark: SparkSession, table_dir: str, keys: list[str], values: list[str], upto_epoch: int) -> None:
     """Write the totals up to ``upto_epoch`` as a snapshot (keys whose totals are all zero
     are left out); later reads add only newer deltas. Nothing is deleted."""
-    import uuid
-
     if upto_epoch in _snapshot_epochs(spark, table_dir):
         return
     snapshot, upto = _latest_snapshot(spark, table_dir)
-    deltas = _one_run_per_epoch(spark.read.parquet(table_dir)
-                                .where((F.col("epoch") > upto) & (F.col("epoch") <= upto_epoch)))
-    rows = deltas.select(*keys, *values)
+    rows = _read_runs(spark, table_dir, upto, upto_epoch).select(*keys, *values)
     if snapshot is not None:
         rows = snapshot.select(*keys, *values).unionByName(rows)
     totals = rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
@@ -310,17 +329,14 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
     counts are kept as a log of signed deltas (``<work_dir>/term_deltas``) next to per-author
     body counts (``<work_dir>/author_deltas``), which decide who has a document. The
     captures themselves go to ``<work_dir>/comments``; each ranking is appended to
-    ``<work_dir>/rankings``. Every write of an epoch carries a run id and readers keep one
-    run per epoch, so a replayed micro-batch is not counted twice.
+    ``<work_dir>/rankings``. Readers take one complete attempt per epoch, so a replayed
+    micro-batch is not counted twice.
     """
-    import uuid
-
     target_text = target_text.persist()
     comments_dir, terms_dir = f"{work_dir}/comments", f"{work_dir}/term_deltas"
     authors_dir, rankings_dir = f"{work_dir}/author_deltas", f"{work_dir}/rankings"
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        run = uuid.uuid4().hex
         new = corpus.current_comments(batch).select("comment_id", "author", "body", "retrieved_on")
         before = read_comment_log(spark, comments_dir, before_epoch=epoch)
         if before is not None:
@@ -344,15 +360,15 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
         bodies = changes.groupBy("author").agg(
             F.sum(F.when(F.col("body").isNotNull(), F.col("sign")).otherwise(0)).alias("d_bodies"),
             F.sum(F.when(F.length("body") > 0, F.col("sign")).otherwise(0)).alias("d_nonempty"))
-        _append_run(terms, terms_dir, epoch, run)
-        _append_run(bodies, authors_dir, epoch, run)
+        _write_run(terms, terms_dir, epoch)
+        _write_run(bodies, authors_dir, epoch)
         _append(corpus.current_comments(batch), comments_dir, epoch)
         wins.unpersist()
         tf = (read_summed(spark, terms_dir, ["author", "term"], ["dtf"])
               .where(F.col("dtf") > 0).withColumnRenamed("dtf", "tf"))
         stats = read_summed(spark, authors_dir, ["author"], ["d_bodies", "d_nonempty"])
         authors = stats.where((F.col("d_bodies") >= 2) | (F.col("d_nonempty") > 0)).select("author")
-        _append(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
+        _write_run(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_comment_log(spark, comments_dir, epoch)
             compact_summed(spark, terms_dir, ["author", "term"], ["dtf"], epoch)
@@ -365,6 +381,5 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
 
 def read_latest_ranking(spark: SparkSession, rankings_dir: str) -> DataFrame:
     """The ranking written by the newest micro-batch."""
-    log = read_log(spark, rankings_dir)
-    newest = log.select(F.max("epoch")).scalar()
-    return log.where(F.col("epoch") == newest).select("author", "score", "rank").distinct()
+    newest = max(_complete_folders(spark, rankings_dir, RUNS))
+    return _read_runs(spark, rankings_dir, newest - 1, newest).select("author", "score", "rank")
