@@ -31,10 +31,13 @@ ENTITY_DECODING = (
 # A token is a maximal run of ASCII letters, digits and '_' ('café' gives 'caf').
 TOKEN_PATTERN = r"[A-Za-z0-9_]+"
 
-# True when markup removal on this text alone could differ from removal on a longer text
-# that continues after it: an element, comment or tag is opened and not closed.
-OPEN_MARKUP_PATTERN = (
-    r"(?is)<script\b(?!.*?</script>)|<style\b(?!.*?</style>)|<!--(?!.*?-->)|<[/!?]?[a-z][^>]*\z"
+# Each kind of markup that MARKUP_PATTERN removes: what shows that a text leaves it open, and what
+# closes it in a later text.
+MARKUP_KINDS = (
+    (r"(?is)<script\b(?!.*?</script>)", r"(?i)</script>"),
+    (r"(?is)<style\b(?!.*?</style>)", r"(?i)</style>"),
+    (r"(?s)<!--(?!.*?-->)", "-->"),
+    (r"(?i)<[/!?]?[a-z][^>]*\z", ">"),
 )
 
 PROFILE_URL_PREFIX = "https://forum.example.com/user/"
@@ -50,8 +53,9 @@ def strip_markup(text: Column) -> Column:
 
 
 def may_open_markup(text: Column) -> Column:
-    """Whether text ends inside markup, so that cleaning it apart from what follows is unsafe."""
-    return F.coalesce(text.rlike(OPEN_MARKUP_PATTERN), F.lit(False))
+    """Whether text leaves markup open, so that cleaning it could depend on what follows."""
+    left_open = [text.rlike(opening) for opening, _ in MARKUP_KINDS]
+    return F.coalesce(left_open[0] | left_open[1] | left_open[2] | left_open[3], F.lit(False))
 
 
 def tokenize(text: Column) -> Column:

@@ -11,10 +11,10 @@ author: tokens are counted per fragment and the counts are summed per author.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.text import TokenRules, may_open_markup
+from kindred.functions.text import MARKUP_KINDS, TokenRules, may_open_markup
 from kindred.operators import corpus
 from kindred.operators.ranking import rank_by
 from kindred.sources.sinks import store
@@ -35,43 +35,64 @@ def count_terms(df: DataFrame, text_col: str, rules: TokenRules, keys: list[str]
             .groupBy(*keys, "term").agg(F.count("*").alias("tf")))
 
 
-def _fragment_term_counts(fragments: DataFrame, members: DataFrame, doc_keys: list[str],
-                          rules: TokenRules, assemble, work_dir: str | None = None) -> DataFrame:
-    """Term counts per document, where a document is the fragments of its member users.
+def fragment_term_counts(fragments: DataFrame, members: DataFrame, doc_keys: list[str], owner: list[str],
+                         order: list[str], sep: str, rules: TokenRules, work_dir: str | None = None) -> DataFrame:
+    """Term counts per document, where a document is the fragments of its members: (*doc_keys, term, tf).
 
-    ``members`` maps (site, user_id) to the document keys. Fragments are tokenised one by
-    one and counts summed per document; that equals tokenising the assembled document
-    unless markup opened in one fragment closes in a later one. Documents with such a
-    fragment are assembled by ``assemble(fragments, members)`` and tokenised whole.
+    ``members`` maps ``owner``, which says whose a fragment is, to ``doc_keys``; a document joins
+    its fragments by ``sep`` in the order of ``owner`` and ``order``. Fragments are tokenised one
+    by one and counts summed per document. That equals tokenising the whole document except where
+    markup opened in one fragment closes in a later one: those fragments, and the ones between
+    them, are counted again as one text (see :func:`count_corrections`).
 
-    The text is read once: each fragment yields its kept terms plus a flag saying whether
-    its markup is left open; a fragment without kept terms still yields one row (null
-    term) so its flag is not lost. The per-user counts are written under ``work_dir``
-    when given, since both routes read them.
+    The counts per owner are written under ``work_dir`` when given, since two steps read them.
     """
-    frag = corpus.spread(fragments.where(F.col("user_id").isNotNull() & (F.col("text") != "")))
+    frag = corpus.spread(fragments.dropna(subset=owner).where(F.col("text") != ""))
     flag = may_open_markup(F.col("text")) if rules.strip_markup else F.lit(False)
     # Flag and token array are computed below the explode: expressions written next to a
     # generator would be evaluated once per generated row.
-    per_fragment = frag.select("site", "user_id", flag.alias("_open"), rules.terms(F.col("text")).alias("_terms"))
-    rows = (per_fragment.select("site", "user_id", "_open", F.explode_outer("_terms").alias("_t"))
-            .select("site", "user_id", "_open", F.when(rules.keep(F.col("_t")), F.col("_t")).alias("term")))
-    per_user = rows.groupBy("site", "user_id", "term").agg(F.count("term").alias("tf"), F.max("_open").alias("_open"))
+    per_fragment = frag.select(*owner, flag.alias("_open"), rules.terms(F.col("text")).alias("_terms"))
+    rows = (per_fragment.select(*owner, "_open", F.explode_outer("_terms").alias("_t"))
+            .select(*owner, "_open", F.when(rules.keep(F.col("_t")), F.col("_t")).alias("term")))
+    per_owner = rows.groupBy(*owner, "term").agg(F.count("term").alias("tf"), F.max("_open").alias("_open"))
     if work_dir:
-        per_user = store(per_user, f"{work_dir}/user_term_counts")
-    counted = per_user.where(F.col("term").isNotNull())
-    per_doc = (counted.join(members, ["site", "user_id"])
-               .groupBy(*doc_keys, "term").agg(F.sum("tf").alias("tf")))
-    if not rules.strip_markup:
-        return per_doc
-    open_users = per_user.where(F.col("_open")).select("site", "user_id").distinct()
-    open_docs = members.join(open_users, ["site", "user_id"]).select(*doc_keys).distinct()
-    open_members = members.join(open_docs, doc_keys, "left_semi")
-    users = open_members.select("site", "user_id").distinct()
-    whole_docs = assemble(fragments.where(F.col("user_id").isNotNull() & (F.col("text") != ""))
-                          .join(users, ["site", "user_id"], "left_semi"), open_members)
-    whole = count_terms(whole_docs, "text", rules, doc_keys)
-    return per_doc.join(open_docs, doc_keys, "left_anti").unionByName(whole)
+        per_owner = store(per_owner, f"{work_dir}/owner_term_counts")
+    counted = per_owner.where(F.col("term").isNotNull()).join(members, owner).select(*doc_keys, "term", "tf")
+    if rules.strip_markup:
+        open_docs = members.join(per_owner.where("_open").select(*owner).distinct(), owner).select(*doc_keys).distinct()
+        placed = frag.join(members.join(open_docs, doc_keys, "left_semi"), owner)
+        counted = counted.unionByName(count_corrections(placed, doc_keys, [*owner, *order], sep, rules))
+    return counted.groupBy(*doc_keys, "term").agg(F.sum("tf").alias("tf")).where("tf > 0")
+
+
+def count_corrections(placed: DataFrame, doc_keys: list[str], order: list[str], sep: str, rules: TokenRules) -> DataFrame:
+    """What joining fragments changes in their documents' term counts: (*doc_keys, term, tf), signed.
+
+    A fragment that leaves markup open is joined with those up to the first that could close it;
+    overlapping stretches become one. Markup never reaches beyond such a stretch, so each is
+    counted by itself. Only marks and order keys are sorted per document; texts move for the
+    stretches alone, and markup that nothing closes joins nothing.
+    """
+    text = F.col("text")
+    marks = [F.struct(text.rlike(o).alias("opens"), text.rlike(c).alias("closes")).alias(f"_m{i}") for i, (o, c) in enumerate(MARKUP_KINDS)]
+    identity = [*order, "_head", "_hash"]  # equal order keys are ordered by text
+    named = placed.withColumns({"_head": F.substring(text, 1, 64), "_hash": F.xxhash64(text)})
+    forward = Window.partitionBy(*doc_keys).orderBy(*identity)
+    backward = Window.partitionBy(*doc_keys).orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*doc_keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    closing = [F.when(F.col(f"_m{i}.opens"), F.last(F.when(F.col(f"_m{i}.closes"), F.col("_at")), ignorenulls=True).over(backward))
+               for i in range(len(marks))]
+    stretches = (named.select(*dict.fromkeys([*doc_keys, *identity]), *marks).withColumn("_at", F.row_number().over(forward))
+                 .withColumn("_end", F.greatest(*closing)).withColumn("_reached", F.max("_end").over(earlier))
+                 .withColumn("_new", F.coalesce(F.col("_at") > F.col("_reached"), F.lit(True)).cast("int"))
+                 .withColumn("_stretch", F.col("_new") + F.coalesce(F.sum("_new").over(earlier), F.lit(0)))
+                 .where(F.col("_end").isNotNull() | (F.col("_new") == 0))
+                 .select(*dict.fromkeys([*doc_keys, *identity]), "_at", "_stretch"))
+    texts = named.join(stretches.select(*identity).distinct(), identity, "left_semi").select(*identity, "text").dropDuplicates(identity)
+    pieces = stretches.join(texts, identity)
+    joined = pieces.groupBy(*doc_keys, "_stretch").agg(corpus.ordered_concat(["_at"], "text", sep).alias("text"))
+    alone = count_terms(pieces, "text", rules, doc_keys).withColumn("tf", -F.col("tf"))
+    return count_terms(joined, "text", rules, doc_keys).unionByName(alone)
 
 
 def qa_author_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules,
@@ -79,28 +100,15 @@ def qa_author_term_counts(fragments: DataFrame, directory: DataFrame, rules: Tok
     """Term counts of every Q&A author document (users merged by display name):
     (username, term, tf). Equal to tokenising :func:`corpus.author_documents`."""
     members = directory.select("site", "user_id", F.col("display_name").alias("username"))
-
-    def assemble(frag: DataFrame, chosen: DataFrame) -> DataFrame:
-        chosen_dir = chosen.select("site", "user_id", F.col("username").alias("display_name"))
-        return corpus.author_documents(corpus.user_documents(frag, chosen_dir))
-
-    return _fragment_term_counts(fragments, members, ["username"], rules, assemble, work_dir)
+    return fragment_term_counts(fragments, members, ["username"], ["site", "user_id"], ["kind", "seq"], " ", rules, work_dir)
 
 
 def qa_user_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules,
                         work_dir: str | None = None) -> DataFrame:
     """Term counts of every Q&A user document (one per site and user id):
     (site, user_id, term, tf). Equal to tokenising :func:`corpus.user_documents`."""
-    members = directory.select("site", "user_id").distinct() \
-        .select("site", "user_id", F.col("site").alias("doc_site"), F.col("user_id").alias("doc_user"))
-
-    def assemble(frag: DataFrame, chosen: DataFrame) -> DataFrame:
-        chosen_dir = chosen.select("site", "user_id", F.lit("").alias("display_name")).distinct()
-        docs = corpus.user_documents(frag, chosen_dir)
-        return docs.select(F.col("site").alias("doc_site"), F.col("user_id").alias("doc_user"), "text")
-
-    counts = _fragment_term_counts(fragments, members, ["doc_site", "doc_user"], rules, assemble, work_dir)
-    return counts.select(F.col("doc_site").alias("site"), F.col("doc_user").alias("user_id"), "term", "tf")
+    members = directory.select("site", "user_id").distinct()
+    return fragment_term_counts(fragments, members, ["site", "user_id"], ["site", "user_id"], ["kind", "seq"], " ", rules, work_dir)
 
 
 def with_target(author_tf: DataFrame, target_tf: DataFrame, name_col: str) -> DataFrame:
