@@ -1,14 +1,13 @@
-"""Topic models: LDA input vectors, fitting, topic tables, mixtures and fit metrics."""
+"""Topic models: document vectors, fitting, topic tables and mixtures."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from kindred.operators import variational
+from kindred.operators.variational import Topics
+from kindred.sources.sinks import store
 
 SEED = 42
 DOCS_PER_PARTITION = 20_000
@@ -16,48 +15,31 @@ DOCS_PER_PARTITION = 20_000
 
 def weight_vectors(weights: DataFrame, vocab: DataFrame, docs: DataFrame, keys: list[str],
                    path: str, partitions: int | None = None) -> DataFrame:
-    """One sparse ML vector of term weights per document: (*keys, features).
+    """One sparse vector of term weights per document: (*keys, indices, values).
 
     ``docs`` lists every document, so documents without vocabulary terms get an empty
-    vector. Entries are gathered per document (at most one per vocabulary term) as the
-    vector's struct form, written under ``path`` hash-partitioned by document and sorted
-    within partitions, and read back typed as vectors. The layout depends on the documents
-    alone, not on the machines, which makes fits
-    repeatable, and the written table is the model input read on every iteration.
+    vector. Entries are gathered per document (at most one per vocabulary term) and written under
+    ``path``, hash-partitioned by document and sorted within partitions. The layout depends on the
+    documents alone, not on the machines, which makes fits repeatable.
     """
-    size = vocab.select(F.count("*")).scalar().cast("int")
     entries = (weights.join(F.broadcast(vocab.select("term", "term_id")), "term")
                .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("_e")))
-    indices = F.coalesce(F.transform("_e", lambda e: e["term_id"]), F.array().cast("array<int>"))
-    values = F.coalesce(F.transform("_e", lambda e: e["weight"]), F.array().cast("array<double>"))
-    vec = docs.select(*keys).distinct().join(entries, keys, "left").select(
-        *keys, F.struct(F.lit(0).cast("tinyint").alias("type"), size.alias("size"),
-                        indices.alias("indices"), values.alias("values")).alias("features"))
+    vectors = docs.select(*keys).distinct().join(entries, keys, "left").select(
+        *keys, F.coalesce(F.transform("_e", lambda e: e["term_id"]), F.array().cast("array<int>")).alias("indices"),
+        F.coalesce(F.transform("_e", lambda e: e["weight"]), F.array().cast("array<double>")).alias("values"))
     n = partitions or 8 + docs.count() // DOCS_PER_PARTITION
-    vec.repartition(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
-    key_fields = [f for f in vec.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("features", VectorUDT())])
-    return vec.sparkSession.read.schema(schema).parquet(path)
+    return store(vectors.repartition(n, *keys).sortWithinPartitions(*keys), path)
 
 
-def fit_topics(vectors: DataFrame, k: int, max_iter: int = 10, seed: int = SEED,
-               subsampling_rate: float = 1.0) -> LDAModel:
-    """Latent Dirichlet allocation with the online optimizer (Hoffman, Blei and Bach, 2010).
-
-    Every iteration reads all documents unless a lower ``subsampling_rate`` is given.
-    """
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features", optimizer="online",
-              subsamplingRate=subsampling_rate)
-    return lda.fit(vectors)
+def fit_topics(vectors: DataFrame, vocab: DataFrame, k: int, keys: list[str], max_iter: int = 10, seed: int = SEED) -> Topics:
+    """Latent Dirichlet allocation; ``max_iter`` disjoint mini-batches together hold every document."""
+    return variational.fit(vectors, vocab.count(), k, max_iter, seed, keys)
 
 
-def topic_terms(model: LDAModel, vocab: DataFrame, n: int = 10) -> DataFrame:
+def topic_terms(model: Topics, vocab: DataFrame, n: int = 10) -> DataFrame:
     """The n heaviest words of every topic, one row each: (topic, rank, word, weight)."""
-    described = model.describeTopics(n)
-    pairs = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("_p", "_t"))
-    rows = pairs.select(F.col("topic").cast("int").alias("topic"), (F.col("_p") + 1).cast("int").alias("rank"),
-                        F.col("_t.termIndices").alias("term_id"), F.col("_t.termWeights").alias("weight"))
-    return (rows.join(vocab.select("term_id", F.col("term").alias("word")), "term_id")
+    rows = vocab.sparkSession.createDataFrame(model.heaviest(n), "topic int, rank int, term_id int, weight double")
+    return (vocab.select("term_id", F.col("term").alias("word")).join(F.broadcast(rows), "term_id")
             .select("topic", "rank", "word", "weight"))
 
 
@@ -76,11 +58,6 @@ def topic_word_weights(terms: DataFrame) -> DataFrame:
                                                                    x["weight"].alias("weight"))).alias("terms")))
 
 
-def topic_mixtures(model: LDAModel, vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """Each document's distribution over the topics: (*keys, mixture array<double>)."""
-    return model.transform(vectors).select(*keys, vector_to_array("topicDistribution").alias("mixture"))
-
-
 def score_mixtures(mixtures: DataFrame, name_col: str) -> DataFrame:
     """Cosine of every author's mixture to the target's: (<name_col>, score); all-zero
     mixtures score null.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.text import FORUM_RULES, profile_url, utc_date
 from kindred.operators import corpus
+from kindred.operators.influence import reply_influence
 from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
@@ -66,13 +67,7 @@ class ForumWeights:
     tf: DataFrame
     n_docs: Column
     weights: DataFrame
-    min_df: int
-    max_terms: int
-
-    @property
-    def vocab(self) -> DataFrame:
-        """(term_id, term, term_count, doc_freq), numbered."""
-        return vocabulary(self.tf, min_df=self.min_df, max_terms=self.max_terms)
+    vocab: DataFrame       # (term_id, term, term_count, doc_freq), stored
 
 
 def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df: int = FORUM_MIN_DF,
@@ -87,9 +82,9 @@ def forum_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_
     target_tf = count_terms(target, "text", FORUM_RULES, [])
     tf = store(with_target(author_term_counts(live), target_tf, "author"), f"{folder}/term_counts")
     n_docs = document_count(corpus.forum_document_authors(live)) + 1
-    kept = vocabulary(tf, min_df, max_terms)
+    kept = store(vocabulary(tf, min_df, max_terms), f"{folder}/vocabulary")
     weights = store(tfidf(tf, kept, n_docs, "author"), f"{folder}/weights")
-    return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, min_df=min_df, max_terms=max_terms)
+    return ForumWeights(tf=tf, n_docs=n_docs, weights=weights, vocab=kept)
 
 
 def forum_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = FORUM_MIN_DF) -> DataFrame:
@@ -249,3 +244,30 @@ def forum_community_shortlist(spark: SparkSession, tables_dir: str, k: int = 5,
     ranked = top_k_per_group(scores.where(F.col("score").isNotNull()).join(home, "author"), ["community"],
                              [F.desc("score"), F.asc("author")], k)
     return ranked.select("community", F.col("rank").cast("long"), "author", "score")
+
+
+def forum_reply_influence(spark: SparkSession, tables_dir: str, target_id: int = 1) -> DataFrame:
+    """Authors who draw replies from people matching the target, so that inviting them brings
+    others along: (author, score, influence, comments_answered), one row per live author.
+
+    ``score`` is the author's term-space cosine to the target, 0 without one. Attention starts
+    with the authors in proportion to it and follows their replies to other authors. Replies to
+    unknown comments don't count. Without any positive score the result is empty.
+    """
+    folder = new_output_dir(spark, "forum_reply_influence")
+    scored = score_against_target(forum_weights(spark, tables_dir, target_id, work_dir=folder).weights, "author")
+    live = store(corpus.live_comments(current(spark, tables_dir, "author", "parent_id")), f"{folder}/comments")
+    authors = (live.select("author").distinct().join(scored, "author", "left")
+               .select("author", F.coalesce("score", F.lit(0.0)).alias("score")))
+    authors = store(authors, f"{folder}/authors")
+    answers = (live.select("author", F.col("parent_id"))
+               .join(live.select(F.concat(F.lit("t1_"), "comment_id").alias("parent_id"), F.col("author").alias("parent")), "parent_id")
+               .where(F.col("author") != F.col("parent")))
+    replies = store(answers.groupBy("author", "parent", "parent_id").agg(F.count("*").alias("n")), f"{folder}/replies")
+    total = authors.select(F.sum("score")).scalar()
+    base = authors.where(total > 0).select("author", (F.col("score") / total).alias("base"))
+    influence = reply_influence(replies.groupBy("author", "parent").agg(F.sum("n").alias("n")), base)
+    answered = replies.groupBy(F.col("parent").alias("author")).agg(F.count_distinct("parent_id").alias("comments_answered"))
+    return (authors.where(total > 0).join(influence, "author", "left").join(answered, "author", "left")
+            .select("author", "score", F.coalesce("influence", F.lit(0.0)).alias("influence"),
+                    F.coalesce("comments_answered", F.lit(0)).alias("comments_answered")))

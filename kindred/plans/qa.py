@@ -17,8 +17,9 @@ from kindred.operators import corpus
 from kindred.operators.neighbors import approximate_neighbors, exact_neighbors
 from kindred.operators.ranking import rank_by, top_k, top_k_per_group
 from kindred.operators.similar import similar_pairs
-from kindred.operators.similarity import cosine_ratio, score_against_target, term_contributions
-from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, idf_column,
+from kindred.operators.similarity import score_against_target, term_contributions
+from kindred.operators.targets import best_per_target, ranking_quality, score_targets
+from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, fragment_term_counts,
                                          inverse_document_frequency, qa_author_term_counts,
                                          qa_user_term_counts, term_statistics, tfidf, vocabulary,
                                          with_target)
@@ -282,62 +283,39 @@ def qa_top_authors(spark: SparkSession, tables_dir: str, k: int = 5, target_id:
 def multi_target_match(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """For every target, its k best Q&A authors, each target with its own corpus and weights.
 
-    All targets are scored in one pass over the author counts. Target t adds one document,
-    so N is the number of authors plus one and a term's document frequency grows by one
-    when t holds it. An author's weights therefore differ between targets only on the
-    terms that target holds, and only those rows are joined per target.
+    All targets are scored in one pass over the author counts (see :mod:`kindred.operators.targets`).
     """
     # Author counts do not depend on the target: take them from the stored term counts.
     author_tf = qa_weights(spark, tables_dir).tf.where(~F.col("is_target")).select("username", "term", "tf")
     targets = corpus.target_documents(read_table(spark, tables_dir, "target_lines"))
-    target_tf = count_terms(targets, "text", QA_RULES, ["target_id"])
-    n = author_tf.select(F.count_distinct("username")).scalar() + 1
-    author_df = author_tf.groupBy("term").agg(F.count("*").alias("adf"))
-
-    def idf_out(adf: Column) -> Column:
-        return idf_column(n, adf)
-
-    def idf_in(adf: Column) -> Column:
-        return idf_column(n, adf + 1)
-
-    # Target weights: every target term, df counting the target itself.
-    target_w = (target_tf.join(author_df, "term", "left")
-                .select("target_id", "term",
-                        (F.col("tf") * idf_in(F.coalesce(F.col("adf"), F.lit(0)))).alias("tw"),
-                        F.coalesce(F.col("adf"), F.lit(0)).alias("adf")))
-    target_norm = target_w.groupBy("target_id").agg(F.sqrt(F.sum(F.col("tw") ** 2)).alias("tn"))
-    # Author norms when the term is not the target's, corrected below on shared terms. A term that
-    # every author uses weighs nothing for a target that holds it too.
-    everywhere = F.col("adf") + 1 == n
-    base = (author_tf.join(author_df, "term").groupBy("username")
-            .agg(F.sum((F.col("tf") * idf_out(F.col("adf"))) ** 2).alias("nsq"), F.count("*").alias("terms"),
-                 F.count_if(~everywhere).alias("telling")))
-    shared = (author_tf.join(target_w, "term")
-              .groupBy("target_id", "username")
-              .agg(F.sum(F.col("tf") * idf_in(F.col("adf")) * F.col("tw")).alias("dot"),
-                   F.sum((F.col("tf") * idf_in(F.col("adf"))) ** 2
-                         - (F.col("tf") * idf_out(F.col("adf"))) ** 2).alias("dn"),
-                   F.count_if(everywhere).alias("weightless")))
-    has_norm = F.col("terms") > F.coalesce(F.col("weightless"), F.lit(0))
-    norm = F.sqrt(F.greatest(F.col("nsq") + F.col("dn"), F.lit(0.0)))
-    live_targets = target_norm.where(F.col("tn") > 0)
-    scored = (shared.join(base, "username").join(live_targets, "target_id").where(has_norm)
-              .select("target_id", "username", F.coalesce(cosine_ratio(F.col("dot"), norm, F.col("tn")), F.lit(0.0)).alias("score")))
-    # Authors sharing no term score 0 and rank by name; the first 2k names suffice to fill
-    # any target's top k, whatever its positive scores are. Authors who only use words that
-    # everyone uses may have no norm for some targets, so as many of them are added.
-    pool = top_k_per_group(base.select("username", "terms", (F.col("telling") > 0).alias("_telling")), ["_telling"],
-                           [F.asc("username")], 2 * k)
-    names = pool.select(F.collect_list(F.struct("username", "terms"))).scalar()
-    zeros = (live_targets.select("target_id", F.explode(names).alias("_a")).select("target_id", "_a.*")
-             .join(shared.select("target_id", "username", "weightless"), ["target_id", "username"], "left").where(has_norm)
-             .select("target_id", "username", F.lit(0.0).alias("score")))
-    candidates = (scored.unionByName(zeros)
-                  .groupBy("target_id", "username").agg(F.max("score").alias("score")))
-    ranked = top_k_per_group(candidates, ["target_id"], [F.desc("score"), F.asc("username")], k)
+    ranked = best_per_target(score_targets(author_tf, count_terms(targets, "text", QA_RULES, ["target_id"])), k)
     return ranked.select("target_id", F.col("rank").cast("long"), "username", "score")
 
 
+def qa_match_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does a site's own question titles, used as target, rank the site's members first?
+
+    Titles are not part of author documents, so each site is a target with a known answer: per
+    site, its ranked members, the other ranked authors, and the share of pairs in which the member
+    scores higher (see :func:`kindred.operators.targets.ranking_quality`). A title is tokenised by
+    itself unless its markup stays open.
+    """
+    folder = new_output_dir(spark, "qa_match_backtest")
+    directory, fragments = _inputs(spark, tables_dir)
+    author_tf = store(qa_author_term_counts(fragments, directory, QA_RULES, folder), f"{folder}/author_counts")
+    posts = corpus.with_site(read_table(spark, tables_dir, "qa_posts"))
+    titles = posts.where("title is not null").select("site", "post_id", F.col("title").alias("text"))
+    sites = posts.select("site").distinct()
+    target_tf = store(fragment_term_counts(titles, sites.withColumn("target_id", F.col("site")), ["target_id"], ["site"],
+                                           ["post_id"], " ", QA_RULES), f"{folder}/title_counts")
+    scores = score_targets(author_tf, target_tf)
+    scores.shared = store(scores.shared, f"{folder}/scores")
+    members = directory.select(F.col("site").alias("target_id"), F.col("display_name").alias("username"))
+    quality = ranking_quality(scores, members).withColumnRenamed("target_id", "site")
+    return (sites.join(quality, "site", "left")
+            .select("site", F.coalesce("members", F.lit(0)).alias("members"), F.coalesce("others", F.lit(0)).alias("others"), "auc"))
+
+
 def author_pair_similarity(spark: SparkSession, tables_dir: str, name_a: str = "Community",
                            name_b: str = "Community") -> DataFrame:
     """Cosine between two named authors' TF-IDF vectors.

@@ -1,25 +1,26 @@
 """Topic-model jobs over the Q&A and forum corpora.
 
-Models are fitted with Spark ML's LDA on the TF-IDF weight vectors (one per document, the
-target included) with a fixed seed and saved with their vocabulary under the shared folder.
+Models are fitted on the TF-IDF weight vectors (one per document, the target included) with a
+fixed seed and saved with their vocabulary under the shared folder.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.text import message_url, profile_url
-from kindred.operators import topics
+from kindred.functions.text import QA_RULES, message_url, profile_url
+from kindred.operators import corpus, topics
 from kindred.operators.corpus import DELETED
 from kindred.operators.ranking import rank_by, top_k
+from kindred.operators.variational import Topics, log_likelihood_bound, mixtures
+from kindred.operators.weighting import document_count, inverse_document_frequency, qa_user_term_counts
 from kindred.plans import forum, qa
 from kindred.session import new_output_dir
 from kindred.sources.sinks import store, write_lines, write_single_csv
+from kindred.sources.tables import read_qa
 
 QA_TOPICS = 5
 FORUM_TOPICS = 160
@@ -30,9 +31,9 @@ MAX_ITER = 10
 class TopicModel:
     """A fitted model with what it was fitted on."""
 
-    model: LDAModel
+    model: Topics
     vocab: DataFrame      # (term_id, term, term_count, doc_freq), stored
-    vectors: DataFrame    # (is_target, <name>, features), stored
+    vectors: DataFrame    # (is_target, <name>, indices, values), stored
     name_col: str
     path: str
     k: int
@@ -56,7 +57,7 @@ def _inputs(spark: SparkSession, corpus_name: str, tables_dir: str, target_id: i
     else:
         w = forum.forum_weights(spark, tables_dir, target_id=target_id, work_dir=path)
         name_col = "author"
-    vocab = store(w.vocab, f"{path}/vocabulary")
+    vocab = store(w.vocab, f"{path}/vocabulary") if corpus_name == "qa" else w.vocab
     if corpus_name == "qa":
         docs = w.tf.select("is_target", name_col).distinct()
     else:
@@ -68,8 +69,8 @@ def _inputs(spark: SparkSession, corpus_name: str, tables_dir: str, target_id: i
 def _fit(spark: SparkSession, corpus_name: str, tables_dir: str, k: int, inputs: TopicInputs | None = None) -> TopicModel:
     given = inputs or _inputs(spark, corpus_name, tables_dir)
     path = f"{given.path}/k{k}"
-    model = topics.fit_topics(given.vectors, k=k, max_iter=MAX_ITER)
-    model.write().save(f"{path}/model")
+    model = topics.fit_topics(given.vectors, given.vocab, k, ["is_target", given.name_col], MAX_ITER)
+    model.save(spark, f"{path}/model")
     return TopicModel(model=model, vocab=given.vocab, vectors=given.vectors, name_col=given.name_col, path=path, k=k)
 
 
@@ -89,12 +90,9 @@ def qa_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _metrics(m: TopicModel) -> tuple[float, float]:
     """Variational lower bound on the log likelihood of the model's own corpus, and the
-    upper bound on log perplexity. Perplexity is the negated bound over the corpus total
-    of vector entries, summed from the stored vectors, so inference runs only once."""
-
-    ll = float(m.model.logLikelihood(m.vectors))
-    total = m.vectors.select(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0),
-                                               lambda acc, x: acc + x))).first()[0] or 0.0
+    upper bound on log perplexity: the negated bound over the corpus total of vector entries."""
+    ll = log_likelihood_bound(m.vectors, m.model)
+    total = m.vectors.select(F.sum(F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x))).first()[0] or 0.0
     return ll, (-ll / total if total else float("nan"))
 
 
@@ -131,15 +129,44 @@ def qa_topic_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qa_topic_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each Q&A document's distribution over the five topics."""
     m = _fit(spark, "qa", tables_dir, QA_TOPICS)
-    return topics.topic_mixtures(m.model, m.vectors, ["is_target", "username"])
+    return mixtures(m.vectors, m.model, ["is_target", "username"])
 
 
 def qa_topic_author_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Q&A authors ranked by cosine of their topic mixture to the target's."""
-    scores = topics.score_mixtures(qa_topic_mixtures(spark, tables_dir), "username").where(F.col("score").isNotNull())
+    stored = store(qa_topic_mixtures(spark, tables_dir), new_output_dir(spark, "qa_topic_author_match"))
+    scores = topics.score_mixtures(stored, "username").where(F.col("score").isNotNull())
     return rank_by(scores, [F.desc("score"), F.asc("username")]).select("username", "score", "rank")
 
 
+def qa_topic_site_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each Q&A site's writing belongs to each topic: (site, topic, documents, site_documents, share).
+
+    The saved model of the author corpus is applied to user documents, on which it was not
+    fitted, weighted by the corpus' own document frequencies. A document belongs to its largest
+    topic, ties to the smaller number; documents without a known term are left out.
+    """
+    m = _fit(spark, "qa", tables_dir, QA_TOPICS)
+    model = Topics.load(spark, f"{m.path}/model")
+    users, posts, comments = read_qa(spark, tables_dir)
+    directory = corpus.user_directory(users)
+    tf = qa_user_term_counts(corpus.qa_fragments(users, posts, comments), directory, QA_RULES, f"{m.path}/users")
+    idf = inverse_document_frequency(m.vocab, document_count(m.vectors)).select("term", "idf")
+    weights = store(tf.join(idf, "term").where("idf > 0").select("site", "user_id", "term", (F.col("tf") * F.col("idf")).alias("weight")),
+                    f"{m.path}/user_weights")
+    keys = ["site", "user_id"]
+    vectors = topics.weight_vectors(weights, m.vocab, weights.select(*keys), keys, f"{m.path}/user_vectors")
+    largest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int").alias("topic")
+    found = mixtures(vectors, model, keys).select(*keys, largest)
+    counts = found.join(directory.distinct(), keys).groupBy("site", "topic").agg(F.count("*").alias("documents"))
+    counts = store(counts, f"{m.path}/site_topics")
+    totals = counts.groupBy("site").agg(F.sum("documents").alias("site_documents"))
+    every = totals.select("site", "site_documents", F.explode(F.sequence(F.lit(0), F.lit(QA_TOPICS - 1))).alias("topic"))
+    return (every.join(counts, ["site", "topic"], "left")
+            .select("site", "topic", F.coalesce("documents", F.lit(0)).alias("documents"), "site_documents",
+                    (F.coalesce("documents", F.lit(0)) / F.col("site_documents")).alias("share")))
+
+
 # ---------------------------------------------------------------------------------------
 # Forum, 160 topics
 # ---------------------------------------------------------------------------------------
@@ -150,7 +177,7 @@ def forum_topic_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _author_mixtures(m: TopicModel) -> DataFrame:
-    return topics.topic_mixtures(m.model, m.vectors, ["is_target", "author"])
+    return mixtures(m.vectors, m.model, ["is_target", "author"])
 
 
 def forum_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +188,7 @@ def forum_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forum_topic_scores(m: TopicModel) -> DataFrame:
     """Every forum author with a non-zero mixture, scored against the target's mixture."""
-    return topics.score_mixtures(_author_mixtures(m), "author").where(F.col("score").isNotNull())
+    return topics.score_mixtures(store(_author_mixtures(m), f"{m.path}/mixtures"), "author").where(F.col("score").isNotNull())
 
 
 def forum_author_match(spark: SparkSession, tables_dir: str, k: int = 15, out_dir: str | None = None) -> DataFrame:
@@ -178,6 +205,23 @@ def forum_author_match(spark: SparkSession, tables_dir: str, k: int = 15, out_di
     return top_k(scores, [F.desc("score"), F.asc("author")], k).select("author", "score", "rank")
 
 
+def forum_author_match_by_community(spark: SparkSession, tables_dir: str, community: str | None = None) -> DataFrame:
+    """The topic-space ranking within each forum community, or in ``community`` alone, to invite
+    from one community into a sister community: (community, author, score, rank).
+
+    An author's whole writing counts, so the score is the same in every community. Ranks are
+    numbered over the whole table, less those of the communities before.
+    """
+    folder = new_output_dir(spark, "forum_author_match_by_community")
+    scores = store(forum_topic_scores(_fit(spark, "forum", tables_dir, FORUM_TOPICS)), f"{folder}/scores")
+    active = forum.current(spark, tables_dir, "author", "community").select("community", "author").distinct()
+    if community is not None:
+        active = active.where(F.col("community") == community)
+    ranked = store(rank_by(active.join(scores, "author"), ["community", F.desc("score"), "author"], "_overall"), f"{folder}/ranked")
+    first = ranked.groupBy("community").agg(F.min("_overall").alias("_first"))
+    return ranked.join(first, "community").select("community", "author", "score", (F.col("_overall") - F.col("_first") + 1).alias("rank"))
+
+
 def forum_outreach_export(spark: SparkSession, tables_dir: str, threshold: float = 0.7,
                           out_dir: str | None = None) -> DataFrame:
     """Forum authors of the topic ranking scoring above ``threshold``, with profile and

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
 from kindred.operators import topics as ops
-from kindred.plans import qa, topics
+from kindred.operators import variational
+from kindred.plans import forum, qa, topics
 
 SCALE = "sf0.001"
 
@@ -94,3 +96,45 @@ def test_topic_count_sweep_laws(spark):
     assert [r.k for r in rows] == [2, 3]
     assert all(math.isfinite(r.log_likelihood) and math.isfinite(r.log_perplexity) for r in rows)
     assert all(r.log_likelihood <= 0 for r in rows)
+
+
+def test_site_mix_laws(spark):
+    d = tables_dir("odd")
+    rows = topics.qa_topic_site_mix(spark, d).collect()
+    sites = {r.site for r in rows}
+    assert sites and len(rows) == 5 * len(sites) == len({(r.site, r.topic) for r in rows})
+    for site in sites:
+        mine = [r for r in rows if r.site == site]
+        assert abs(sum(r.share for r in mine) - 1) < 1e-9 and sum(r.documents for r in mine) == mine[0].site_documents
+    assert sum(r.documents for r in rows) <= qa.qa_user_documents(spark, d).count()
+
+
+def test_communities_rank_their_authors(spark):
+    d = tables_dir(SCALE)
+    rows = topics.forum_author_match_by_community(spark, d).collect()
+    live = forum.forum_comment_current(spark, d).where("author != '[deleted]'").select("community", "author").distinct().collect()
+    assert {(r.community, r.author) for r in rows} <= {tuple(r) for r in live} and len({(r.author, r.score) for r in rows}) == len({r.author for r in rows})
+    for c in {r.community for r in rows}:
+        mine = sorted((r for r in rows if r.community == c), key=lambda r: r.rank)
+        assert [r.rank for r in mine] == list(range(1, len(mine) + 1))
+        assert [(-r.score, r.author) for r in mine] == sorted((-r.score, r.author) for r in mine)
+
+
+def test_fit_finds_separate_subjects(spark):
+    # Made up: every document uses words of one of two subjects; one document is empty.
+    rng = np.random.default_rng(1)
+    rows = [(i, sorted(rng.choice(10, 5, replace=False).tolist()), [2.0] * 5) for i in range(60)]
+    rows = [(i, [t + 10 * (i % 2) for t in ids], w) for i, ids, w in rows] + [(60, [], [])]
+    docs = spark.createDataFrame(rows, "doc long, indices array<int>, values array<double>").repartition(3)
+    model = variational.fit(docs, 20, 2, 10, 3, ["doc"])
+    found = {r.doc: r.mixture for r in variational.mixtures(docs, model, ["doc"]).collect()}
+    assert found[60] == [0, 0] and all(abs(sum(found[i]) - 1) < 1e-9 for i in range(60))
+    assert len({(i % 2, int(np.argmax(found[i]))) for i in range(60)}) == 2
+    other = variational.Topics(np.ones((20, 2), np.float32), 0.5, 0.5)
+    assert variational.log_likelihood_bound(docs, other) < variational.log_likelihood_bound(docs, model) < 0
+
+
+def test_gamma_functions():
+    x = np.array([0.01, 0.5, 1, 3.7, 50])
+    assert np.allclose(variational.log_gamma(x), [math.lgamma(v) for v in x], atol=1e-7)
+    assert np.allclose(variational.digamma(x), [(math.lgamma(v + 1e-5 * v) - math.lgamma(v - 1e-5 * v)) / (2e-5 * v) for v in x], rtol=1e-4)
