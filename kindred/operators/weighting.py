@@ -103,6 +103,17 @@ def qa_author_term_counts(fragments: DataFrame, directory: DataFrame, rules: Tok
     return fragment_term_counts(fragments, members, ["username"], ["site", "user_id"], ["kind", "seq"], " ", rules, work_dir)
 
 
+def unresolved_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules) -> DataFrame:
+    """Term counts of posts and comments without a known user: (username, term, tf).
+
+    Those without an owner are named '', those whose owner has no user row on their site 'null'.
+    Each is tokenised by itself.
+    """
+    texts = fragments.where(F.col("kind").isin(corpus.POST, corpus.COMMENT) & (F.col("text") != ""))
+    lost = texts.join(directory.select("site", "user_id").distinct(), ["site", "user_id"], "left_anti")
+    return count_terms(lost.withColumn("username", F.when(F.col("user_id").isNull(), "").otherwise("null")), "text", rules, ["username"])
+
+
 def qa_user_term_counts(fragments: DataFrame, directory: DataFrame, rules: TokenRules,
                         work_dir: str | None = None) -> DataFrame:
     """Term counts of every Q&A user document (one per site and user id):

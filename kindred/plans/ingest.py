@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from kindred.operators import corpus
 from kindred.operators.ranking import rank_by
+from kindred.plans import qa
+from kindred.session import new_output_dir
 from kindred.sources import json_dumps, xml_dumps
 from kindred.sources.sinks import CSV_WRITE_OPTIONS, read_scores_csv, store
 from kindred.sources.text_files import read_target_text
@@ -26,7 +28,7 @@ def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str, sites: list[st
     """Load the Users, Posts and Comments dumps under ``root`` of ``sites``, or of every non-meta site.
 
     Rows with a valid integer Id go to ``<out_dir>/qa_<users|posts|comments>.parquet`` with
-    ``site`` and ``source_file`` columns; rows without one go, with their line text, to ``<out_dir>/quarantine``.
+    ``site`` and ``source_file`` columns; rows without one go, with their text, to ``<out_dir>/quarantine``.
     Returns one row per site's full host name and file: (site, file, rows_read, rows_accepted, rows_rejected).
     """
     summaries = []
@@ -34,7 +36,7 @@ def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str, sites: list[st
         raw = xml_dumps.read_dump_rows(spark, root, file_name)
         if sites is not None:
             raw = raw.where(F.col("site").isin(sites))
-        rows = store(xml_dumps.typed_rows(raw, file_name), f"{out_dir}/_parsed_{table}")
+        rows = xml_dumps.without_comments(store(xml_dumps.typed_rows(raw, file_name), f"{out_dir}/_parsed_{table}"))
         cols = [name for _, name, _ in xml_dumps.DUMP_COLUMNS[file_name]]
         source = F.concat("host", F.lit(".7zFOLDER/"), "file").alias("source_file")
         (rows.where("valid_id").select("site", source, *cols)
@@ -49,6 +51,20 @@ def ingest_qa_dumps(spark: SparkSession, root: str, out_dir: str, sites: list[st
     return reduce(DataFrame.unionByName, summaries)
 
 
+def match_dumps(spark: SparkSession, root: str, target_path: str, sites: list[str] | None = None,
+                keep_unresolved: bool = True, out_dir: str | None = None) -> DataFrame:
+    """From site dump folders and a target text file to the ranking of authors: (username, score, rank).
+
+    Only ``sites`` are read (default: all but meta sites). Posts and comments without a known user
+    are ranked under the names '' and 'null' unless ``keep_unresolved`` is off. The loaded tables
+    go to ``<out_dir>/tables`` and the ranking, also as one headerless CSV file, to ``<out_dir>/ranking``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "match_dumps")
+    ingest_qa_dumps(spark, root, f"{out_dir}/tables", sites)
+    load_targets(spark, target_path, f"{out_dir}/tables")
+    return qa.qa_author_match(spark, f"{out_dir}/tables", out_dir=f"{out_dir}/ranking", keep_unresolved=keep_unresolved)
+
+
 def ingest_comment_dumps(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Load every forum dump file under ``root`` into the current-comment table.
 

@@ -21,8 +21,8 @@ from kindred.operators.similarity import score_against_target, term_contribution
 from kindred.operators.targets import best_per_target, ranking_quality, score_targets
 from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count, fragment_term_counts,
                                          inverse_document_frequency, qa_author_term_counts,
-                                         qa_user_term_counts, term_statistics, tfidf, vocabulary,
-                                         with_target)
+                                         qa_user_term_counts, term_statistics, tfidf, unresolved_term_counts,
+                                         vocabulary, with_target)
 from kindred.session import new_output_dir
 from kindred.sources.sinks import store, write_single_csv
 from kindred.sources.tables import read_qa, read_table
@@ -188,7 +188,7 @@ class QaWeights:
 
 def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df: int = 1,
                max_terms: int = MAX_TERMS, work_dir: str | None = None,
-               sites: list[str] | None = None) -> QaWeights:
+               sites: list[str] | None = None, keep_unresolved: bool = False) -> QaWeights:
     """Build the Q&A TF-IDF tables for one target, from the texts of ``sites`` or of all.
 
     Term counts and weights are written under ``work_dir`` (a fresh folder of the shared
@@ -197,14 +197,20 @@ def qa_weights(spark: SparkSession, tables_dir: str, target_id: int = 1, min_df:
     """
     directory, fragments = _inputs(spark, tables_dir, sites)
     target = corpus.target_document(read_table(spark, tables_dir, "target_lines"), target_id)
-    return weigh_authors(fragments, directory, target, min_df, max_terms, work_dir)
+    return weigh_authors(fragments, directory, target, min_df, max_terms, work_dir, keep_unresolved)
 
 
 def weigh_authors(fragments: DataFrame, directory: DataFrame, target: DataFrame, min_df: int = 1,
-                  max_terms: int = MAX_TERMS, work_dir: str | None = None) -> QaWeights:
-    """TF-IDF tables of the authors in ``directory`` and one ``target`` document (column text)."""
+                  max_terms: int = MAX_TERMS, work_dir: str | None = None, keep_unresolved: bool = False) -> QaWeights:
+    """TF-IDF tables of the authors in ``directory`` and one ``target`` document (column text).
+
+    With ``keep_unresolved``, text without a known user counts for the authors '' and 'null'.
+    """
     folder = work_dir or new_output_dir(fragments.sparkSession, "qa_weights")
     author_tf = qa_author_term_counts(fragments, directory, QA_RULES, folder)
+    if keep_unresolved:
+        author_tf = (author_tf.unionByName(unresolved_term_counts(fragments, directory, QA_RULES))
+                     .groupBy("username", "term").agg(F.sum("tf").alias("tf")))
     target_tf = count_terms(target, "text", QA_RULES, [])
     tf = store(with_target(author_tf, target_tf, "username"), f"{folder}/term_counts")
     n_docs = document_count(tf.select("is_target", "username").distinct())
@@ -258,7 +264,8 @@ def rank_authors(weights: DataFrame) -> DataFrame:
 
 
 def qa_author_match(spark: SparkSession, tables_dir: str, target_id: int = 1,
-                    out_dir: str | None = None, sites: list[str] | None = None) -> DataFrame:
+                    out_dir: str | None = None, sites: list[str] | None = None,
+                    keep_unresolved: bool = False) -> DataFrame:
     """Flagship: rank Q&A authors across all sites, or ``sites``, by TF-IDF cosine to one target text.
 
     The weight table is persisted by :func:`qa_weights`; the ranking is written under
@@ -266,7 +273,7 @@ def qa_author_match(spark: SparkSession, tables_dir: str, target_id: int = 1,
     (``<out_dir>/ranking_csv``).
     """
     out_dir = out_dir or new_output_dir(spark, "qa_author_match")
-    w = qa_weights(spark, tables_dir, target_id=target_id, sites=sites)
+    w = qa_weights(spark, tables_dir, target_id=target_id, sites=sites, keep_unresolved=keep_unresolved)
     ranking = store(rank_authors(w.weights), f"{out_dir}/ranking")
     write_single_csv(ranking.select("username", "score", "rank"), f"{out_dir}/ranking_csv", ["rank"],
                      columns=["username", "score"])

@@ -39,7 +39,7 @@ def test_dumps_and_a_text_file_give_a_ranking_and_its_reports(spark, tmp_path):
 def test_only_chosen_sites_are_loaded(spark, tmp_path):
     write_dumps(tmp_path / "dumps")
     summary = ingest.ingest_qa_dumps(spark, str(tmp_path / "dumps"), str(tmp_path / "tables"), sites=["wellness"])
-    assert {(r.site, r.rows_accepted) for r in summary.collect()} == {("wellness", 1)}
+    assert {(r.site, r.rows_accepted) for r in summary.collect()} == {("wellness.example.org", 1)}
 
 
 def test_loaded_comments_feed_the_forum_jobs(spark, tmp_path):
@@ -51,3 +51,23 @@ def test_loaded_comments_feed_the_forum_jobs(spark, tmp_path):
     rows = forum.forum_comment_current(spark, str(tmp_path / "tables"))
     assert rows.columns == [c for c in FORUM_COLUMNS if c != "score_hidden"]
     assert [(r.comment_id, r.body) for r in rows.collect()] == [("a1", "oak")]
+
+
+def test_rows_load_however_they_are_laid_out(spark, tmp_path):
+    folder = tmp_path / "dumps" / "wellness.example.org.7zFOLDER"
+    folder.mkdir(parents=True)
+    # Made up for the test: rows that share a line, span lines, hold signs of markup, or are commented out.
+    (folder / "Users.xml").write_bytes(b"""<?xml version='1.0'?><users><row Id="1" DisplayName="a > b"/><row Id='2'
+  DisplayName='say "hi" -->'
+/><!-- <row Id="3"/> > <row Id="4"/> --><row
+Id="5" DisplayName="line&#xA;kept\r\nspace/"></row><!-- no row --><row/><rows Id="6"/><row Id="7" DisplayName=""/></users>""")
+    for name in ("Posts", "Comments"):
+        (folder / f"{name}.xml").write_text(f"<{name}/>")
+    for size in ("128m", "40b"):  # the second cuts the file into many tasks
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        out = str(tmp_path / size)
+        counts = ingest.ingest_qa_dumps(spark, str(tmp_path / "dumps"), out).collect()
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [(r.site, r.rows_accepted, r.rows_rejected) for r in counts] == [("wellness.example.org", 4, 1)]
+        users = {r.user_id: r.display_name for r in spark.read.parquet(f"{out}/qa_users.parquet").collect()}
+        assert users == {1: "a > b", 2: 'say "hi" -->', 5: "line\nkept space/", 7: ""}
