@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import math
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -44,6 +46,15 @@ def permute(value: int, size: int, key: bytes, inverse: bool = False) -> int:
             return value
 
 
+def displace(value: int, size: int, key: bytes, inverse: bool = False) -> int:
+    """A keyed permutation that leaves no number where it is, as long as there are two.
+
+    The keyed permutation puts all numbers in a secret order, and each becomes the next in it.
+    """
+    place = permute(value, size, key, inverse=True)
+    return permute((place + (-1 if inverse else 1)) % size, size, key)
+
+
 def _characters(text: str, shift: Callable[[int, int], int]) -> str:
     """Permute all ASCII letters and digits of ``text`` together, each within its own kind."""
     kinds = [(48, 10) if c.isdigit() else (97, 26) if c.islower() else (65, 26) if c.isupper() else None
@@ -133,26 +144,66 @@ def _address(text: str, shift: Callable) -> str | None:
     return ".".join(map(str, shift(int.from_bytes(bytes(parts), "big"), 2**32).to_bytes(4, "big")))
 
 
-def _date(order: str) -> Callable:
+def _ipv6(text: str, shift: Callable) -> str | None:
+    """Permute the hexadecimal digits; groups keep their lengths, so the address stays valid."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    digits = text.replace(":", "")
+    if not re.search(r"\d", text) or len(digits) < 3:
+        return None
+    lower, new = text == text.lower(), digits
+    while True:
+        new = f"{shift(int(new, 16), 16 ** len(new)):0{len(new)}x}"
+        if re.search(r"\d", new) and (lower or not new.isdigit()):  # only letters show upper case
+            break
+    written = iter(new if lower else new.upper())
+    return "".join(c if c == ":" else next(written) for c in text)
+
+
+def _day(order: str, numbers: list[str]) -> int | None:
+    """The day that ``numbers`` name in the order of year, month and day, if it is within two centuries."""
+    parts = dict(zip(order, map(int, numbers)))
+    try:
+        day = datetime.date(parts["y"], parts["m"], parts["d"]).toordinal()
+    except ValueError:
+        return None
+    return day if FIRST_DAY <= day <= LAST_DAY else None
+
+
+def _date(*orders: str) -> Callable:
+    """Dates in the first of ``orders`` in which they are valid. Single digits stay single."""
     def change(text: str, shift: Callable) -> str | None:
-        parts = dict(zip(order, map(int, re.split(r"\D", text))))
-        try:
-            day = datetime.date(parts["y"], parts["m"], parts["d"]).toordinal()
-        except ValueError:
-            return None
-        if not FIRST_DAY <= day <= LAST_DAY:
+        numbers = re.findall(r"\d+", text)
+        read = lambda found: next((o for o in orders if _day(o, found) is not None), None)
+        order = read(numbers)
+        if order is None:
             return None
-        new = datetime.date.fromordinal(FIRST_DAY + shift(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
-        values = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
-        return _with_digits(re.sub(r"\d+", "00", text).replace("00", "0000", 1) if order[0] == "y"
-                            else re.sub(r"\d+$", "0000", re.sub(r"\d+(?=\D)", "00", text)), "".join(values[k] for k in order))
+        day, padded = _day(order, numbers), min(map(len, numbers)) > 1
+        while True:
+            day = FIRST_DAY + shift(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
+            date = datetime.date.fromordinal(day)
+            values = {"y": f"{date.year:04d}", "m": f"{date.month:0{1 + padded}d}", "d": f"{date.day:0{1 + padded}d}"}
+            new = [values[k] for k in order]
+            if [len(n) for n in new] == [len(n) for n in numbers] and read(new) == order:
+                break
+        written = iter(new)
+        return re.sub(r"\d+", lambda _: next(written), text)
     return change
 
 
+# Country calling codes of one and two digits; all others have three.
+CALLING_CODES = set(("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                     "81 82 84 86 90 91 92 93 94 95 98").split())
+
+
 def _phone(text: str, shift: Callable) -> str:
+    """Permute a number's digits behind its calling code; without one, its last ten."""
     digits = re.sub(r"\D", "", text)
-    own = digits[-10:]
-    return _with_digits(text, digits[:-10] + str(shift(int(own), 10 ** len(own))).zfill(len(own)))
+    code = next((n for n in (1, 2) if digits[:n] in CALLING_CODES), 3) if text[0] == "+" else max(0, len(digits) - 10)
+    own = digits[code:]
+    return _with_digits(text, digits[:code] + str(shift(int(own), 10 ** len(own))).zfill(len(own)))
 
 
 def _email(text: str, shift: Callable) -> str:
@@ -180,13 +231,15 @@ KINDS: dict[str, tuple[str, Callable]] = {
                rf"(?!{_EMAIL})(?P<value>[A-Za-z0-9_+/-]{{8,}})", _characters),
     "access_key": (r"(?<=\bAKIA)[A-Z0-9]{16}\b", _characters),
     "iban": (rf"\b(?=[A-Z]{{2}}\d\d)(?:{_IBAN})\b", _iban),
-    "date": (r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])", _date("ymd")),
+    "date": (r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?!(?!T\d)[\w-])|(?<![\w./])\d{4}/\d{2}/\d{2}(?![\w/])", _date("ymd")),
     "european_date": (r"(?<![\w./])\d{2}\.\d{2}\.\d{4}(?!\w|\.\d)", _date("dmy")),
-    "american_date": (r"(?<![\w./])\d{2}/\d{2}/\d{4}(?![\w/])", _date("mdy")),
+    "slashed_date": (r"(?<![\w./])\d{1,2}/\d{1,2}/\d{4}(?![\w/])", _date("mdy", "dmy")),
+    "ipv6": (r"(?<![\w:.])(?=[0-9A-Fa-f]*:[0-9A-Fa-f]*:)(?:[0-9a-f:]{3,39}|[0-9A-F:]{3,39})(?![\w:])", _ipv6),
     "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     "social_security": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _phone),
     "phone": (r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
-              r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])", _phone),
+              r"|(?<![\w.-])(?:1[.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]|\.\d)"
+              r"|(?<![\w.-])(?<!\d )(?:1 )?\d{3} \d{3} \d{4}(?![\w-]| ?\d)", _phone),
 }
 _CARDS = re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,}(?![\w-])")  # a run of digit groups with room for a card number
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in KINDS.items()))
@@ -200,7 +253,7 @@ def pseudonymise_text(text: str, key: bytes, inverse: bool = False) -> tuple[str
     shifts = {}
     for kind in [*KINDS, "card"]:
         own = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
-        shifts[kind] = lambda value, size, own=own: permute(value, size, own, inverse)
+        shifts[kind] = lambda value, size, own=own: displace(value, size, own, inverse)
     out, count, done, at = [], 0, 0, 0
 
     def keep(end: int) -> None:
@@ -229,7 +282,7 @@ def pseudonymise_text(text: str, key: bytes, inverse: bool = False) -> tuple[str
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal values in ``text_col``; adds ``n_replaced`` and keeps all other columns.
 
-    Handles email addresses, phone numbers, IPv4 addresses, card numbers (Luhn), IBANs
+    Handles email addresses, phone numbers, IPv4 and IPv6 addresses, card numbers (Luhn), IBANs
     (modulo 97), social security numbers, dates, access keys and assigned passwords and tokens.
     Values that fail their check are left alone. A null text stays null and an empty one empty,
     both with 0 replacements; repeated rows change alike. An ``n_replaced`` in the input is
@@ -248,8 +301,12 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
 
 def key_of(spark: SparkSession) -> str:
-    """The secret key of this installation, from its setting."""
-    return spark.conf.get(KEY_SETTING, "unset: anyone can invert these pseudonyms")
+    """The secret key of this installation, from its setting.
+
+    Without one a fresh key is drawn: equal values still get equal pseudonyms within the run, but
+    other runs give others, and nobody can go back.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
