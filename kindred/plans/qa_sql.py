@@ -212,6 +212,16 @@ SELECT username, rank, neighbor, score FROM (
   WHERE score > 0)
 WHERE rank <= 5
 """)
+# Every pair of authors with a cosine above 0.8.
+SIMILAR_PAIRS_SQL = _with("""
+SELECT a.username AS name_a, b.username AS name_b, sum(a.weight * b.weight) / (max(na.norm) * max(nb.norm)) AS score
+FROM weights a JOIN weights b ON a.term = b.term AND a.username < b.username
+JOIN (SELECT username, sqrt(sum(weight * weight)) AS norm FROM weights WHERE NOT is_target GROUP BY username) na ON na.username = a.username
+JOIN (SELECT username, sqrt(sum(weight * weight)) AS norm FROM weights WHERE NOT is_target GROUP BY username) nb ON nb.username = b.username
+WHERE NOT a.is_target AND NOT b.is_target AND na.norm > 0 AND nb.norm > 0
+GROUP BY a.username, b.username HAVING score > 0.8
+""")
+
 # Per site: users, questions, answers, comments, user documents and their tokens.
 SITE_STATS_SQL = _with(f"""
 SELECT s.site, coalesce(u.users, 0) AS users, coalesce(p.questions, 0) AS questions,

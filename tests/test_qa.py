@@ -36,6 +36,7 @@ CASES = [
     (qa.qa_score_one_user, qa_sql.SCORE_ONE_USER_SQL),
     (qa.author_pair_similarity, qa_sql.PAIR_SIMILARITY_SQL),
     (qa.qa_site_match_summary, qa_sql.SITE_MATCH_SUMMARY_SQL),
+    (qa.author_neighbors_threshold, qa_sql.SIMILAR_PAIRS_SQL),
 ]
 
 
