@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.text import QA_RULES, strip_markup
+from kindred.functions.text import QA_RULES, host_of, strip_markup
 from kindred.operators import corpus
 from kindred.operators.neighbors import approximate_neighbors, exact_neighbors
 from kindred.operators.ranking import rank_by, top_k, top_k_per_group
@@ -24,7 +24,7 @@ from kindred.operators.weighting import (MAX_TERMS, count_terms, document_count,
                                          qa_user_term_counts, term_statistics, tfidf, unresolved_term_counts,
                                          vocabulary, with_target)
 from kindred.session import new_output_dir
-from kindred.sources.sinks import store, write_single_csv
+from kindred.sources.sinks import store, write_lines, write_single_csv
 from kindred.sources.tables import read_qa, read_table
 
 
@@ -393,6 +393,28 @@ def qa_site_scores_export(spark: SparkSession, tables_dir: str, target_id: int =
     return with_sites
 
 
+def qa_outreach_links(spark: SparkSession, tables_dir: str, threshold: float = 0.1, target_id: int = 1,
+                      out_dir: str | None = None) -> DataFrame:
+    """Authors scoring above ``threshold`` with links to their accounts on the site they are attributed to:
+    (username, score, site, user_id, profile_url, message_url).
+
+    Several users of one name on the site get a row each. Both kinds of links are also written as
+    text, one per line, under ``out_dir``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "qa_outreach_links")
+    users = corpus.with_site(read_table(spark, tables_dir, "qa_users")).where("user_id is not null")
+    accounts = users.select("site", F.coalesce("display_name", F.lit("")).alias("username"), "user_id",
+                            F.concat(F.lit("https://"), host_of(F.col("source_file"))).alias("_home")).distinct()
+    chosen = _ranking(spark, tables_dir, target_id).where(F.col("score") > threshold).select("username", "score")
+    page = lambda path: F.concat("_home", F.lit(path), F.col("user_id").cast("string"))
+    links = store(attribute_sites(chosen, _inputs(spark, tables_dir)[0]).join(accounts, ["site", "username"])
+                  .select("username", "score", "site", "user_id", page("/users/").alias("profile_url"),
+                          page("/message/compose/?to=").alias("message_url")), f"{out_dir}/shortlist")
+    for column in ("profile_url", "message_url"):
+        write_lines(links.orderBy(F.desc("score"), "username", "user_id"), column, f"{out_dir}/{column}s")
+    return links
+
+
 def qa_corpus_profile_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
                              accuracy: int = 10000) -> DataFrame:
     """Per site: documents, estimated distinct terms and approximate median and 90th

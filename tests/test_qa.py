@@ -109,6 +109,19 @@ def test_pairs_above_thresholds_equal_all_pairs(spark):
         assert all(abs(everyone[p] - s) < 1e-9 for p, s in got.items())
 
 
+def test_outreach_links_lead_to_every_shortlisted_account(spark, tmp_path):
+    base = tables_dir("sf0.001")
+    rows = qa.qa_outreach_links(spark, base, threshold=0.02, out_dir=str(tmp_path)).collect()
+    chosen = {r.username: r for r in qa.qa_shortlist_sites(spark, base, threshold=0.02).collect()}
+    names = {(r.site, r.user_id): r.display_name for r in qa.qa_user_directory(spark, base).collect()}
+    assert rows and {r.username for r in rows} == set(chosen)
+    for r in rows:
+        assert r.site == chosen[r.username].attributed and names[r.site, r.user_id] == r.username
+        assert r.profile_url.startswith(f"https://{r.site}.") and r.profile_url.endswith(f"/users/{r.user_id}")
+        assert r.message_url.endswith(f"/message/compose/?to={r.user_id}")
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/profile_urls").collect()) == sorted(r.profile_url for r in rows)
+
+
 def test_site_stats_counts(spark):
     got = {r.site: r for r in qa.qa_site_stats(spark, tables_dir("sf0.001")).collect()}
     con = duck("sf0.001")
