@@ -5,7 +5,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from kindred.llm import graph, simhash
+from kindred.llm import simhash
+from kindred.operators import components
 
 
 def slow_fingerprint(text, n=3):
@@ -44,14 +45,14 @@ def test_links_join_what_lies_within_the_radius(spark, radius):
         if (a ^ b).bit_count() <= radius:
             root[find(a)] = find(b)
     frame = spark.createDataFrame([(simhash._signed(p),) for p in prints], "print long")
-    found = {r.node: r.root for r in graph.connected_components(simhash.near_links(frame, radius)).collect()}
+    found = {r.node: r.root for r in components.connected_components(simhash.near_links(frame, radius)).collect()}
     group = lambda key: {frozenset(simhash._signed(p) for p in prints if key(p) == k) for k in map(key, prints)}
     assert group(lambda p: found.get(simhash._signed(p), simhash._signed(p))) == group(find)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
-    got = {r.node: r.root for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
 
 
