@@ -50,7 +50,7 @@ def _append(df: DataFrame, table_dir: str, epoch: int) -> None:
     df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").partitionBy("epoch").parquet(table_dir)
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -158,7 +158,7 @@ def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkp
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream
          .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
-    return _run(q)
+    return run_to_end(q)
 
 
 # ---------------------------------------------------------------------------------------
@@ -198,13 +198,13 @@ def community_daily_counts(spark: SparkSession, source_dir: str, table_dir: str,
         "append", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, epoch: int) -> None:
-        _write_run(batch.groupBy("community", "day").agg(F.sum("change").alias("comments")), table_dir, epoch)
+        write_run(batch.groupBy("community", "day").agg(F.sum("change").alias("comments")), table_dir, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_summed(spark, table_dir, ["community", "day"], ["comments"], epoch)
 
     q = (changes.writeStream.outputMode("append").foreachBatch(add)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    return _run(q)
+    return run_to_end(q)
 
 
 def read_community_daily(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -217,6 +217,28 @@ def read_community_daily(spark: SparkSession, table_dir: str) -> DataFrame:
 # Author documents kept current
 # ---------------------------------------------------------------------------------------
 
+def upsert_comments(spark: SparkSession, batch: DataFrame, comments_dir: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """Record a micro-batch's captures in the comment log. Returns the authors whose comments it
+    may change (persisted), the new captures' and those the comments had before, and all current
+    comments of these authors."""
+    batch = batch.persist()
+    before = read_comment_log(spark, comments_dir, before_epoch=epoch)
+    touched = batch.select("author")
+    if before is not None:
+        earlier = current_from_log(before).join(batch.select("comment_id").distinct(), "comment_id", "left_semi")
+        touched = touched.unionByName(earlier.select("author"))
+    touched = touched.where(F.col("author") != corpus.DELETED).distinct().persist()
+    touched.count()
+    _append(corpus.current_comments(batch), comments_dir, epoch)
+    batch.unpersist()
+    # A comment whose current author was touched has a capture by that author, so only
+    # comments with such a capture are reduced to their current row.
+    log = read_comment_log(spark, comments_dir)
+    ids = log.join(touched, "author", "left_semi").select("comment_id").distinct()
+    table = current_from_log(log.join(ids, "comment_id", "left_semi"))
+    return touched, table.join(touched, "author", "left_semi")
+
+
 def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir: str, docs_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int = 1,
                             compact_every: int = 8) -> StreamingQuery:
@@ -229,31 +251,18 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
     row with null text, which readers drop.
     """
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        before = read_comment_log(spark, comments_dir, before_epoch=epoch)
-        touched = batch.select("author")
-        if before is not None:
-            earlier = current_from_log(before).join(batch.select("comment_id").distinct(), "comment_id", "left_semi")
-            touched = touched.unionByName(earlier.select("author"))
-        _append(corpus.current_comments(batch), comments_dir, epoch)
-        touched = touched.where(F.col("author") != corpus.DELETED).distinct().persist()
-        # A comment whose current author was touched has a capture by that author, so only
-        # comments with such a capture are reduced to their current row.
-        log = read_comment_log(spark, comments_dir)
-        ids = log.join(touched, "author", "left_semi").select("comment_id").distinct()
-        table = current_from_log(log.join(ids, "comment_id", "left_semi"))
-        docs = corpus.forum_author_documents(table.join(touched, "author", "left_semi"))
+        touched, comments = upsert_comments(spark, batch, comments_dir, epoch)
+        docs = corpus.forum_author_documents(comments)
         rebuilt = (touched.join(docs, "author", "left")
                    .select("author", "text", F.coalesce("n_comments", F.lit(0)).cast("long").alias("n_comments")))
         _append(rebuilt, docs_dir, epoch)
         touched.unpersist()
-        batch.unpersist()
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_comment_log(spark, comments_dir, epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    return _run(q)
+    return run_to_end(q)
 
 
 def read_author_documents(spark: SparkSession, docs_dir: str) -> DataFrame:
@@ -283,12 +292,12 @@ def _rank(author_tf: DataFrame, authors: DataFrame, target_text: DataFrame, k: i
     return best_authors(score_against_target(weights, "author"), k).select("author", "score", "rank")
 
 
-def _write_run(df: DataFrame, table_dir: str, epoch: int) -> None:
+def write_run(df: DataFrame, table_dir: str, epoch: int) -> None:
     """Write one attempt at an epoch into a folder of its own, which counts once it is complete."""
     df.write.mode("errorifexists").parquet(f"{table_dir}/{RUNS}/epoch={epoch}-{uuid.uuid4().hex}")
 
 
-def _read_runs(spark: SparkSession, table_dir: str, after: int, upto: int | None = None) -> DataFrame | None:
+def read_runs(spark: SparkSession, table_dir: str, after: int, upto: int | None = None) -> DataFrame | None:
     """Rows of one complete attempt for each epoch behind ``after``, so that neither a replayed
     micro-batch nor one that was cut off while writing counts. None without such epochs."""
     runs = _complete_folders(spark, table_dir, RUNS)
@@ -299,7 +308,7 @@ def _read_runs(spark: SparkSession, table_dir: str, after: int, upto: int | None
 def read_summed(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame:
     """Totals per key of a signed delta log: the newest snapshot plus the deltas after it."""
     snapshot, upto = _latest_snapshot(spark, table_dir)
-    parts = [df.select(*keys, *values) for df in (snapshot, _read_runs(spark, table_dir, upto)) if df is not None]
+    parts = [df.select(*keys, *values) for df in (snapshot, read_runs(spark, table_dir, upto)) if df is not None]
     rows = parts[0].unionByName(parts[-1]) if len(parts) > 1 else parts[0]
     return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
@@ -310,7 +319,7 @@ def compact_summed(spark: SparkSession, table_dir: str, keys: list[str], values:
     if upto_epoch in _snapshot_epochs(spark, table_dir):
         return
     snapshot, upto = _latest_snapshot(spark, table_dir)
-    rows = _read_runs(spark, table_dir, upto, upto_epoch).select(*keys, *values)
+    rows = read_runs(spark, table_dir, upto, upto_epoch).select(*keys, *values)
     if snapshot is not None:
         rows = snapshot.select(*keys, *values).unionByName(rows)
     totals = rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
@@ -360,15 +369,15 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
         bodies = changes.groupBy("author").agg(
             F.sum(F.when(F.col("body").isNotNull(), F.col("sign")).otherwise(0)).alias("d_bodies"),
             F.sum(F.when(F.length("body") > 0, F.col("sign")).otherwise(0)).alias("d_nonempty"))
-        _write_run(terms, terms_dir, epoch)
-        _write_run(bodies, authors_dir, epoch)
+        write_run(terms, terms_dir, epoch)
+        write_run(bodies, authors_dir, epoch)
         _append(corpus.current_comments(batch), comments_dir, epoch)
         wins.unpersist()
         tf = (read_summed(spark, terms_dir, ["author", "term"], ["dtf"])
               .where(F.col("dtf") > 0).withColumnRenamed("dtf", "tf"))
         stats = read_summed(spark, authors_dir, ["author"], ["d_bodies", "d_nonempty"])
         authors = stats.where((F.col("d_bodies") >= 2) | (F.col("d_nonempty") > 0)).select("author")
-        _write_run(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
+        write_run(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_comment_log(spark, comments_dir, epoch)
             compact_summed(spark, terms_dir, ["author", "term"], ["dtf"], epoch)
@@ -376,10 +385,10 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(refresh)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    return _run(q)
+    return run_to_end(q)
 
 
 def read_latest_ranking(spark: SparkSession, rankings_dir: str) -> DataFrame:
     """The ranking written by the newest micro-batch."""
     newest = max(_complete_folders(spark, rankings_dir, RUNS))
-    return _read_runs(spark, rankings_dir, newest - 1, newest).select("author", "score", "rank")
+    return read_runs(spark, rankings_dir, newest - 1, newest).select("author", "score", "rank")
