@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kindred.functions.text import message_url, profile_url
 from kindred.operators import corpus
 from kindred.operators.ranking import rank_by
-from kindred.plans import qa
+from kindred.plans import qa, topics
 from kindred.session import new_output_dir
 from kindred.sources import json_dumps, xml_dumps
-from kindred.sources.sinks import CSV_WRITE_OPTIONS, read_scores_csv, store
+from kindred.sources.sinks import CSV_WRITE_OPTIONS, read_scores_csv, store, write_lines
 from kindred.sources.text_files import read_target_text
 
 TABLE_NAMES = {"Users.xml": "qa_users", "Posts.xml": "qa_posts", "Comments.xml": "qa_comments"}
@@ -82,6 +83,26 @@ def ingest_comment_dumps(spark: SparkSession, root: str, out_dir: str) -> DataFr
                  f"{out_dir}/forum_comments.parquet")
 
 
+def report_comment_dumps(spark: SparkSession, root: str, target_path: str, threshold: float = 0.7, shown_above: float = 0.85,
+                         out_dir: str | None = None) -> DataFrame:
+    """From compressed forum dumps and a target text file to an outreach report: (username, link, score).
+
+    The dumps are loaded to ``<out_dir>/tables`` and all authors ranked by topics, which leaves the
+    ranking as one headerless CSV file under ``<out_dir>/ranking``. The report is made from that
+    file: authors above ``threshold`` with a message link, and their score if above
+    ``shown_above``. Message and profile links are also written as text, one per line.
+    """
+    out_dir = out_dir or new_output_dir(spark, "report_comment_dumps")
+    ingest_comment_dumps(spark, root, f"{out_dir}/tables")
+    load_targets(spark, target_path, f"{out_dir}/tables")
+    topics.forum_author_match(spark, f"{out_dir}/tables", out_dir=f"{out_dir}/ranking")
+    chosen = read_scores_csv(spark, f"{out_dir}/ranking/scores_csv").where(F.col("score") > threshold)
+    for name, link in (("message_links", message_url), ("profile_links", profile_url)):
+        write_lines(chosen.select(link(F.col("username")).alias("link")), "link", f"{out_dir}/{name}")
+    return chosen.select("username", message_url(F.col("username")).alias("link"),
+                         F.when(F.col("score") > shown_above, F.col("score")).alias("score"))
+
+
 def load_targets(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Load sample texts, one file per target in path order, as ``<out_dir>/target_lines.parquet``."""
     return store(read_target_text(spark, path), f"{out_dir}/target_lines.parquet")
