@@ -1,11 +1,10 @@
 """Structured Streaming jobs over the forum comment dump.
 
 The dump arrives as files in a folder (one micro-batch reads ``max_files_per_trigger``
-files). Results go to keyed tables stored as append-only logs: each micro-batch appends
-its rows under ``epoch=<batch id>``, and readers take the newest row per key. A replayed
-micro-batch (after a crash between writing and committing) appends identical rows again,
-which the newest-row rule absorbs, so restarts from the checkpoint never lose or double a
-row. Library code never deletes; compaction is a batch job writing a new folder.
+files). Comments and documents go to keyed tables (:mod:`kindred.streaming.keyed_log`), from
+which a micro-batch reads only the buckets of its own comments and authors. Counts are kept as
+logs of changes that readers add up. Of several attempts at a micro-batch one complete attempt
+is read, so restarts from the checkpoint never lose or double a row. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from kindred.plans.forum import author_term_counts, best_authors
 from kindred.functions.text import FORUM_RULES
 from kindred.operators.similarity import score_against_target
 from kindred.operators.weighting import count_terms, document_count, tfidf, vocabulary, with_target
+from kindred.streaming.keyed_log import KeyedLog, complete_folders
 
 FORUM_SCHEMA = T.StructType([
     T.StructField("comment_id", T.StringType()),
@@ -38,6 +38,7 @@ FORUM_SCHEMA = T.StructType([
     T.StructField("parent_id", T.StringType()),
     T.StructField("link_id", T.StringType()),
 ])
+COMMENT_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FORUM_SCHEMA)
 
 
 def comment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -46,10 +47,6 @@ def comment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
             .parquet(source_dir))
 
 
-def _append(df: DataFrame, table_dir: str, epoch: int) -> None:
-    df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").partitionBy("epoch").parquet(table_dir)
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -57,35 +54,47 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Every row appended to a log table, or None when nothing was written yet."""
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 # ---------------------------------------------------------------------------------------
 # Upserted comment table
 # ---------------------------------------------------------------------------------------
 
-def current_from_log(log: DataFrame) -> DataFrame:
-    """The comment table: newest capture (greatest retrieved_on) per comment_id."""
-    return corpus.current_comments(log.select(*corpus.FORUM_COLUMNS))
+def comment_table(table_dir: str, compact_every: int = 8) -> KeyedLog:
+    """The comment table: the newest capture (greatest retrieved_on) per comment_id."""
+    return KeyedLog(table_dir, COMMENT_COLUMNS, "comment_id", ("comment_id",), "retrieved_on", compact_every)
 
 
+def read_comment_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The upserted comment table, one row per comment_id."""
+    return comment_table(table_dir).read(spark).select(*corpus.FORUM_COLUMNS)
+
+
+def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                    max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
+    """Stream the dump into a table keyed by comment_id that keeps the latest capture.
+
+    Each micro-batch adds its own newest capture per id; an older or identical capture
+    arriving later never wins on read. Runs until the folder is consumed.
+    """
+    table = comment_table(table_dir, compact_every)
+    q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream
+         .foreachBatch(lambda batch, epoch: table.write(corpus.current_comments(batch), epoch))
+         .option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+    return run_to_end(q)
+
+
+# ---------------------------------------------------------------------------------------
+# Logs of changes to counts
+# ---------------------------------------------------------------------------------------
+
 SNAPSHOTS, RUNS = "_snapshots", "_runs"
 
 
 def _complete_folders(spark: SparkSession, table_dir: str, kind: str) -> dict[int, str]:
-    """Folders under ``<table_dir>/<kind>`` that were written to the end, in any store Spark writes
-    to: epoch -> folder. Of several attempts at one epoch, one is taken."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{kind}/*/_SUCCESS")
-    files = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    folders = sorted((f.getPath().getParent() for f in files or []), key=lambda f: f.getName(), reverse=True)
-    return {int(f.getName().split("=")[1].split("-")[0]): f.toString() for f in folders}
+    """Folders under ``<table_dir>/<kind>`` that were written to the end: epoch -> folder. Of
+    several attempts at one epoch, one is taken."""
+    folders = sorted(complete_folders(spark, f"{table_dir}/{kind}/*"), reverse=True)
+    return {int(f.rsplit("=", 1)[1].split("-")[0]): f for f in folders}
 
 
 def _snapshot_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
@@ -94,7 +103,7 @@ def _snapshot_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    """The newest complete snapshot of a comment log and the last epoch it covers."""
+    """The newest complete snapshot of a log and the last epoch it covers."""
     found = _snapshot_epochs(spark, table_dir)
     if not found:
         return None, -1
@@ -102,65 +111,6 @@ def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | N
     return spark.read.parquet(found[upto]), upto
 
 
-def read_comment_log(spark: SparkSession, table_dir: str, before_epoch: int | None = None) -> DataFrame | None:
-    """The captures needed to know the current comments: the newest snapshot plus the
-    epochs after it (only those before ``before_epoch`` when given)."""
-    log = read_log(spark, table_dir)
-    snapshot, upto = _latest_snapshot(spark, table_dir)
-    if before_epoch is not None and upto >= before_epoch:
-        snapshot, upto = None, -1
-    if log is None:
-        return snapshot
-    recent = log.where(F.col("epoch") > upto)
-    if before_epoch is not None:
-        recent = recent.where(F.col("epoch") < before_epoch)
-    if snapshot is None:
-        return recent
-    return snapshot.select(*recent.columns).unionByName(recent)
-
-
-def compact_comment_log(spark: SparkSession, table_dir: str, upto_epoch: int) -> None:
-    """Write the current comments up to ``upto_epoch`` as a snapshot of the log, so later
-    reads start from it instead of every epoch. Each attempt writes its own folder and only
-    complete ones are read; older files are kept, never deleted."""
-    if upto_epoch in _snapshot_epochs(spark, table_dir):
-        return
-    log = read_comment_log(spark, table_dir)
-    if log is None:
-        return
-    current = (current_from_log(log.where(F.col("epoch") <= upto_epoch))
-               .withColumn("epoch", F.lit(upto_epoch).cast("long")))
-    current.write.mode("errorifexists").parquet(f"{table_dir}/{SNAPSHOTS}/upto={upto_epoch}-{uuid.uuid4().hex}")
-
-
-def read_comment_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted comment table, one row per comment_id."""
-    log = read_comment_log(spark, table_dir)
-    if log is None:
-        return spark.createDataFrame([], FORUM_SCHEMA)
-    return current_from_log(log).select(*corpus.FORUM_COLUMNS)
-
-
-def ingest_comments(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
-    """Stream the dump into a table keyed by comment_id that keeps the latest capture.
-
-    Each micro-batch keeps its own newest capture per id and appends it; an older or
-    identical capture arriving later never wins on read. Every ``compact_every`` epochs a
-    snapshot of the current table is written, which later reads start from. Runs until the
-    folder is consumed.
-    """
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        _append(corpus.current_comments(batch), table_dir, epoch)
-        if compact_every and (epoch + 1) % compact_every == 0:
-            compact_comment_log(spark, table_dir, epoch)
-
-    q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream
-         .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    return run_to_end(q)
-
-
 # ---------------------------------------------------------------------------------------
 # Distinct comments per community and day
 # ---------------------------------------------------------------------------------------
@@ -217,26 +167,37 @@ def read_community_daily(spark: SparkSession, table_dir: str) -> DataFrame:
 # Author documents kept current
 # ---------------------------------------------------------------------------------------
 
-def upsert_comments(spark: SparkSession, batch: DataFrame, comments_dir: str, epoch: int) -> tuple[DataFrame, DataFrame]:
-    """Record a micro-batch's captures in the comment log. Returns the authors whose comments it
-    may change (persisted), the new captures' and those the comments had before, and all current
-    comments of these authors."""
-    batch = batch.persist()
-    before = read_comment_log(spark, comments_dir, before_epoch=epoch)
-    touched = batch.select("author")
-    if before is not None:
-        earlier = current_from_log(before).join(batch.select("comment_id").distinct(), "comment_id", "left_semi")
-        touched = touched.unionByName(earlier.select("author"))
-    touched = touched.where(F.col("author") != corpus.DELETED).distinct().persist()
+def upsert_comments(batch: DataFrame, comments_dir: str, epoch: int, compact_every: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Record a micro-batch's captures. Returns the authors whose comments it changes (persisted),
+    the new captures' and those the comments had before, and all current comments of these authors.
+
+    One table tells each comment's latest author. Another holds the comments by author; when a
+    later capture names another author, it is filed under the earlier one too, where it
+    takes the comment's place. Both are read only where the batch's comments and authors are.
+    """
+    latest = KeyedLog(f"{comments_dir}/latest", "comment_id string, author string, retrieved_on timestamp",
+                      "comment_id", ("comment_id",), "retrieved_on", compact_every)
+    by_author = KeyedLog(f"{comments_dir}/by_author", f"owner string, {COMMENT_COLUMNS}",
+                         "owner", ("owner", "comment_id"), "retrieved_on", compact_every)
+    new = corpus.current_comments(batch)
+    before = latest.lookup(new, epoch - 1).select(
+        "comment_id", F.col("author").alias("_before"), F.col("retrieved_on").alias("_seen"))
+    newer = new.join(before, "comment_id", "left").where("_seen is null or retrieved_on > _seen").persist()
+    latest.write(newer.select("comment_id", "author", "retrieved_on"), epoch)
+    left = newer.where("_before != author").withColumn("owner", F.col("_before"))
+    filed = (newer.withColumn("owner", F.col("author")).unionByName(left).where(F.col("owner") != corpus.DELETED)
+             .select("owner", *corpus.FORUM_COLUMNS))
+    by_author.write(filed, epoch)
+    touched = filed.select("owner").distinct().persist()
     touched.count()
-    _append(corpus.current_comments(batch), comments_dir, epoch)
-    batch.unpersist()
-    # A comment whose current author was touched has a capture by that author, so only
-    # comments with such a capture are reduced to their current row.
-    log = read_comment_log(spark, comments_dir)
-    ids = log.join(touched, "author", "left_semi").select("comment_id").distinct()
-    table = current_from_log(log.join(ids, "comment_id", "left_semi"))
-    return touched, table.join(touched, "author", "left_semi")
+    newer.unpersist()
+    comments = by_author.lookup(touched, epoch).where("owner = author").select(*corpus.FORUM_COLUMNS)
+    return touched.withColumnRenamed("owner", "author"), comments
+
+
+def document_table(docs_dir: str, compact_every: int = 8) -> KeyedLog:
+    """The newest document per author; null text where it became empty."""
+    return KeyedLog(docs_dir, "author string, text string, n_comments long, epoch long", "author", ("author",), "epoch", compact_every)
 
 
 def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir: str, docs_dir: str,
@@ -244,21 +205,19 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
                             compact_every: int = 8) -> StreamingQuery:
     """Keep one document per forum author current while the dump streams in.
 
-    Each micro-batch upserts its captures into the comment table, then rebuilds the
-    documents of the authors it touched (the new captures' authors and the authors those
-    comments had before) and appends them; only comments with a capture by a touched
-    author are reduced to their current row. An author whose document became empty gets a
-    row with null text, which readers drop.
+    Each micro-batch records its captures, then rebuilds the documents of the authors it touched
+    (the new captures' authors and the authors those comments had before). An author whose
+    document became empty gets a row with null text, which readers drop.
     """
+    table = document_table(docs_dir, compact_every)
+
     def upsert(batch: DataFrame, epoch: int) -> None:
-        touched, comments = upsert_comments(spark, batch, comments_dir, epoch)
+        touched, comments = upsert_comments(batch, comments_dir, epoch, compact_every)
         docs = corpus.forum_author_documents(comments)
         rebuilt = (touched.join(docs, "author", "left")
                    .select("author", "text", F.coalesce("n_comments", F.lit(0)).cast("long").alias("n_comments")))
-        _append(rebuilt, docs_dir, epoch)
+        table.write(rebuilt.withColumn("epoch", F.lit(epoch).cast("long")), epoch)
         touched.unpersist()
-        if compact_every and (epoch + 1) % compact_every == 0:
-            compact_comment_log(spark, comments_dir, epoch)
 
     q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -267,9 +226,7 @@ def author_documents_stream(spark: SparkSession, source_dir: str, comments_dir:
 
 def read_author_documents(spark: SparkSession, docs_dir: str) -> DataFrame:
     """Newest document per author, without authors whose document is empty."""
-    log = read_log(spark, docs_dir)
-    latest = log.groupBy("author").agg(F.max_by(F.struct("text", "n_comments"), "epoch").alias("_d"))
-    return latest.select("author", "_d.text", "_d.n_comments").where(F.col("text").isNotNull())
+    return document_table(docs_dir).read(spark).select("author", "text", "n_comments").where("text is not null")
 
 
 # ---------------------------------------------------------------------------------------
@@ -342,21 +299,16 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
     micro-batch is not counted twice.
     """
     target_text = target_text.persist()
-    comments_dir, terms_dir = f"{work_dir}/comments", f"{work_dir}/term_deltas"
-    authors_dir, rankings_dir = f"{work_dir}/author_deltas", f"{work_dir}/rankings"
+    comments = KeyedLog(f"{work_dir}/comments", "comment_id string, author string, body string, retrieved_on timestamp",
+                        "comment_id", ("comment_id",), "retrieved_on", compact_every)
+    terms_dir, authors_dir, rankings_dir = f"{work_dir}/term_deltas", f"{work_dir}/author_deltas", f"{work_dir}/rankings"
 
     def refresh(batch: DataFrame, epoch: int) -> None:
         new = corpus.current_comments(batch).select("comment_id", "author", "body", "retrieved_on")
-        before = read_comment_log(spark, comments_dir, before_epoch=epoch)
-        if before is not None:
-            earlier = current_from_log(before).select(
-                "comment_id", F.col("author").alias("p_author"), F.col("body").alias("p_body"),
-                F.col("retrieved_on").alias("p_retrieved"))
-            paired = new.join(earlier, "comment_id", "left")
-        else:
-            paired = new.select("*", F.lit(None).cast("string").alias("p_author"),
-                                F.lit(None).cast("string").alias("p_body"),
-                                F.lit(None).cast("timestamp").alias("p_retrieved"))
+        earlier = comments.lookup(new, epoch - 1).select(
+            "comment_id", F.col("author").alias("p_author"), F.col("body").alias("p_body"),
+            F.col("retrieved_on").alias("p_retrieved"))
+        paired = new.join(earlier, "comment_id", "left")
         wins = paired.where(F.col("p_retrieved").isNull() | (F.col("retrieved_on") > F.col("p_retrieved"))).persist()
         added = wins.select("author", "body", F.lit(1).alias("sign"))
         retracted = wins.where(F.col("p_retrieved").isNotNull()).select(
@@ -371,7 +323,7 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
             F.sum(F.when(F.length("body") > 0, F.col("sign")).otherwise(0)).alias("d_nonempty"))
         write_run(terms, terms_dir, epoch)
         write_run(bodies, authors_dir, epoch)
-        _append(corpus.current_comments(batch), comments_dir, epoch)
+        comments.write(wins.select(*new.columns), epoch)
         wins.unpersist()
         tf = (read_summed(spark, terms_dir, ["author", "term"], ["dtf"])
               .where(F.col("dtf") > 0).withColumnRenamed("dtf", "tf"))
@@ -379,7 +331,6 @@ def ranking_stream(spark: SparkSession, source_dir: str, target_text: DataFrame,
         authors = stats.where((F.col("d_bodies") >= 2) | (F.col("d_nonempty") > 0)).select("author")
         write_run(_rank(tf, authors, target_text, k, min_df), rankings_dir, epoch)
         if compact_every and (epoch + 1) % compact_every == 0:
-            compact_comment_log(spark, comments_dir, epoch)
             compact_summed(spark, terms_dir, ["author", "term"], ["dtf"], epoch)
             compact_summed(spark, authors_dir, ["author"], ["d_bodies", "d_nonempty"], epoch)
 

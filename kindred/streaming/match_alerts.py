@@ -55,12 +55,10 @@ def match_alerts_stream(spark: SparkSession, source_dir: str, saved_dir: str, wo
     saved = spark.read.parquet(saved_dir)
 
     def watch(batch: DataFrame, epoch: int) -> None:
-        touched, comments = fs.upsert_comments(spark, batch, f"{work_dir}/comments", epoch)
+        touched, comments = fs.upsert_comments(batch, f"{work_dir}/comments", epoch, compact_every)
         now = touched.join(first_matches(comments, saved, threshold), "author", "left")
         fs.write_run(now.withColumn("epoch", F.lit(epoch)), f"{work_dir}/alerts", epoch)
         touched.unpersist()
-        if compact_every and (epoch + 1) % compact_every == 0:
-            fs.compact_comment_log(spark, f"{work_dir}/comments", epoch)
 
     return fs.run_to_end(fs.comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(watch)
                          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
