@@ -28,6 +28,19 @@ LEAST_PROBES = 32      # but no fewer lists than these, if there are as many
 BLOCK, QUERIES = 2048, 256  # about as many vectors, and queries, meet in one comparison
 COLUMNS = 16           # dimensions compared between two tests
 CAUTION = 2.1          # how far an estimate must exceed the limit, in units of 1 / sqrt(dimensions)
+AT_ONCE = 1024         # vectors compared with all centroids at once
+
+
+def closest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Numbers of the ``count`` centroids nearest to each unit vector, nearest first.
+
+    Only ``AT_ONCE`` rows of the table of products exist at a time.
+    """
+    found = []
+    for start in range(0, len(vectors), AT_ONCE):
+        far = -(vectors[start:start + AT_ONCE] @ centroids.T)
+        found.append(far.argmin(1)[:, None] if count == 1 else np.argsort(far, axis=1, kind="stable")[:, :count])
+    return np.concatenate(found).astype(np.int32)
 
 
 def fit_centroids(vectors: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
@@ -35,7 +48,7 @@ def fit_centroids(vectors: np.ndarray, lists: int, rounds: int = 12) -> np.ndarr
     rng = np.random.default_rng(7)
     centroids = vectors[rng.choice(len(vectors), lists, replace=False)]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(1)
+        nearest = closest(vectors, centroids, 1)[:, 0]
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -52,6 +65,19 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def sample_vectors(clean: DataFrame, ids: int, size: int) -> np.ndarray:
+    """The vectors of the ``SAMPLE`` rows whose ids hash lowest; ``clean`` has about ``ids`` different ids.
+
+    Rows that hash too high for the sample are dropped where they are read. Sorting them all would
+    hand on ``SAMPLE`` rows of every partition. Numbers reach this process packed, not one by one.
+    """
+    hashed = F.xxhash64("vec_id")
+    share = 1.5 * SAMPLE / ids
+    low = clean.where(hashed < int(-2**63 + share * 2**64)) if share < 1 else clean
+    packed = low.orderBy(hashed).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    return packed.flatten().to_numpy().reshape(-1, size)
+
+
 def scan(query: np.ndarray, turned_query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, columns: list[np.ndarray],
          k: int) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` of a block for one query: ids and cosines on the original vectors.
@@ -118,27 +144,28 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, probes: float =
     double = F.col("embedding").cast("array<double>")
     usable = F.forall(double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(double, lambda x: x != 0)
     clean = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(usable, F.lit(False))).select("vec_id", double.alias("vector"))
-    most = clean.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    most = (clean.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), F.approx_count_distinct("vec_id").alias("ids"))
+            .orderBy(F.desc("count"), "n").first())
     schema = "query_id long, rank int, vec_id long, score double"
     if most is None:
         return spark.createDataFrame([], schema)
     clean = clean.where(F.size("vector") == most["n"])
     lists = max(1, min(MOST_LISTS, round(math.sqrt(most["count"]))))
-    sample = clean.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
-    centroids = fit_centroids(unit(np.stack(sample["vector"])), min(lists, len(sample)))
+    sample = unit(sample_vectors(clean, most["ids"], most["n"]))
+    centroids = fit_centroids(sample, min(lists, len(sample)))
 
     @F.pandas_udf("array<int>")
     def nearest_lists(batch: pd.Series, n: pd.Series) -> pd.Series:
-        near = -(unit(np.stack(batch)) @ centroids.T)
-        count = min(int(n.iloc[0]), len(centroids))
-        return pd.Series(list(np.argsort(near, axis=1, kind="stable")[:, :count].astype(np.int32)))
+        return pd.Series(list(closest(unit(np.stack(batch)), centroids, min(int(n.iloc[0]), len(centroids)))))
 
     entries = top_k_per_group(clean.distinct(), ["vector"], ["vec_id"], k + 1, rank_col="_n").drop("_n")
     index = store(entries.select(F.col("vec_id").alias("id"), "vector", nearest_lists("vector", F.lit(1))[0].alias("list")),
                   f"{out}/index")
     asked = store(clean.where(is_query).groupBy("vector").agg(F.min("vec_id").alias("id")), f"{out}/queries")
     probed = asked.select("id", "vector", F.explode(nearest_lists("vector", F.lit(max(LEAST_PROBES, math.ceil(probes * len(centroids)))))).alias("list"))
-    met = (_in_blocks(index, BLOCK, "ids", "vectors").join(_in_blocks(probed, QUERIES, "query_ids", "queries"), "list")
+    # Every query is there once for each list it scans, which Spark's size estimate doesn't count: without the hint
+    # it would broadcast them.
+    met = (_in_blocks(index, BLOCK, "ids", "vectors").join(_in_blocks(probed, QUERIES, "query_ids", "queries").hint("merge"), "list")
            .select("ids", "vectors", "query_ids", "queries"))
     found = met.mapInPandas(_compare(k + 1), "query_id long, vec_id long, score double")
     order = [F.desc("score"), F.asc("vec_id")]

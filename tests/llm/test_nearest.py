@@ -39,3 +39,17 @@ def test_a_repeated_row_hides_no_equal_vectors(spark):
     rows = [(1, [1.0, 2.0], 0)] * 9 + [(i, [1.0, 2.0], 0) for i in (2, 3, 4)] + [(9, [2.0, 1.0], 0)]
     got = nearest.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 9, k=3).collect()
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank)] == [1, 2, 3]
+
+
+def test_queries_are_not_broadcast_with_their_lists(spark, capsys):
+    rng = np.random.default_rng(2)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rng.normal(size=(300, 8)))], SCHEMA)
+    nearest.nearest_neighbours(frame, F.col("vec_id") % 50 == 0).explain()
+    assert "SortMergeJoin [list" in capsys.readouterr().out
+
+
+def test_the_sample_holds_the_lowest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SAMPLE", 200)
+    rows = spark.range(2000).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    wanted = [r.vec_id for r in rows.orderBy(F.xxhash64("vec_id")).limit(200).collect()]
+    assert nearest.sample_vectors(rows, 2000, 2)[:, 0].tolist() == wanted
