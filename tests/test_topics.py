@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
@@ -138,3 +139,16 @@ def test_gamma_functions():
     x = np.array([0.01, 0.5, 1, 3.7, 50])
     assert np.allclose(variational.log_gamma(x), [math.lgamma(v) for v in x], atol=1e-7)
     assert np.allclose(variational.digamma(x), [(math.lgamma(v + 1e-5 * v) - math.lgamma(v - 1e-5 * v)) / (2e-5 * v) for v in x], rtol=1e-4)
+
+
+def test_documents_inferred_together_equal_those_inferred_alone(monkeypatch):
+    rng = np.random.default_rng(4)
+    table = rng.gamma(1.0, 1.0, (50, 6)).astype(np.float32)
+    ids = [np.sort(rng.choice(50, n, replace=False)) for n in (0, 3, 20, 1, 50, 7, 0)]
+    docs = pd.DataFrame({"indices": ids, "values": [rng.gamma(2.0, 2.0, len(i)) for i in ids]})
+    monkeypatch.setattr(variational, "TOGETHER", 100)
+    together = list(variational.inferred(docs, table, 0.2))
+    assert len(together) == len(docs)
+    for (i, (words, values)), (found_ids, _, gamma, _, ratio) in zip(enumerate(zip(ids, docs["values"])), together):
+        alone, _, wanted = variational.infer([values], [table[words]], 0.2)
+        assert found_ids is ids[i] and np.allclose(gamma, alone[0]) and np.allclose(ratio, wanted[0])
