@@ -10,14 +10,11 @@ is read, so restarts from the checkpoint never lose or double a row. Nothing is
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kindred.operators import corpus
 from kindred.plans.forum import author_term_counts, best_authors
@@ -115,44 +112,33 @@ def _latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | N
 # Distinct comments per community and day
 # ---------------------------------------------------------------------------------------
 
-def _move_count(key: tuple, captures: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State per comment: where its latest capture counts. A later capture elsewhere moves the count."""
-    known = state.get if state.exists else None
-    latest = known
-    for rows in captures:
-        row = rows.loc[rows["retrieved"].idxmax()]
-        if latest is None or row["retrieved"] > latest[0]:
-            latest = (int(row["retrieved"]), row["community"], int(row["day"]))
-    if latest is known:
-        return
-    state.update(latest)
-    changes = [(latest[1], latest[2], 1)] + ([(known[1], known[2], -1)] if known else [])
-    if not known or known[1:] != latest[1:]:
-        yield pd.DataFrame(changes, columns=["community", "day", "change"])
-
-
 def community_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int = 1, compact_every: int = 8) -> StreamingQuery:
     """Stream distinct comment counts per (community, UTC day of writing).
 
-    Counts are exact for any arrival order: each comment's latest capture is kept as state, so a
-    repeat never counts again, and a later capture in another community or with another day takes
-    the comment's count along. Each micro-batch writes by how much it changed the counts of which
-    groups; readers add these changes up.
+    Counts are exact for any arrival order: a keyed table (``<table_dir>/_counted``) tells where each
+    comment's latest capture counts, so a repeat never counts again, and a later capture in another
+    community or with another day takes the comment's count along. Each micro-batch writes by how
+    much it changed the counts of which groups; readers add these changes up.
     """
     day = F.floor(F.unix_micros("created_utc") / F.lit(86_400_000_000)).cast("int")
-    captures = comment_stream(spark, source_dir, max_files_per_trigger).select(
-        "comment_id", F.unix_micros("retrieved_on").alias("retrieved"), "community", day.alias("day"))
-    changes = captures.groupBy("comment_id").applyInPandasWithState(
-        _move_count, "community string, day int, change long", "retrieved long, community string, day int",
-        "append", GroupStateTimeout.NoTimeout)
+    counted = KeyedLog(f"{table_dir}/_counted", "comment_id string, community string, day int, retrieved_on timestamp",
+                       "comment_id", ("comment_id",), "retrieved_on", compact_every)
 
     def add(batch: DataFrame, epoch: int) -> None:
-        write_run(batch.groupBy("community", "day").agg(F.sum("change").alias("comments")), table_dir, epoch)
+        new = corpus.current_comments(batch.select("comment_id", "community", day.alias("day"), "retrieved_on"))
+        before = counted.lookup(new, epoch - 1).select(
+            "comment_id", F.col("community").alias("_community"), F.col("day").alias("_day"), F.col("retrieved_on").alias("_seen"))
+        newer = new.join(before, "comment_id", "left").where("_seen is null or retrieved_on > _seen").persist()
+        left = newer.where("_seen is not null").select("_community", "_day", F.lit(-1).alias("change"))
+        changes = newer.select("community", "day", F.lit(1).alias("change")).union(left)
+        write_run(changes.groupBy("community", "day").agg(F.sum("change").alias("comments")).where("comments != 0"), table_dir, epoch)
+        counted.write(newer.select(*new.columns), epoch)
+        newer.unpersist()
         if compact_every and (epoch + 1) % compact_every == 0:
             compact_summed(spark, table_dir, ["community", "day"], ["comments"], epoch)
 
-    q = (changes.writeStream.outputMode("append").foreachBatch(add)
+    q = (comment_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(add)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return run_to_end(q)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import datetime
 
 from kindred.streaming import forum_stream as fs
@@ -35,6 +37,14 @@ def test_later_captures_move_a_comments_count(spark, tmp_path):
     assert got == expected[1]
 
 
+def test_counted_comments_are_kept_in_a_table_read_by_key(spark, tmp_path):
+    source, table, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "table", "checkpoint"))
+    write_captures(spark, source, [("a", "old", 1, 5), ("b", "old", 1, 5)])
+    fs.community_daily_counts(spark, source, table, checkpoint)
+    assert spark.read.parquet(*glob.glob(f"{table}/_counted/run-*")).count() == 2
+    assert not os.path.exists(f"{checkpoint}/state")  # where a call per comment would keep its state
+
+
 def test_later_captures_move_and_withdraw_alerts(spark, tmp_path):
     source, saved, work, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "saved", "work", "checkpoint"))
     spark.createDataFrame([("lathe", 1.0, 1.0), ("soup", 1.0, 0.0)], "term string, idf double, target_weight double").write.parquet(saved)
