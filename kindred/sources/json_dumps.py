@@ -99,7 +99,7 @@ def read_comment_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_comment_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines into comments; rows that fail carry ``error`` and the raw line.
+    """Parse lines into comments; rows that fail carry ``error`` and the raw line, others no line.
 
     Output: (comment_id, author, body, score_hidden, community, created_utc, retrieved_on,
     score, parent_id, link_id, path, line, error).
@@ -112,11 +112,12 @@ def parse_comment_lines(lines: DataFrame) -> DataFrame:
         return F.timestamp_micros((F.col(f"_c.{c}") * 1_000_000).cast("long"))
 
     bad_json = F.col("error").isNull() & (F.col("_c").isNull() | F.col("_c.comment_id").isNull())
+    error = F.when(bad_json, F.lit("not a comment record")).otherwise(F.col("error"))
     return rows.select(
         F.col("_c.comment_id").alias("comment_id"), F.col("_c.author").alias("author"),
         F.col("_c.body").alias("body"), F.col("_c.score_hidden").alias("score_hidden"),
         F.col("_c.community").alias("community"),
         micros("created_utc").alias("created_utc"), micros("retrieved_on").alias("retrieved_on"),
         F.col("_c.score").alias("score"), F.col("_c.parent_id").alias("parent_id"),
-        F.col("_c.link_id").alias("link_id"), "path", "line",
-        F.when(bad_json, F.lit("not a comment record")).otherwise(F.col("error")).alias("error"))
+        F.col("_c.link_id").alias("link_id"), "path",
+        F.when(error.isNotNull(), F.col("line")).alias("line"), error.alias("error"))
