@@ -13,6 +13,8 @@ from kindred.plans.forum import ForumWeights
 from kindred.sources.sinks import store
 from kindred.streaming import forum_stream as fs
 
+AUTHORS_PER_PARTITION = 5_000
+
 
 def save_target(weights: ForumWeights, path: str) -> DataFrame:
     """Write what later comments are scored by: (term, idf, target_weight) of every known term."""
@@ -21,16 +23,20 @@ def save_target(weights: ForumWeights, path: str) -> DataFrame:
     return store(idf.join(target, "term", "left").fillna(0.0, ["target_weight"]), path)
 
 
-def first_matches(comments: DataFrame, saved: DataFrame, threshold: float) -> DataFrame:
+def first_matches(comments: DataFrame, saved: DataFrame, threshold: float, partitions: int) -> DataFrame:
     """Where each author's writing first scores above ``threshold``: (author, comment_id, matched_at, score).
 
     The score at a comment is the cosine to the target of all the author's comments up to it, in
     the order of writing. A comment changes the dot product by its own terms and the squared norm
     by what they add to the counts so far, so running sums give every score in one pass over the
     counts. Authors who never match have no row.
+
+    Texts are moved to their authors once, into ``partitions`` parts; every later step works within an
+    author, so that the far larger counts never move. ``saved`` is as long as the vocabulary at most.
     """
     order = ["created_utc", "comment_id"]
-    counts = count_terms(comments.where("body is not null"), "body", FORUM_RULES, ["author", *order]).join(saved, "term")
+    texts = comments.where("body is not null").select("author", *order, "body").repartition(partitions, "author")
+    counts = count_terms(texts, "body", FORUM_RULES, ["author", *order]).join(F.broadcast(saved), "term")
     up_to = lambda *keys: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = counts.withColumn("_sum", F.sum("tf").over(up_to("author", "term")))
     added = (F.col("_sum") ** 2 - (F.col("_sum") - F.col("tf")) ** 2) * F.col("idf") ** 2
@@ -56,7 +62,8 @@ def match_alerts_stream(spark: SparkSession, source_dir: str, saved_dir: str, wo
 
     def watch(batch: DataFrame, epoch: int) -> None:
         touched, comments = fs.upsert_comments(batch, f"{work_dir}/comments", epoch, compact_every)
-        now = touched.join(first_matches(comments, saved, threshold), "author", "left")
+        partitions = 8 + touched.count() // AUTHORS_PER_PARTITION
+        now = touched.join(first_matches(comments, saved, threshold, partitions), "author", "left")
         fs.write_run(now.withColumn("epoch", F.lit(epoch)), f"{work_dir}/alerts", epoch)
         touched.unpersist()
 

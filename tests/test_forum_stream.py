@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 from datetime import datetime
 
 from kindred.streaming import forum_stream as fs
@@ -45,6 +46,14 @@ def test_counted_comments_are_kept_in_a_table_read_by_key(spark, tmp_path):
     assert not os.path.exists(f"{checkpoint}/state")  # where a call per comment would keep its state
 
 
+def test_counts_never_leave_their_author(spark):
+    comments = spark.createDataFrame([("1", "ann", "lathe lathe", datetime(2020, 1, 1))], "comment_id string, author string, body string, created_utc timestamp")
+    saved = spark.createDataFrame([("lathe", 1.0, 1.0)], "term string, idf double, target_weight double")
+    found = match_alerts.first_matches(comments, saved, 0.3, 2)
+    moves = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", found._jdf.queryExecution().executedPlan().toString())
+    assert moves == [("author", "2")]  # the texts alone, before they are counted
+
+
 def test_later_captures_move_and_withdraw_alerts(spark, tmp_path):
     source, saved, work, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "saved", "work", "checkpoint"))
     spark.createDataFrame([("lathe", 1.0, 1.0), ("soup", 1.0, 0.0)], "term string, idf double, target_weight double").write.parquet(saved)
