@@ -152,3 +152,10 @@ def test_documents_inferred_together_equal_those_inferred_alone(monkeypatch):
     for (i, (words, values)), (found_ids, _, gamma, _, ratio) in zip(enumerate(zip(ids, docs["values"])), together):
         alone, _, wanted = variational.infer([values], [table[words]], 0.2)
         assert found_ids is ids[i] and np.allclose(gamma, alone[0]) and np.allclose(ratio, wanted[0])
+
+
+def test_the_targets_profile_infers_no_other_document(spark, monkeypatch):
+    inferred, mixtures = [], topics.mixtures
+    monkeypatch.setattr(topics, "mixtures", lambda docs, *rest: inferred.append(docs.count()) or mixtures(docs, *rest))
+    topics.target_topic_profile(spark, tables_dir(SCALE))
+    assert inferred == [1]
