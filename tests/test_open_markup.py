@@ -23,3 +23,19 @@ def test_counts_equal_whole_documents(spark):
     got = weighting.qa_author_term_counts(fragments, directory, QA_RULES)
     assert rows_of_spark(got) == rows_of_spark(want)
     assert Counter(r.username for r in got.collect()).keys() == {"name0", "name1", "name2"}
+
+
+# Made up: one document whose markup closes in a later piece, and one without markup.
+PLAIN_AND_OPEN = [("s", 1, 1, 1, "alpha <b"), ("s", 1, 1, 2, "beta> gamma"), ("s", 2, 1, 1, "delta")]
+
+
+def _user_counts(spark):
+    fragments = spark.createDataFrame(PLAIN_AND_OPEN, "site string, user_id long, kind int, seq long, text string")
+    directory = spark.createDataFrame([("s", 1, "a"), ("s", 2, "b")], "site string, user_id long, display_name string")
+    return weighting.qa_user_term_counts(fragments, directory, QA_RULES)
+
+
+def test_counts_per_owner_are_written_without_a_given_folder(spark):
+    counts = _user_counts(spark)
+    assert any("/owner_term_counts/" in f for f in counts.inputFiles())
+    assert {(r.user_id, r.term, r.tf) for r in counts.collect()} == {(1, "alpha", 1), (1, "gamma", 1), (2, "delta", 1)}
