@@ -39,3 +39,8 @@ def test_counts_per_owner_are_written_without_a_given_folder(spark):
     counts = _user_counts(spark)
     assert any("/owner_term_counts/" in f for f in counts.inputFiles())
     assert {(r.user_id, r.term, r.tf) for r in counts.collect()} == {(1, "alpha", 1), (1, "gamma", 1), (2, "delta", 1)}
+
+
+def test_only_members_of_open_documents_are_joined_to_texts(spark):
+    written = [f for f in _user_counts(spark).inputFiles() if "/open_members/" in f]
+    assert [r.user_id for r in spark.read.parquet(*written).collect()] == [1]
