@@ -183,3 +183,8 @@ def test_corpus_profile_within_allowed_error(spark):
         for q, value in ((0.5, r.p50_tokens), (0.9, r.p90_tokens)):
             ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_corpus_profile_reads_written_counts(spark):
+    files = qa.qa_corpus_profile_approx(spark, tables_dir("sf0.001")).inputFiles()
+    assert any("/user_term_counts/" in f for f in files) and not any("/owner_term_counts/" in f for f in files)
