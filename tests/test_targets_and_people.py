@@ -116,3 +116,8 @@ def test_people_have_the_texts_of_all_their_accounts(spark):
     assert all(r.sites == sorted(sites[r.account_id]) and r.forum_authors == sorted(authors[r.account_id]) for r in got)
     ordered = sorted(got, key=lambda r: r.rank)
     assert [r.rank for r in ordered] == list(range(1, len(got) + 1)) and all(a.score >= b.score for a, b in zip(ordered, ordered[1:]))
+
+
+def test_people_read_the_written_comments(spark):
+    files = people.cross_network_match(spark, tables_dir("sf0.001")).inputFiles()
+    assert any("/comments/" in f for f in files) and not any("forum_comments.parquet" in f for f in files)
