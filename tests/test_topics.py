@@ -159,3 +159,13 @@ def test_the_targets_profile_infers_no_other_document(spark, monkeypatch):
     monkeypatch.setattr(topics, "mixtures", lambda docs, *rest: inferred.append(docs.count()) or mixtures(docs, *rest))
     topics.target_topic_profile(spark, tables_dir(SCALE))
     assert inferred == [1]
+
+
+def test_vectors_are_laid_out_by_documents_however_often_they_are_listed(spark, tmp_path):
+    weights = spark.createDataFrame([("a", "oak", 1.0), ("b", "ash", 2.0)], "name string, term string, weight double")
+    vocab = spark.createDataFrame([(0, "oak"), (1, "ash")], "term_id int, term string")
+    listed = spark.range(5 * ops.DOCS_PER_PARTITION).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("name"))
+    vectors = ops.weight_vectors(weights, vocab, listed, ["name"], str(tmp_path / "vectors"))
+    assert sorted((r.name, r.indices, r.values) for r in vectors.select("name", "indices", F.col("values")).collect()) \
+        == [("a", [0], [1.0]), ("b", [1], [2.0])]
+    assert spark.read.parquet(str(tmp_path / "vectors_documents")).count() == 2
