@@ -59,6 +59,6 @@ def test_current_comments_ignore_repeats(spark):
 
 def test_documents_are_listed_from_the_written_authors(spark):
     documents = forum.forum_weights(spark, tables_dir("sf0.001")).documents
-    assert all("/authors/" in f for f in documents.inputFiles())
+    assert all("/document_authors/" in f for f in documents.inputFiles())
     want = forum.forum_author_documents(spark, tables_dir("sf0.001")).select("author").collect()
     assert sorted(map(tuple, documents.collect())) == sorted([(True, ""), *((False, r.author) for r in want)])
